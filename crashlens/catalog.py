@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from crashlens.plans import analyses as A
+from crashlens.plans import casualties as K
+from crashlens.plans import current as C
+from crashlens.plans import profiles as P
+from crashlens.plans import variants as V
 
 QUERIES = {
     "male_fatality_records": A.male_fatality_records_job,
@@ -15,4 +19,39 @@ QUERIES = {
     "top_alcohol_zips": A.top_alcohol_zips_job,
     "insured_severe_damage_crashes": A.insured_severe_damage_crashes_job,
     "top_speeding_makes": A.top_speeding_makes_job,
+    "crashes_by_male_deaths": V.crashes_by_male_deaths_job,
+    "top_makes_fatal_no_airbag_by_unit": V.top_makes_fatal_no_airbag_by_unit_job,
+    "licensed_hit_and_run_units": V.licensed_hit_and_run_units_job,
+    "states_without_females": V.states_without_females_job,
+    "top_alcohol_zips_by_crash": V.top_alcohol_zips_by_crash_job,
+    "insured_severe_damage_by_level": V.insured_severe_damage_by_level_job,
+    "top_speeding_makes_by_unit": V.top_speeding_makes_by_unit_job,
+    "fatal_driver_no_airbag_makes": V.fatal_driver_no_airbag_makes_job,
+    "licensed_hit_and_run_drivers": V.licensed_hit_and_run_drivers_job,
+    "speeding_charges_by_own_make": V.speeding_charges_by_own_make_job,
+    "latest_unit_versions": C.latest_unit_versions_job,
+    "latest_person_versions": C.latest_person_versions_job,
+    "units_quarantine": C.units_quarantine_job,
+    "person_quarantine": C.person_quarantine_job,
+    "casualties_by_vehicle_age": K.casualties_by_vehicle_age_job,
+    "injury_severity_by_age_band": K.injury_severity_by_age_band_job,
+    "airbag_outcome_matrix": K.airbag_outcome_matrix_job,
+    "charges_by_category": K.charges_by_category_job,
+    "top3_makes_per_state": K.top3_makes_per_state_job,
+    "damage_level_histogram": K.damage_level_histogram_job,
+    "casualties_rollup_county_city": K.casualties_rollup_county_city_job,
+    "deaths_pivot_body_style_by_year": K.deaths_pivot_body_style_by_year_job,
+    "make_casualty_pareto": K.make_casualty_pareto_job,
+    "crash_fact_table": K.crash_fact_table_job,
+    "fatality_rate_by_body_style": K.fatality_rate_by_body_style_job,
+    "uninsured_units_by_make": K.uninsured_units_by_make_job,
+    "commercial_driver_endorsements": K.commercial_driver_endorsements_job,
+    "restricted_driver_casualty_units": K.restricted_driver_casualty_units_job,
+    "multi_unit_crash_profile": K.multi_unit_crash_profile_job,
+    "sentinel_value_profile": P.sentinel_value_profile_job,
+    "label_variant_audit": P.label_variant_audit_job,
+    "plate_state_code_audit": P.plate_state_code_audit_job,
+    "orphan_rows_report": P.orphan_rows_report_job,
+    "exact_duplicate_report": P.exact_duplicate_report_job,
+    "person_unit_orphans": P.person_unit_orphans_job,
 }
