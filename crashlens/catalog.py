@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from crashlens.sources.tables import crash_tables_load_job
 from crashlens.plans import analyses as A
+from crashlens.plans import approx as X
 from crashlens.plans import casualties as K
 from crashlens.plans import current as C
+from crashlens.plans import narratives as N
 from crashlens.plans import profiles as P
+from crashlens.plans import report as R
+from crashlens.plans import spatial as S
+from crashlens.plans import trends as T
 from crashlens.plans import variants as V
 
 QUERIES = {
@@ -54,4 +60,26 @@ QUERIES = {
     "orphan_rows_report": P.orphan_rows_report_job,
     "exact_duplicate_report": P.exact_duplicate_report_job,
     "person_unit_orphans": P.person_unit_orphans_job,
+    "speed_limit_fatality_share": T.speed_limit_fatality_share_job,
+    "weather_fatality_share": T.weather_fatality_share_job,
+    "alcohol_crashes_by_county": T.alcohol_crashes_by_county_job,
+    "hit_and_run_by_hour": T.hit_and_run_by_hour_job,
+    "severity_by_county_month": T.severity_by_county_month_job,
+    "county_daily_anomalies": T.county_daily_anomalies_job,
+    "daily_crashes_moving_average": T.daily_crashes_moving_average_job,
+    "county_year_over_year": T.county_year_over_year_job,
+    "reporting_delay_profile": T.reporting_delay_profile_job,
+    "approx_reporting_delay_quantiles": X.approx_reporting_delay_quantiles_job,
+    "approx_distinct_crashes_by_state": X.approx_distinct_crashes_by_state_job,
+    "approx_top_makes": X.approx_top_makes_job,
+    "approx_age_quantiles_by_severity": X.approx_age_quantiles_by_severity_job,
+    "unit_sample": X.unit_sample_job,
+    "narrative_term_counts": N.narrative_term_counts_job,
+    "crash_narrative_search": N.crash_narrative_search_job,
+    "grid_hotspot_counts": S.grid_hotspot_counts_job,
+    "crash_hotspot_kmeans": S.crash_hotspot_kmeans_job,
+    "secondary_crash_groups": S.secondary_crash_groups_job,
+    "crash_report_run": R.crash_report_run_job,
+    "report_summary": R.report_summary_job,
+    "crash_tables_load": crash_tables_load_job,
 }
