@@ -7,6 +7,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import casualties as K
 from crashlens.plans import current as C
+from crashlens.plans import models as M
 from crashlens.plans import narratives as N
 from crashlens.plans import profiles as P
 from crashlens.plans import report as R
@@ -82,4 +83,6 @@ QUERIES = {
     "crash_report_run": R.crash_report_run_job,
     "report_summary": R.report_summary_job,
     "crash_tables_load": crash_tables_load_job,
+    "unit_fatality_model": M.unit_fatality_model_job,
+    "person_severity_model": M.person_severity_model_job,
 }
