@@ -85,4 +85,5 @@ QUERIES = {
     "crash_tables_load": crash_tables_load_job,
     "unit_fatality_model": M.unit_fatality_model_job,
     "person_severity_model": M.person_severity_model_job,
+    "units_daily_upsert": C.units_daily_upsert_job,
 }

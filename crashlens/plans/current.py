@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.versions import latest_versions
-from crashlens.schema import PERSON_KEY, UNIT_KEY
-from crashlens.sources.storage import run_dir
+from crashlens.schema import PERSON_KEY, UNIT_KEY, VERSION_COL
+from crashlens.sources.storage import path_exists, run_dir
 from crashlens.sources.tables import read_table
 
 
@@ -92,23 +92,16 @@ def split_by_rules(df: DataFrame, rules, out: str) -> tuple[DataFrame, DataFrame
     )
     tagged.write.mode("overwrite").partitionBy("outcome").parquet(out)
     spark = df.sparkSession
-    clean = spark.read.schema(df.schema).parquet(f"{out}/outcome=clean") if _exists(spark, f"{out}/outcome=clean") else spark.createDataFrame([], df.schema)
+    clean = spark.read.schema(df.schema).parquet(f"{out}/outcome=clean") if path_exists(spark, f"{out}/outcome=clean") else spark.createDataFrame([], df.schema)
     rejected_schema = tag_rejects(df, rules).schema
     rejected = (
         spark.read.schema(rejected_schema).parquet(f"{out}/outcome=rejected")
-        if _exists(spark, f"{out}/outcome=rejected")
+        if path_exists(spark, f"{out}/outcome=rejected")
         else spark.createDataFrame([], rejected_schema)
     )
     return clean, rejected
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def split_counts(clean: DataFrame, rejected: DataFrame) -> DataFrame:
     """Counts of clean and rejected rows (read from Parquet footers)."""
     return clean.agg(F.count(F.lit(1)).alias("clean_rows")).crossJoin(
@@ -130,3 +123,79 @@ def person_quarantine_job(spark: SparkSession, data_dir: str, out: str | None =
     out = out or run_dir(spark, "person_quarantine")
     _, rejected = split_by_rules(read_table(spark, data_dir, "primary_person"), PERSON_RULES, out)
     return rejected
+
+
+# Load-date upsert -------------------------------------------------------------
+def _load_date():
+    from crashlens.functions.time import utc_date
+
+    return utc_date(VERSION_COL)
+
+
+def units_daily_upsert(
+    spark: SparkSession,
+    units: DataFrame,
+    root: str,
+    dates_per_commit: int = 1,
+    max_commits: int | None = None,
+) -> DataFrame:
+    """Merge the unit feed into a current-units table one load date at a time.
+
+    Batches are the rows of one UTC load date, applied in ascending date
+    order; a row replaces the current row of its key only with a greater
+    ``LOAD_TS``. Each commit writes a new target snapshot, then appends the
+    applied dates to the commit log (``root/applied``), so a stopped run
+    resumes at the first unapplied date and an interrupted commit is simply
+    redone. Rows with a null key go to ``root/quarantine``.
+
+    ``dates_per_commit`` folds consecutive dates into one commit; because the
+    merge keeps the greatest ``LOAD_TS`` per key, the target after a commit
+    equals the target after applying those dates one by one. ``max_commits``
+    stops early (a later call resumes).
+    """
+    import uuid
+
+    log_path = f"{root}/applied"
+    keys = list(UNIT_KEY)
+    applied = (
+        spark.read.parquet(log_path).select("load_date", "snapshot", "commit").collect()
+        if path_exists(spark, log_path)
+        else []
+    )
+    done = {r["load_date"] for r in applied}
+    last = max(applied, key=lambda r: r["commit"]) if applied else None
+    current = spark.read.parquet(last["snapshot"]) if last else spark.createDataFrame([], units.schema)
+    commit = last["commit"] + 1 if last else 0
+    # The load dates are one row per calendar day, bounded by the feed's span.
+    dates = [r[0] for r in units.select(_load_date().alias("d")).distinct().orderBy("d").collect()]
+    first_open = max(done) if done else None
+    pending = [d for d in dates if first_open is None or d > first_open]
+    commits = 0
+    for i in range(0, len(pending), dates_per_commit):
+        if max_commits is not None and commits >= max_commits:
+            break
+        chunk = pending[i : i + dates_per_commit]
+        batch = units.where(_load_date().isin(chunk))
+        ok = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
+        batch.where(~ok).write.mode("overwrite").parquet(f"{root}/quarantine/commit={commit}")
+        merged = latest_versions(current.unionByName(batch.where(ok)), keys)
+        snapshot = f"{root}/target/v{commit:06d}-{uuid.uuid4().hex[:8]}"
+        merged.write.parquet(snapshot)
+        spark.createDataFrame(
+            [(d, snapshot, commit) for d in chunk], "load_date date, snapshot string, commit int"
+        ).write.mode("append").parquet(log_path)
+        current = spark.read.parquet(snapshot)
+        commit += 1
+        commits += 1
+    return current
+
+
+# A backfill folds a quarter of load dates into each commit.
+BACKFILL_DATES_PER_COMMIT = 92
+
+
+def units_daily_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or run_dir(spark, "units_daily_upsert")
+    return units_daily_upsert(
+        spark, read_table(spark, data_dir, "units"), root, dates_per_commit=BACKFILL_DATES_PER_COMMIT
+    )

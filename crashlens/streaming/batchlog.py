@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from crashlens.operators.versions import latest_versions
+from crashlens.sources.storage import path_exists
 
 BATCH_COL = "_batch"
 
@@ -23,17 +24,11 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log}/{BATCH_COL}={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_log(spark: SparkSession, log: str, schema: StructType, before: int | None = None) -> DataFrame:
     """All rows of the log with their ``_batch`` id (optionally only batches
     before ``before``). An empty or missing log reads as no rows."""
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
-    if not _exists(spark, log):
+    if not path_exists(spark, log):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).parquet(log)
     if before is not None:
