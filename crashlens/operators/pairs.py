@@ -52,13 +52,14 @@ def pair_counts(
     return joined.groupBy(*by).agg(F.sum(product).alias(name))
 
 
-def expand_counts(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def expand_counts(df: DataFrame, count_col: str, chunk: int | None = None) -> DataFrame:
     """Emit each row ``count_col`` times (the column is dropped).
 
     Large counts are first cut into slices of at most ``chunk`` copies and the
     slices are spread over the cluster before they are expanded, so one row
     with a huge count never expands inside a single task.
     """
+    chunk = chunk or DEFAULT_CHUNK
     keep = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
     slices = df.where(n > 0).select(
