@@ -46,6 +46,12 @@ def most_frequent(df: DataFrame, col: str, k: int) -> DataFrame:
     return top_k(counts, "__n", [col], k).select(col)
 
 
+def exclude_sentinels(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
+    """Drop rows whose ``col`` is one of the placeholder ``values``, and
+    nulls with them (a null is never known to be outside the list)."""
+    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values))
+
+
 def keep_values(df: DataFrame, values: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` is among ``values`` (null never matches).
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.labels import converts_to_int32, licensed
 from crashlens.operators.pairs import expand_counts, pair_counts, side_counts
 from crashlens.operators.ranking import (
+    exclude_sentinels,
     keep_values,
     most_frequent,
     rank_order,
@@ -135,12 +136,8 @@ TOP_ETHNICITY_ORDER = (None, ["VEH_BODY_STYL_ID"])
 
 def top_ethnicity_by_body_style(units: DataFrame, person: DataFrame) -> DataFrame:
     """For each body style, the ethnicity with most unit-person pairs."""
-    styles = units.where(
-        F.col("VEH_BODY_STYL_ID").isNotNull() & ~F.col("VEH_BODY_STYL_ID").isin(*BODY_STYLE_SENTINELS)
-    )
-    people = person.where(
-        F.col("PRSN_ETHNICITY_ID").isNotNull() & ~F.col("PRSN_ETHNICITY_ID").isin(*ETHNICITY_SENTINELS)
-    )
+    styles = exclude_sentinels(units, "VEH_BODY_STYL_ID", BODY_STYLE_SENTINELS)
+    people = exclude_sentinels(person, "PRSN_ETHNICITY_ID", ETHNICITY_SENTINELS)
     counts = pair_counts(
         [(styles, ["VEH_BODY_STYL_ID"]), (people, ["PRSN_ETHNICITY_ID"])],
         ON,
