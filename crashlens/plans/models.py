@@ -9,6 +9,7 @@ measured on them.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +26,8 @@ from crashlens.operators.versions import current_persons, current_units
 from crashlens.sources.storage import run_dir
 from crashlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 HOLDOUT_MODULUS = 5
 # Shallow trees and few rounds: deaths are rare, deeper models overfit.
 TREE_DEPTH = 3
@@ -74,6 +77,12 @@ def train_and_score(
     auc = BinaryClassificationEvaluator(
         rawPredictionCol=prob_col, labelCol="__label", metricName="areaUnderROC"
     ).evaluate(scored.where(F.col("is_holdout")))
+    log.info("%s: held-out area under ROC %.4f", prob_col, auc)
+    if model_path:
+        # The model's quality report sits beside the saved model.
+        rows.sparkSession.createDataFrame(
+            [(prob_col, float(auc))], "score string, holdout_auc double"
+        ).coalesce(1).write.mode("overwrite").json(f"{model_path}/metrics")
     return ScoredModel(scored.select(*keys, "is_holdout", prob_col), model, float(auc), model_path)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from crashlens.schema import CONFIG_TABLE_NAMES, REQUIRED_COLUMNS
@@ -65,7 +66,10 @@ def load_crash_tables(
         path = paths.get(config_name)
         if not path:
             raise ValueError(f"no path configured for table {config_name!r}")
-        df = _reader(spark, fmt, path)
+        try:
+            df = _reader(spark, fmt, path)
+        except AnalysisException as e:
+            raise ValueError(f"table {config_name!r} cannot be read from {path!r}: {e}") from e
         check_columns(df, config_name, REQUIRED_COLUMNS[table])
         tables[table] = df
     return tables
