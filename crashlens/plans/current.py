@@ -29,9 +29,10 @@ def latest_person_versions(person: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` (replacing it) and return the
-    written table, which cuts the lineage for later steps."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to the new folder ``path`` (an existing folder
+    is an error, never replaced) and return the written table, which cuts
+    the lineage for later steps."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -90,7 +91,7 @@ def split_by_rules(df: DataFrame, rules, out: str) -> tuple[DataFrame, DataFrame
     tagged = tag_rejects(df, rules).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), "clean").otherwise("rejected")
     )
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    tagged.write.partitionBy("outcome").parquet(out)
     spark = df.sparkSession
     clean = spark.read.schema(df.schema).parquet(f"{out}/outcome=clean") if path_exists(spark, f"{out}/outcome=clean") else spark.createDataFrame([], df.schema)
     rejected_schema = tag_rejects(df, rules).schema
@@ -103,9 +104,13 @@ def split_by_rules(df: DataFrame, rules, out: str) -> tuple[DataFrame, DataFrame
 
 
 def split_counts(clean: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Counts of clean and rejected rows (read from Parquet footers)."""
-    return clean.agg(F.count(F.lit(1)).alias("clean_rows")).crossJoin(
-        rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))
+    """Counts of clean and rejected rows in one row."""
+    tags = clean.select(F.lit(1).alias("c"), F.lit(0).alias("r")).unionByName(
+        rejected.select(F.lit(0).alias("c"), F.lit(1).alias("r"))
+    )
+    return tags.agg(
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("clean_rows"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("rejected_rows"),
     )
 
 
@@ -146,7 +151,9 @@ def units_daily_upsert(
     ``LOAD_TS``. Each commit writes a new target snapshot, then appends the
     applied dates to the commit log (``root/applied``), so a stopped run
     resumes at the first unapplied date and an interrupted commit is simply
-    redone. Rows with a null key go to ``root/quarantine``.
+    redone. Rows with a null key go to a quarantine folder per commit,
+    recorded in the commit log (see :func:`units_upsert_quarantine`). Nothing
+    is ever deleted: an interrupted commit leaves unreferenced folders.
 
     ``dates_per_commit`` folds consecutive dates into one commit; because the
     merge keeps the greatest ``LOAD_TS`` per key, the target after a commit
@@ -177,12 +184,15 @@ def units_daily_upsert(
         chunk = pending[i : i + dates_per_commit]
         batch = units.where(_load_date().isin(chunk))
         ok = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
-        batch.where(~ok).write.mode("overwrite").parquet(f"{root}/quarantine/commit={commit}")
+        tag = f"v{commit:06d}-{uuid.uuid4().hex[:8]}"
+        quarantine = f"{root}/quarantine/{tag}"
+        batch.where(~ok).write.parquet(quarantine)
         merged = latest_versions(current.unionByName(batch.where(ok)), keys)
-        snapshot = f"{root}/target/v{commit:06d}-{uuid.uuid4().hex[:8]}"
+        snapshot = f"{root}/target/{tag}"
         merged.write.parquet(snapshot)
         spark.createDataFrame(
-            [(d, snapshot, commit) for d in chunk], "load_date date, snapshot string, commit int"
+            [(d, snapshot, quarantine, commit) for d in chunk],
+            "load_date date, snapshot string, quarantine string, commit int",
         ).write.mode("append").parquet(log_path)
         current = spark.read.parquet(snapshot)
         commit += 1
@@ -190,6 +200,12 @@ def units_daily_upsert(
     return current
 
 
+def units_upsert_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rows set aside by committed upserts (null CRASH_ID or UNIT_NBR)."""
+    paths = sorted({r[0] for r in spark.read.parquet(f"{root}/applied").select("quarantine").collect()})
+    return spark.read.parquet(*paths)
+
+
 # A backfill folds a quarter of load dates into each commit.
 BACKFILL_DATES_PER_COMMIT = 92
 

@@ -70,7 +70,7 @@ def train_and_score(
     ).withColumn("__label", F.col(label).cast("double"))
     model = _pipeline(categorical, numeric, "__label").fit(data.where(~F.col("is_holdout")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(data).select(
         *keys, "is_holdout", "__label", vector_to_array("probability")[1].alias(prob_col)
     )
@@ -82,7 +82,7 @@ def train_and_score(
         # The model's quality report sits beside the saved model.
         rows.sparkSession.createDataFrame(
             [(prob_col, float(auc))], "score string, holdout_auc double"
-        ).coalesce(1).write.mode("overwrite").json(f"{model_path}/metrics")
+        ).coalesce(1).write.json(f"{model_path}_metrics")
     return ScoredModel(scored.select(*keys, "is_holdout", prob_col), model, float(auc), model_path)
 
 

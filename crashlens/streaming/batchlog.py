@@ -1,13 +1,18 @@
-"""Batch logs: idempotent per-micro-batch writes, resolved on read.
+"""Batch logs: exactly-once per-micro-batch writes, resolved on read.
 
-Micro-batch ``n`` writes its rows to ``<log>/_batch=n``, replacing that
-folder if the batch is re-run. Readers resolve the log: keyed results keep,
-per key, the row of the latest batch (or of the greatest ordering column).
-Writes cost only the batch itself, never a rewrite of the whole target.
+Micro-batch ``n`` writes its rows to a fresh folder
+``<log>/_batch=n/attempt=<id>``; Spark marks a finished write with a
+``_SUCCESS`` file. A re-run of batch ``n`` (after a failure) writes another
+attempt and never deletes the first. Readers take, for every batch, one
+finished attempt (all finished attempts of a batch hold the same rows, as a
+batch re-runs over the same input). Keyed results keep, per key, the row of
+the latest batch (or of the greatest ordering column). Writes cost only the
+batch itself, never a rewrite of the whole target.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +26,44 @@ BATCH_COL = "_batch"
 
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{log}/{BATCH_COL}={batch_id}")
+    df.write.parquet(f"{log}/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def finished_attempts(spark: SparkSession, log: str) -> dict[int, str]:
+    """Batch id -> folder of one finished attempt (one entry per micro-batch,
+    so the listing is bounded by the number of batches)."""
+    if not path_exists(spark, log):
+        return {}
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(log)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out: dict[int, str] = {}
+    for b in fs.listStatus(root):
+        name = b.getPath().getName()
+        if not name.startswith(f"{BATCH_COL}="):
+            continue
+        batch = int(name.split("=", 1)[1])
+        done = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(b.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            out[batch] = done[0]
+    return out
 
 
 def read_log(spark: SparkSession, log: str, schema: StructType, before: int | None = None) -> DataFrame:
     """All rows of the log with their ``_batch`` id (optionally only batches
     before ``before``). An empty or missing log reads as no rows."""
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
-    if not path_exists(spark, log):
+    attempts = {b: p for b, p in finished_attempts(spark, log).items() if before is None or b < before}
+    if not attempts:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(log)
-    if before is not None:
-        df = df.where(F.col(BATCH_COL) < before)
-    return df
+    df = spark.read.schema(schema).parquet(*attempts.values())
+    batch_of_file = F.regexp_extract(F.input_file_name(), rf"{BATCH_COL}=([0-9]+)/attempt=", 1).cast("long")
+    return df.withColumn(BATCH_COL, batch_of_file)
 
 
 def latest_per_key(log_rows: DataFrame, keys: Sequence[str], order_col: str = BATCH_COL) -> DataFrame:

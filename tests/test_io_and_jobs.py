@@ -121,12 +121,12 @@ def test_daily_upsert_resumes_and_matches_latest_versions(spark, root, scratch_d
     again = current.units_daily_upsert(spark, units, scratch_dir, dates_per_commit=200)
     assert again.exceptAll(final).count() == 0 and final.exceptAll(again).count() == 0
     nulls = units.where(F.col("CRASH_ID").isNull() | F.col("UNIT_NBR").isNull()).count()
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == nulls
+    assert current.units_upsert_quarantine(spark, scratch_dir).count() == nulls
 
 
 def test_quarantine_splits_input_exactly(spark, root, scratch_dir):
     units = read_table(spark, f"{root}/odd", "units")
-    clean, rejected = current.split_by_rules(units, current.UNIT_RULES, scratch_dir)
+    clean, rejected = current.split_by_rules(units, current.UNIT_RULES, f"{scratch_dir}/q")
     assert clean.count() + rejected.count() == units.count()
     assert clean.unionByName(rejected.drop("reject_reason")).exceptAll(units).count() == 0
     counts = current.split_counts(clean, rejected).collect()[0]
