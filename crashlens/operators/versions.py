@@ -1,19 +1,21 @@
 """Current version of re-sent records.
 
 The feeds re-send corrected rows with a later ``LOAD_TS``. The current record
-of a key is its row with the greatest ``LOAD_TS``. This is computed as an
-aggregate, ``max(struct(LOAD_TS, <other columns>))`` per key, rather than a
-window: the aggregate runs partially on the map side, so a key with very many
-versions is collapsed before the shuffle instead of landing whole in one task.
-Ties on ``LOAD_TS`` are broken by the remaining columns, so the answer does not
-depend on partitioning.
+of a key is its row with the greatest ``LOAD_TS``; ties are broken by the
+remaining columns in order (greatest first, nulls last), so the answer does
+not depend on partitioning or scan order.
+
+It is planned as ``row_number() = 1`` over a window per key. Spark turns that
+filter into a window group limit that also runs on the map side before the
+shuffle, so a key with very many versions is cut to one row per input
+partition before it moves, rather than landing whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.schema import VERSION_COL
@@ -35,14 +37,9 @@ def latest_versions(
         for k in keys:
             cond = cond & F.col(k).isNotNull()
         src = src.where(cond)
-    packed = F.struct(F.col(order_col).alias("__v0"), *[F.col(c) for c in others])
-    agg = src.groupBy(*keys).agg(F.max(packed).alias("__cur"))
-    out = agg.select(
-        *[F.col(k) for k in keys],
-        F.col("__cur.__v0").alias(order_col),
-        *[F.col(f"__cur.{c}").alias(c) for c in others],
-    )
-    return out.select(*df.columns)
+    order = [F.col(order_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others]]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return src.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*df.columns)
 
 
 def current_units(units: DataFrame) -> DataFrame:
