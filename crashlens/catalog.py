@@ -86,4 +86,6 @@ QUERIES = {
     "unit_fatality_model": M.unit_fatality_model_job,
     "person_severity_model": M.person_severity_model_job,
     "units_daily_upsert": C.units_daily_upsert_job,
+    "monthly_fatality_trend_by_county": T.monthly_fatality_trend_by_county_job,
+    "driver_alcohol_by_age_band": K.driver_alcohol_by_age_band_job,
 }

@@ -339,3 +339,34 @@ def restricted_driver_casualty_units_job(spark: SparkSession, data_dir: str) ->
 
 def multi_unit_crash_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return multi_unit_crash_profile(*_t(spark, data_dir, "crashes", "units", "primary_person"))
+
+
+def driver_alcohol_by_age_band(person: DataFrame, units: DataFrame) -> DataFrame:
+    """Current drivers by age band, with how many drove a vehicle whose
+    current record lists alcohol or drinking as a contributing factor (each
+    driver linked to their own vehicle by CRASH_ID and UNIT_NBR)."""
+    drivers = _cur_persons(person, "PRSN_TYPE_ID", "PRSN_AGE").where(F.col("PRSN_TYPE_ID").startswith("DRIVER"))
+    f1, f2 = F.upper(F.col("CONTRIB_FACTR_1_ID")), F.upper(F.col("CONTRIB_FACTR_2_ID"))
+    veh = _cur_units(units, "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID").select(
+        "CRASH_ID", "UNIT_NBR",
+        F.coalesce(f1.contains("ALCOHOL") | f1.contains("DRINKING")
+                   | f2.contains("ALCOHOL") | f2.contains("DRINKING"), F.lit(False)).alias("__alc"),
+    )
+    j = drivers.join(veh, ["CRASH_ID", "UNIT_NBR"], "left")
+    a = F.col("PRSN_AGE")
+    band = (
+        F.when(a.isNull() | (a < 0) | (a > 120), "UNKNOWN")
+        .when(a <= 15, "0-15")
+        .when(a <= 24, "16-24")
+        .when(a <= 44, "25-44")
+        .when(a <= 64, "45-64")
+        .otherwise("65+")
+    )
+    g = j.groupBy(band.alias("age_band")).agg(
+        _count().alias("drivers"), F.count(F.when(F.col("__alc"), 1)).alias("alcohol_drivers")
+    )
+    return g.withColumn("alcohol_share", F.col("alcohol_drivers") / F.col("drivers"))
+
+
+def driver_alcohol_by_age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_alcohol_by_age_band(*_t(spark, data_dir, "primary_person", "units"))

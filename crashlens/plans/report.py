@@ -69,10 +69,14 @@ def run_report(
     output_paths: Mapping[str, str],
     fmt: str = "csv",
     input_format: str = "csv",
+    single_file: bool = True,
 ) -> DataFrame:
     """Run the ten analyses in order, replacing each output folder with one
     file (header row, rank order for ranked results). Stops at the first
     failure; earlier folders stay written. Returns (analysis, rows_written).
+
+    ``single_file=False`` lets unranked row lists be written by all tasks in
+    parallel (ranked results are small and always go to one file).
     """
     check_config(input_paths, output_paths)
     tables = load_crash_tables(spark, input_paths, input_format)
@@ -81,7 +85,7 @@ def run_report(
         obs = Observation(f"analysis_{a.number}")
         df = a.build(tables).observe(obs, F.count(F.lit(1)).alias("rows"))
         order = rank_order(*a.order) if a.order else None
-        write_result(df, output_paths[str(a.number)], fmt, order_by=order)
+        write_result(df, output_paths[str(a.number)], fmt, order_by=order, single_file=single_file or bool(order))
         written.append((a.number, int(obs.get["rows"])))
     return spark.createDataFrame(written, "analysis int, rows_written long")
 

@@ -211,3 +211,28 @@ def county_year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_delay_profile(*_t(spark, data_dir, "crashes"))
+
+
+def monthly_fatality_trend_by_county(crashes: DataFrame, person: DataFrame, months: int = 12) -> DataFrame:
+    """Per county and UTC month with crashes: crashes, people killed (current
+    person records), and the people killed over the trailing ``months``
+    calendar months of that county (months without crashes count as zero).
+
+    Persons are reduced to killed counts per crash before meeting the crash
+    header; the trailing window runs over one row per county and month.
+    """
+    cur = current_columns(person, PERSON_KEY, ["PRSN_INJRY_SEV_ID"])
+    killed = cur.where(F.col("PRSN_INJRY_SEV_ID") == KILLED).groupBy("CRASH_ID").agg(_count().alias("__k"))
+    c = crashes.where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull()).select(
+        "CRASH_ID", "CNTY_ID", utc_month_start("CRASH_TS").alias("crash_month")
+    )
+    monthly = c.join(killed, "CRASH_ID", "left").groupBy("CNTY_ID", "crash_month").agg(
+        _count().alias("crashes"), F.coalesce(F.sum("__k"), F.lit(0)).cast("long").alias("killed")
+    )
+    idx = (F.year("crash_month") * 12 + F.month("crash_month")).cast("long")
+    w = Window.partitionBy("CNTY_ID").orderBy(idx).rangeBetween(-(months - 1), 0)
+    return monthly.withColumn("killed_trailing_12m", F.sum("killed").over(w).cast("long"))
+
+
+def monthly_fatality_trend_by_county_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_fatality_trend_by_county(*_t(spark, data_dir, "crashes", "primary_person"))
