@@ -98,9 +98,6 @@ def crash_hotspot_kmeans(crashes: DataFrame, k: int = 25, seed: int = 7) -> Data
 
 
 # Chains of crashes ---------------------------------------------------------
-_HALF_HOUR_US = 30 * 60 * 1_000_000
-
-
 def crash_links(crashes: DataFrame, minutes: int = 30, degrees: float = 0.01) -> DataFrame:
     """Pairs (src < dst) of crashes in the same county within ``minutes`` and
     ``degrees`` in both latitude and longitude.

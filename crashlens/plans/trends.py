@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import contains_ci, strip_ws
-from crashlens.functions.time import hours_between, utc_date, utc_hour, utc_month_start, utc_year
+from crashlens.functions.time import utc_date, utc_hour, utc_month_start, utc_year
 from crashlens.operators.quantiles import kth_smallest
 from crashlens.operators.versions import current_columns
 from crashlens.schema import INJURY_SEVERITIES, KILLED, PERSON_KEY, UNIT_KEY

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.labels import converts_to_int32, licensed
+from crashlens.functions.labels import converts_to_int32, damage_level, licensed
 from crashlens.operators.pairs import expand_counts, pair_counts, side_counts
-from crashlens.operators.ranking import keep_values, most_frequent, rank_order, top_k
+from crashlens.operators.ranking import keep_values, rank_order, top_k
 from crashlens.plans.analyses import alcohol_factor, colours_ranked
 from crashlens.schema import (
     AIRBAG_NOT_DEPLOYED,
@@ -21,7 +21,6 @@ from crashlens.schema import (
     NO_PROPERTY_DAMAGE,
     OWN_DRIVER_TYPES,
 )
-from crashlens.functions.labels import damage_level
 from crashlens.sources.tables import read_table
 
 ON = ["CRASH_ID"]
