@@ -1,4 +1,4 @@
-"""The ten crash analyses of the batch report, as coded in the original job.
+"""The ten crash analyses of the batch report.
 
 Counts are over raw rows, repeats and re-sent corrections included, and the
 people of a crash are paired with every unit of that crash (there is no

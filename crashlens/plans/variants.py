@@ -1,6 +1,6 @@
 """The documented questions of the report, answered as documented.
 
-The original analyses count unit-person pairs of a crash; these variants
+The report analyses count unit-person pairs of a crash; these variants
 count crashes, unit records or vehicles, and the ``*_own_*`` / ``*_drivers``
 forms link each person to their own unit by (CRASH_ID, UNIT_NBR).
 """

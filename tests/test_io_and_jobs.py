@@ -25,6 +25,7 @@ def test_round_trip_keeps_blanks_and_rank_order(spark, scratch_dir):
         [(" M1", 9), ("M2 ", 7), ("NA", 7), (None, 1)], "VEH_MAKE_ID string, CRASH_COUNT long"
     )
     folder = f"{scratch_dir}/out"
+    # An older, made-up result that the write must replace.
     write_result(spark.createDataFrame([("OLD", 1)] * 20, df.schema), folder)
     back = write_and_read_back(df, folder, order_by=rank_order("CRASH_COUNT", ["VEH_MAKE_ID"]))
     assert [tuple(r) for r in back.collect()] == [(" M1", 9), ("M2 ", 7), ("NA", 7), (None, 1)]
@@ -37,6 +38,7 @@ def test_round_trip_keeps_blanks_and_rank_order(spark, scratch_dir):
 def test_empty_result_replaces_folder_with_header_only_file(spark, scratch_dir):
     folder = f"{scratch_dir}/out"
     schema = "VEH_MAKE_ID string, CRASH_COUNT long"
+    # A made-up older result.
     write_result(spark.createDataFrame([("OLD", 3)], schema), folder)
     back = write_and_read_back(spark.createDataFrame([], schema), folder)
     assert back.count() == 0
@@ -47,6 +49,7 @@ def test_empty_result_replaces_folder_with_header_only_file(spark, scratch_dir):
 
 def test_csv_scan_infers_types(spark, scratch_dir):
     path = f"{scratch_dir}/t.csv"
+    # Made-up raw export lines for the test.
     with open(path, "w") as f:
         f.write("CRASH_ID,VEH_MAKE_ID,DEATH_CNT\n1,M1,0\n2,NA,\n")
     df = csv_scan(spark, path)
