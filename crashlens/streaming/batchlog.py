@@ -8,6 +8,11 @@ finished attempt (all finished attempts of a batch hold the same rows, as a
 batch re-runs over the same input). Keyed results keep, per key, the row of
 the latest batch (or of the greatest ordering column). Writes cost only the
 batch itself, never a rewrite of the whole target.
+
+Compaction writes the resolved rows up to a batch as a base snapshot
+(``<log>/base_upto=n/attempt=<id>``); readers then take the newest finished
+base plus only the batches after it, so reads stay bounded by the live data
+rather than by the stream's whole history. Old folders are left in place.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     df.write.parquet(f"{log}/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def finished_attempts(spark: SparkSession, log: str) -> dict[int, str]:
+def finished_attempts(spark: SparkSession, log: str, prefix: str = BATCH_COL) -> dict[int, str]:
     """Batch id -> folder of one finished attempt (one entry per micro-batch,
     so the listing is bounded by the number of batches)."""
     if not path_exists(spark, log):
@@ -40,7 +45,7 @@ def finished_attempts(spark: SparkSession, log: str) -> dict[int, str]:
     out: dict[int, str] = {}
     for b in fs.listStatus(root):
         name = b.getPath().getName()
-        if not name.startswith(f"{BATCH_COL}="):
+        if not name.startswith(f"{prefix}="):
             continue
         batch = int(name.split("=", 1)[1])
         done = sorted(
@@ -54,16 +59,58 @@ def finished_attempts(spark: SparkSession, log: str) -> dict[int, str]:
     return out
 
 
+BASE_PREFIX = "base_upto"
+
+
+def latest_base(spark: SparkSession, log: str) -> tuple[int, str | None]:
+    bases = finished_attempts(spark, log, BASE_PREFIX)
+    if not bases:
+        return -1, None
+    upto = max(bases)
+    return upto, bases[upto]
+
+
 def read_log(spark: SparkSession, log: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All rows of the log with their ``_batch`` id (optionally only batches
-    before ``before``). An empty or missing log reads as no rows."""
+    """All live rows of the log with their ``_batch`` id: the newest base
+    snapshot plus the batches after it (optionally only batches before
+    ``before``; a base is used only when it lies before ``before``). An
+    empty or missing log reads as no rows."""
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
-    attempts = {b: p for b, p in finished_attempts(spark, log).items() if before is None or b < before}
-    if not attempts:
+    upto, base = latest_base(spark, log)
+    if base is not None and before is not None and upto >= before:
+        upto, base = -1, None
+    attempts = {
+        b: p for b, p in finished_attempts(spark, log).items() if b > upto and (before is None or b < before)
+    }
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(full).parquet(base))
+    if attempts:
+        df = spark.read.schema(schema).parquet(*attempts.values())
+        batch_of_file = F.regexp_extract(F.input_file_name(), rf"{BATCH_COL}=([0-9]+)/attempt=", 1).cast("long")
+        parts.append(df.withColumn(BATCH_COL, batch_of_file))
+    if not parts:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(schema).parquet(*attempts.values())
-    batch_of_file = F.regexp_extract(F.input_file_name(), rf"{BATCH_COL}=([0-9]+)/attempt=", 1).cast("long")
-    return df.withColumn(BATCH_COL, batch_of_file)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact(spark: SparkSession, log: str, schema: StructType, resolve) -> int:
+    """Write the resolved live rows as a new base snapshot and return the
+    last batch it covers (-1 when the log is empty). ``resolve`` maps log
+    rows (with ``_batch``) to the rows to keep, ``_batch`` included. Run it
+    while no micro-batch of the stream is being written."""
+    covered = [b for b in finished_attempts(spark, log)]
+    if not covered:
+        return latest_base(spark, log)[0]
+    upto = max(covered)
+    current_upto, _ = latest_base(spark, log)
+    if upto <= current_upto:
+        return current_upto
+    resolve(read_log(spark, log, schema)).write.parquet(f"{log}/{BASE_PREFIX}={upto}/attempt={uuid.uuid4().hex}")
+    return upto
 
 
 def latest_per_key(log_rows: DataFrame, keys: Sequence[str], order_col: str = BATCH_COL) -> DataFrame:

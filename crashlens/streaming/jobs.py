@@ -31,6 +31,7 @@ from crashlens.deploy import ship_package
 from crashlens.operators.versions import latest_versions
 from crashlens.streaming.batchlog import (
     BATCH_COL,
+    compact,
     latest_per_key,
     read_log,
     rows_of_latest_version,
@@ -96,6 +97,11 @@ def hourly_crash_counts_result(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def compact_hourly_crash_counts(spark: SparkSession, out: str) -> int:
+    """Fold the published updates into a base snapshot (one row per hour)."""
+    return compact(spark, f"{out}/log", HOURLY_SCHEMA, lambda rows: latest_versions(rows, ["window_start"], BATCH_COL))
+
+
 def run_hourly_crash_counts(spark, source: str, schema: StructType, out: str) -> DataFrame:
     _drain(start_hourly_crash_counts(spark, source, schema, out))
     return hourly_crash_counts_result(spark, out)
@@ -321,6 +327,11 @@ def units_upsert_quarantine(spark: SparkSession, out: str, schema: StructType) -
     return read_log(spark, f"{out}/quarantine", schema).drop(BATCH_COL)
 
 
+def compact_units_upsert(spark: SparkSession, out: str, schema: StructType) -> int:
+    """Fold the merged batches into a base snapshot (one row per vehicle)."""
+    return compact(spark, f"{out}/target", schema, lambda rows: latest_versions(rows, ["CRASH_ID", "UNIT_NBR"]))
+
+
 def run_units_upsert(spark, source: str, schema: StructType, out: str) -> DataFrame:
     _drain(start_units_upsert(spark, source, schema, out))
     return units_upsert_result(spark, out, schema)

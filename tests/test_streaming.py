@@ -26,8 +26,9 @@ def _arrive(df, order_col, folder, n_files):
     return fs, jvm, parts
 
 
-def _two_phase(spark, df, order_col, scratch, start, n_files=6):
-    """Feed half the files, drain, stop; add the rest, resume, drain."""
+def _two_phase(spark, df, order_col, scratch, start, n_files=6, between=None):
+    """Feed half the files, drain, stop; add the rest, resume, drain.
+    ``between`` runs after the first stop (e.g. a compaction)."""
     staged = f"{scratch}/staged"
     fs, jvm, parts = _arrive(df, order_col, staged, n_files)
     src = f"{scratch}/source"
@@ -40,6 +41,8 @@ def _two_phase(spark, df, order_col, scratch, start, n_files=6):
         q = start(spark, src, df.schema, f"{scratch}/out")
         q.awaitTermination()
         assert q.exception() is None
+        if between is not None and batch is parts[:half]:
+            between(f"{scratch}/out")
     return f"{scratch}/out"
 
 
@@ -49,7 +52,8 @@ def _same(a, b):
 
 def test_hourly_counts_resume_without_loss_or_double_count(spark, root, scratch_dir):
     crashes = read_table(spark, f"{root}/odd", "crashes")
-    out = _two_phase(spark, crashes, "RPT_RECEIVED_TS", scratch_dir, jobs.start_hourly_crash_counts)
+    out = _two_phase(spark, crashes, "RPT_RECEIVED_TS", scratch_dir, jobs.start_hourly_crash_counts,
+                     between=lambda o: jobs.compact_hourly_crash_counts(spark, o))
     got = jobs.hourly_crash_counts_result(spark, out)
     expected = (
         crashes.where(F.col("CRASH_TS").isNotNull())
@@ -62,7 +66,8 @@ def test_hourly_counts_resume_without_loss_or_double_count(spark, root, scratch_
 
 def test_units_upsert_resume_matches_latest_versions(spark, root, scratch_dir):
     units = read_table(spark, f"{root}/odd", "units")
-    out = _two_phase(spark, units, "LOAD_TS", scratch_dir, jobs.start_units_upsert)
+    out = _two_phase(spark, units, "LOAD_TS", scratch_dir, jobs.start_units_upsert,
+                     between=lambda o: jobs.compact_units_upsert(spark, o, units.schema))
     _same(jobs.units_upsert_result(spark, out, units.schema), latest_versions(units, ["CRASH_ID", "UNIT_NBR"]))
     nulls = units.where(F.col("CRASH_ID").isNull() | F.col("UNIT_NBR").isNull())
     _same(jobs.units_upsert_quarantine(spark, out, units.schema), nulls)
