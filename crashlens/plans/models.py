@@ -171,6 +171,25 @@ def person_severity_model(person: DataFrame, units: DataFrame, model_path: str |
     )
 
 
+# Scoring with a saved model --------------------------------------------------
+def score_units(model_path: str, units: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Score current units with a saved vehicle-fatality model."""
+    rows = _fill_categorical(unit_features(units, crashes), UNIT_CATEGORICAL)
+    model = PipelineModel.load(model_path)
+    return model.transform(rows).select(
+        "CRASH_ID", "UNIT_NBR", vector_to_array("probability")[1].alias("fatal_probability")
+    )
+
+
+def score_persons(model_path: str, person: DataFrame, units: DataFrame) -> DataFrame:
+    """Score current persons with a saved person-severity model."""
+    rows = _fill_categorical(person_features(person, units), PERSON_CATEGORICAL)
+    model = PipelineModel.load(model_path)
+    return model.transform(rows).select(
+        "CRASH_ID", "UNIT_NBR", "PRSN_NBR", vector_to_array("probability")[1].alias("severe_probability")
+    )
+
+
 # Jobs ------------------------------------------------------------------------
 def unit_fatality_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save the model under the shared folder, return all scores."""

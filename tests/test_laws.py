@@ -131,6 +131,8 @@ def test_models_beat_quality_bar_on_held_out_rows(spark, root, folder, scratch_d
         assert bad == 0
         held = scored.where(F.col("is_holdout") != (F.pmod("CRASH_ID", F.lit(5)) == 0)).count()
         assert held == 0
-    from pyspark.ml import PipelineModel
-
-    assert PipelineModel.load(f"{scratch_dir}/u").stages
+    again = models.score_units(f"{scratch_dir}/u", read_table(spark, d, "units"), read_table(spark, d, "crashes"))
+    joined = unit.scores.join(again.withColumnRenamed("fatal_probability", "p2"), ["CRASH_ID", "UNIT_NBR"])
+    assert joined.count() == unit.scores.count()
+    assert joined.where(F.abs(F.col("fatal_probability") - F.col("p2")) > 1e-12).count() == 0
+    assert spark.read.json(f"{scratch_dir}/u_metrics").first()["holdout_auc"] == pytest.approx(unit.holdout_auc)
