@@ -98,14 +98,23 @@ def crash_hotspot_kmeans(crashes: DataFrame, k: int = 25, seed: int = 7) -> Data
 
 
 # Chains of crashes ---------------------------------------------------------
+# Neighbour offsets in (time bucket, latitude cell, longitude cell): the cell
+# itself and the 13 offsets that are lexicographically positive. Every pair of
+# adjacent keys differs by exactly one of these or by its negation.
+_FORWARD_OFFSETS = [(0, 0, 0)] + [
+    (t, a, o) for t in (-1, 0, 1) for a in (-1, 0, 1) for o in (-1, 0, 1) if (t, a, o) > (0, 0, 0)
+]
+
+
 def crash_links(crashes: DataFrame, minutes: int = 30, degrees: float = 0.01) -> DataFrame:
     """Pairs (src < dst) of crashes in the same county within ``minutes`` and
     ``degrees`` in both latitude and longitude.
 
     A band join: each crash is keyed by county, time bucket and coarse map
-    cell (buckets at least as wide as the thresholds); the other side is
-    replicated to the 27 neighbouring keys, so candidate pairs only come from
-    adjacent buckets and no county is ever paired with itself as a whole.
+    cell (buckets at least as wide as the thresholds), and the other side is
+    copied to the key itself and its 13 forward neighbours. Each candidate
+    pair is therefore met exactly once, and candidates only come from
+    adjacent buckets, so a busy county is never paired with itself as a whole.
     """
     window_us = minutes * 60 * 1_000_000
     cell = 1.0 / (2 * degrees)  # cells twice the threshold wide
@@ -122,21 +131,19 @@ def crash_links(crashes: DataFrame, minutes: int = 30, degrees: float = 0.01) ->
         F.floor(F.col("lat") * cell).alias("ka"),
         F.floor(F.col("lon") * cell).alias("ko"),
     )
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    shifted = (
-        keyed.select(
-            *[F.col(c).alias(f"r_{c}") for c in ("id", "CNTY_ID", "t", "lat", "lon")],
-            "kt", "ka", "ko",
-            F.explode(offsets).alias("dt"),
-        )
-        .select("*", F.explode(offsets).alias("da"))
-        .select("*", F.explode(offsets).alias("do"))
-        .select(
-            *[f"r_{c}" for c in ("id", "CNTY_ID", "t", "lat", "lon")],
-            (F.col("kt") + F.col("dt")).alias("kt"),
-            (F.col("ka") + F.col("da")).alias("ka"),
-            (F.col("ko") + F.col("do")).alias("ko"),
-        )
+    offsets = F.array(
+        *[F.struct(F.lit(t).alias("t"), F.lit(a).alias("a"), F.lit(o).alias("o")) for t, a, o in _FORWARD_OFFSETS]
+    )
+    shifted = keyed.select(
+        *[F.col(c).alias(f"r_{c}") for c in ("id", "CNTY_ID", "t", "lat", "lon")],
+        "kt", "ka", "ko",
+        F.explode(offsets).alias("off"),
+    ).select(
+        *[f"r_{c}" for c in ("id", "CNTY_ID", "t", "lat", "lon")],
+        (F.col("kt") - F.col("off.t")).alias("kt"),
+        (F.col("ka") - F.col("off.a")).alias("ka"),
+        (F.col("ko") - F.col("off.o")).alias("ko"),
+        ((F.col("off.t") == 0) & (F.col("off.a") == 0) & (F.col("off.o") == 0)).alias("same_key"),
     )
     j = keyed.join(
         shifted,
@@ -146,12 +153,13 @@ def crash_links(crashes: DataFrame, minutes: int = 30, degrees: float = 0.01) ->
         & (keyed["ko"] == shifted["ko"]),
     )
     linked = j.where(
-        (F.col("id") < F.col("r_id"))
+        (~F.col("same_key") | (F.col("id") < F.col("r_id")))
+        & (F.col("id") != F.col("r_id"))
         & (F.abs(F.col("t") - F.col("r_t")) <= window_us)
         & (F.abs(F.col("lat") - F.col("r_lat")) <= degrees)
         & (F.abs(F.col("lon") - F.col("r_lon")) <= degrees)
     )
-    return linked.select(F.col("id").alias("src"), F.col("r_id").alias("dst"))
+    return linked.select(F.least("id", "r_id").alias("src"), F.greatest("id", "r_id").alias("dst"))
 
 
 def secondary_crash_groups(crashes: DataFrame) -> DataFrame:
