@@ -22,6 +22,13 @@ RECOMMENDED = {
 }
 
 
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Shuffle width for a cluster: about three partitions per core, so
+    each shuffle partition stays near the advisory size on large inputs;
+    adaptive execution coalesces the partitions of small shuffles."""
+    return {"spark.sql.shuffle.partitions": str(max(200, 3 * total_cores))}
+
+
 def apply_recommended(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
     for k, v in {**RECOMMENDED, **(overrides or {})}.items():
         spark.conf.set(k, v)
