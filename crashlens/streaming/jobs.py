@@ -171,9 +171,9 @@ def merge_intervals(starts, lasts, counts, gap: int):
     return out_s, out_l, out_c
 
 
-def _session_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new crash times of one (county, day) into its sessions and emit
-    the day's full, versioned session list."""
+def _fold_sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> pd.DataFrame:
+    """Fold new crash times of one (county, day) into its sessions, store
+    them, and return the day's full, versioned session list."""
     county, day = key
     if state.exists:
         starts, lasts, counts, version = state.get
@@ -188,7 +188,7 @@ def _session_update(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     starts, lasts, counts = merge_intervals(starts, lasts, counts, SESSION_GAP_US)
     version += 1
     state.update((starts, lasts, counts, version))
-    yield pd.DataFrame(
+    return pd.DataFrame(
         {
             "CNTY_ID": [county] * len(starts),
             "day": [day] * len(starts),
@@ -200,22 +200,50 @@ def _session_update(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     )
 
 
-def start_county_crash_sessions(spark, source: str, schema: StructType, out: str, **kw) -> StreamingQuery:
+def _session_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State kept for every day: late reports of any age are folded in."""
+    yield _fold_sessions(key, batches, state)
+
+
+def _session_update_bounded(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State of a day is dropped once the watermark passes the end of the
+    day; its sessions were already published."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    out = _fold_sessions(key, batches, state)
+    state.setTimeoutTimestamp(int((key[1] + 1) * US_PER_DAY // 1000))
+    yield out
+
+
+def start_county_crash_sessions(
+    spark, source: str, schema: StructType, out: str, horizon: str | None = None, **kw
+) -> StreamingQuery:
     """Sessions of each county's crashes (gap below 30 minutes).
 
     State is kept per (county, UTC day of the crash), so a busy county is
     spread over many keys; sessions crossing midnight are stitched when the
-    result is read. Late reports of any age update their day.
+    result is read. Without ``horizon``, late reports of any age update their
+    day and state is kept for every day. With ``horizon`` (e.g. "400 days"),
+    reports whose crash time is more than ``horizon`` behind the latest crash
+    time are dropped and a day's state is freed once it falls behind.
     """
     ship_package(spark)
     s = read_stream(spark, source, schema).where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull())
+    if horizon is not None:
+        s = s.withWatermark("CRASH_TS", horizon)
     keyed = s.select(
         "CNTY_ID",
+        "CRASH_TS",
         F.floor(F.unix_micros("CRASH_TS") / US_PER_DAY).alias("day"),
         F.unix_micros("CRASH_TS").alias("t"),
     )
+    if horizon is None:
+        fn, timeout = _session_update, GroupStateTimeout.NoTimeout
+    else:
+        fn, timeout = _session_update_bounded, GroupStateTimeout.EventTimeTimeout
     sessions = keyed.groupBy("CNTY_ID", "day").applyInPandasWithState(
-        _session_update, SESSION_ROWS, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+        fn, SESSION_ROWS, SESSION_STATE, "update", timeout
     )
     return _start(sessions, f"{out}/checkpoint", _log_writer(f"{out}/log"), **kw)
 

@@ -110,3 +110,13 @@ def test_watermarked_counts_never_exceed_full_counts(spark, root, scratch_dir, d
     }
     assert got and all(got[k] <= full[k] for k in got)
     assert sum(got.values()) < sum(full.values())
+
+
+def test_sessions_with_state_horizon_match_without(spark, root, scratch_dir):
+    crashes = read_table(spark, f"{root}/odd", "crashes")
+    plain = _two_phase(spark, crashes, "RPT_RECEIVED_TS", f"{scratch_dir}/a", jobs.start_county_crash_sessions)
+    bounded = _two_phase(
+        spark, crashes, "RPT_RECEIVED_TS", f"{scratch_dir}/b",
+        lambda s, src, sch, o: jobs.start_county_crash_sessions(s, src, sch, o, horizon="400 days"),
+    )
+    _same(jobs.county_crash_sessions_result(spark, plain), jobs.county_crash_sessions_result(spark, bounded))
