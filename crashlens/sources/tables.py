@@ -41,6 +41,8 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
 def _reader(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     if fmt == "csv":
         return csv_scan(spark, path)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
     return spark.read.format(fmt).load(path)
 
 

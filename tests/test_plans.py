@@ -60,3 +60,39 @@ def test_results_do_not_depend_on_partitioning(spark, root, build):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert out[0] == out[1]
+
+
+# Jobs that run or write while being called, by design.
+EAGER = SKIP
+
+
+@pytest.fixture(scope="module")
+def opened_tables(spark, root):
+    """The odd-sample tables, opened once (opening a Parquet file runs a
+    small schema-discovery job)."""
+    from crashlens.schema import CRASH_TABLES
+
+    d = f"{root}/odd"
+    return {f"{d}/{t}.parquet": spark.read.parquet(f"{d}/{t}.parquet") for t in CRASH_TABLES}
+
+
+@pytest.mark.parametrize("name", sorted(n for n in QUERIES if n not in EAGER))
+def test_building_a_query_starts_no_job(spark, root, name, opened_tables, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    original = DataFrameReader.parquet
+
+    def opened(self, *paths, **options):
+        if len(paths) == 1 and paths[0] in opened_tables:
+            return opened_tables[paths[0]]
+        return original(self, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", opened)
+    sc = spark.sparkContext
+    group = f"build-{name}"
+    sc.setJobGroup(group, "building only")
+    try:
+        QUERIES[name](spark, f"{root}/odd")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert list(sc.statusTracker().getJobIdsForGroup(group)) == []
