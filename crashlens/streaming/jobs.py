@@ -52,10 +52,24 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _start(df: DataFrame, checkpoint: str, handler, mode: str = "update", available_now: bool = True) -> StreamingQuery:
+def _start(
+    df: DataFrame, checkpoint: str, handler, mode: str = "update", available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a foreachBatch query. The number of state partitions of a
+    stateful query is fixed when it first starts (and kept in its checkpoint);
+    it defaults to the cluster's parallelism rather than the session's
+    shuffle width, so small streams do not run hundreds of state tasks."""
+    spark = df.sparkSession
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    width = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(width))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _drain(q: StreamingQuery) -> None:
