@@ -134,3 +134,13 @@ def test_quarantine_splits_input_exactly(spark, root, scratch_dir):
     assert clean.unionByName(rejected.drop("reject_reason")).exceptAll(units).count() == 0
     counts = current.split_counts(clean, rejected).collect()[0]
     assert counts["clean_rows"] + counts["rejected_rows"] == units.count()
+
+
+def test_command_line_runs_report_and_query(spark, root, scratch_dir):
+    from crashlens.__main__ import main
+
+    d = f"{root}/odd"
+    assert main(["report", "--data", d, "--out", f"{scratch_dir}/report"]) == 0
+    assert all(_data_files(f"{scratch_dir}/report/{n}") for n in range(1, 11))
+    assert main(["query", "two_wheeler_units", "--data", d, "--out", f"{scratch_dir}/q"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/q").count() == A.two_wheeler_units_job(spark, d).count()
