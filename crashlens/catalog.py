@@ -88,4 +88,5 @@ QUERIES = {
     "units_daily_upsert": C.units_daily_upsert_job,
     "monthly_fatality_trend_by_county": T.monthly_fatality_trend_by_county_job,
     "driver_alcohol_by_age_band": K.driver_alcohol_by_age_band_job,
+    "crash_chain_summary_by_county": S.crash_chain_summary_by_county_job,
 }

@@ -184,3 +184,22 @@ def secondary_crash_groups_job(spark: SparkSession, data_dir: str, out: str | No
     """Find the groups and write the crash-to-group table; return it."""
     out = out or run_dir(spark, "crash_groups")
     return write_table(secondary_crash_groups(read_table(spark, data_dir, "crashes")), out)
+
+
+def crash_chain_summary_by_county(crashes: DataFrame) -> DataFrame:
+    """Per county: crashes, crashes that belong to a chain of at least two,
+    the number of chains, the largest chain and the share of crashes in
+    chains (chains never cross counties)."""
+    groups = secondary_crash_groups(crashes)
+    per = crashes.where(F.col("CNTY_ID").isNotNull()).select("CRASH_ID", "CNTY_ID").join(groups, "CRASH_ID", "left")
+    g = per.groupBy("CNTY_ID").agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.count("group_id").alias("chained_crashes"),
+        F.count_distinct("group_id").alias("chains"),
+        F.coalesce(F.max("group_size"), F.lit(0)).cast("long").alias("largest_chain"),
+    )
+    return g.withColumn("chained_share", F.col("chained_crashes") / F.col("crashes"))
+
+
+def crash_chain_summary_by_county_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crash_chain_summary_by_county(read_table(spark, data_dir, "crashes"))

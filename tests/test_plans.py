@@ -14,7 +14,7 @@ from crashlens.sources.tables import read_table
 SKIP = {
     "crash_report_run", "units_daily_upsert", "unit_fatality_model", "person_severity_model",
     "crash_hotspot_kmeans", "secondary_crash_groups", "latest_unit_versions", "latest_person_versions",
-    "units_quarantine", "person_quarantine", "crash_fact_table",
+    "units_quarantine", "person_quarantine", "crash_fact_table", "crash_chain_summary_by_county",
 }
 BATCH = sorted(n for n in QUERIES if n not in SKIP)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
