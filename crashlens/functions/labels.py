@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from crashlens.schema import LICENSED_TYPES
 
-# Java regex white space at either end of a value.
-_EDGE_WS = r"^\s+|\s+$"
+# White space as in a regular expression's \s: blank, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def col(c: str | Column) -> Column:
@@ -22,7 +23,7 @@ def licensed(c: str | Column = "DRVR_LIC_TYPE_ID") -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove white space (blanks, tabs, line breaks) at both ends."""
-    return F.regexp_replace(col(c), _EDGE_WS, "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_label(c: str | Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crashlens.functions.labels import is_int32_text, normalize_label
+from crashlens.functions.labels import is_int32_text, normalize_label, strip_ws
 from crashlens.schema import CRASH_TABLES
 from crashlens.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def sentinel_profile(df: DataFrame, table_name: str) -> DataFrame:
             _count_if(v.isNull()).alias(f"m{i}_0"),
             _count_if(v == "NA").alias(f"m{i}_1"),
             _count_if(v == "UNKNOWN").alias(f"m{i}_2"),
-            _count_if(v.rlike(r"^\s|\s$")).alias(f"m{i}_3"),
+            _count_if(v != strip_ws(v)).alias(f"m{i}_3"),
             _count_if(v != F.upper(v)).alias(f"m{i}_4"),
         ]
     wide = df.agg(*aggs)
