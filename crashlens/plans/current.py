@@ -143,40 +143,37 @@ def units_daily_upsert(
     root: str,
     dates_per_commit: int = 1,
     max_commits: int | None = None,
+    compact_every: int = 30,
 ) -> DataFrame:
     """Merge the unit feed into a current-units table one load date at a time.
 
     Batches are the rows of one UTC load date, applied in ascending date
     order; a row replaces the current row of its key only with a greater
-    ``LOAD_TS``. Each commit writes a new target snapshot, then appends the
-    applied dates to the commit log (``root/applied``), so a stopped run
-    resumes at the first unapplied date and an interrupted commit is simply
-    redone. Rows with a null key go to a quarantine folder per commit,
-    recorded in the commit log (see :func:`units_upsert_quarantine`). Nothing
-    is ever deleted: an interrupted commit leaves unreferenced folders.
-
-    ``dates_per_commit`` folds consecutive dates into one commit; because the
-    merge keeps the greatest ``LOAD_TS`` per key, the target after a commit
-    equals the target after applying those dates one by one. ``max_commits``
-    stops early (a later call resumes).
+    ``LOAD_TS``. The target is merge-on-read: each commit writes only its
+    batch, reduced to the latest row per key, then records the batch folder
+    and its dates in the commit log (``root/applied``); readers resolve the
+    latest row per key over the committed batches. Every ``compact_every``
+    commits the target is folded into a base snapshot, so a commit costs the
+    batch, not the whole table. A stopped run resumes at the first
+    unapplied date; an interrupted commit is redone and its unrecorded
+    folders are ignored (nothing is deleted). Rows with a null key go to a
+    quarantine folder per commit, also recorded in the log.
+
+    ``dates_per_commit`` folds consecutive dates into one commit, which
+    gives the same target as applying them one by one. ``max_commits`` stops
+    early (a later call resumes).
     """
-    import uuid
+    from crashlens.streaming.batchlog import compact, write_batch
 
     log_path = f"{root}/applied"
     keys = list(UNIT_KEY)
-    applied = (
-        spark.read.parquet(log_path).select("load_date", "snapshot", "commit").collect()
-        if path_exists(spark, log_path)
-        else []
-    )
+    applied = _applied(spark, root)
     done = {r["load_date"] for r in applied}
-    last = max(applied, key=lambda r: r["commit"]) if applied else None
-    current = spark.read.parquet(last["snapshot"]) if last else spark.createDataFrame([], units.schema)
-    commit = last["commit"] + 1 if last else 0
+    commit = max((r["commit"] for r in applied), default=-1) + 1
     # The load dates are one row per calendar day, bounded by the feed's span.
     dates = [r[0] for r in units.select(_load_date().alias("d")).distinct().orderBy("d").collect()]
-    first_open = max(done) if done else None
-    pending = [d for d in dates if first_open is None or d > first_open]
+    last_done = max(done) if done else None
+    pending = [d for d in dates if last_done is None or d > last_done]
     commits = 0
     for i in range(0, len(pending), dates_per_commit):
         if max_commits is not None and commits >= max_commits:
@@ -184,25 +181,45 @@ def units_daily_upsert(
         chunk = pending[i : i + dates_per_commit]
         batch = units.where(_load_date().isin(chunk))
         ok = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
-        tag = f"v{commit:06d}-{uuid.uuid4().hex[:8]}"
-        quarantine = f"{root}/quarantine/{tag}"
-        batch.where(~ok).write.parquet(quarantine)
-        merged = latest_versions(current.unionByName(batch.where(ok)), keys)
-        snapshot = f"{root}/target/{tag}"
-        merged.write.parquet(snapshot)
+        quarantine = write_batch(batch.where(~ok), f"{root}/quarantine", commit)
+        target = write_batch(latest_versions(batch.where(ok), keys), f"{root}/target", commit)
         spark.createDataFrame(
-            [(d, snapshot, quarantine, commit) for d in chunk],
-            "load_date date, snapshot string, quarantine string, commit int",
+            [(d, target, quarantine, commit) for d in chunk],
+            "load_date date, target string, quarantine string, commit int",
         ).write.mode("append").parquet(log_path)
-        current = spark.read.parquet(snapshot)
+        if (commit + 1) % compact_every == 0:
+            compact(
+                spark, f"{root}/target", units.schema, lambda rows: latest_versions(rows, keys),
+                attempts=_committed(spark, root, "target"),
+            )
         commit += 1
         commits += 1
-    return current
+    return units_upsert_target(spark, root, units.schema)
+
+
+def _applied(spark: SparkSession, root: str) -> list:
+    log_path = f"{root}/applied"
+    if not path_exists(spark, log_path):
+        return []
+    # One row per applied load date: bounded by the calendar.
+    return spark.read.parquet(log_path).collect()
+
+
+def _committed(spark: SparkSession, root: str, part: str) -> dict[int, str]:
+    return {r["commit"]: r[part] for r in _applied(spark, root)}
+
+
+def units_upsert_target(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The current-units table: the latest committed row per key."""
+    from crashlens.streaming.batchlog import BATCH_COL, read_log
+
+    rows = read_log(spark, f"{root}/target", schema, attempts=_committed(spark, root, "target"))
+    return latest_versions(rows.drop(BATCH_COL), list(UNIT_KEY))
 
 
 def units_upsert_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows set aside by committed upserts (null CRASH_ID or UNIT_NBR)."""
-    paths = sorted({r[0] for r in spark.read.parquet(f"{root}/applied").select("quarantine").collect()})
+    paths = sorted(set(_committed(spark, root, "quarantine").values()))
     return spark.read.parquet(*paths)
 
 

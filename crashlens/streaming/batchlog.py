@@ -30,8 +30,11 @@ from crashlens.sources.storage import path_exists
 BATCH_COL = "_batch"
 
 
-def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    df.write.parquet(f"{log}/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}")
+def write_batch(df: DataFrame, log: str, batch_id: int) -> str:
+    """Write one batch as a new attempt folder and return its path."""
+    path = f"{log}/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
 
 
 def finished_attempts(spark: SparkSession, log: str, prefix: str = BATCH_COL) -> dict[int, str]:
@@ -70,18 +73,22 @@ def latest_base(spark: SparkSession, log: str) -> tuple[int, str | None]:
     return upto, bases[upto]
 
 
-def read_log(spark: SparkSession, log: str, schema: StructType, before: int | None = None) -> DataFrame:
+def read_log(
+    spark: SparkSession, log: str, schema: StructType, before: int | None = None,
+    attempts: dict[int, str] | None = None,
+) -> DataFrame:
     """All live rows of the log with their ``_batch`` id: the newest base
     snapshot plus the batches after it (optionally only batches before
     ``before``; a base is used only when it lies before ``before``). An
-    empty or missing log reads as no rows."""
+    empty or missing log reads as no rows. ``attempts`` names the batch
+    folders to read (e.g. those a commit log recorded) instead of listing
+    finished attempts."""
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
     upto, base = latest_base(spark, log)
     if base is not None and before is not None and upto >= before:
         upto, base = -1, None
-    attempts = {
-        b: p for b, p in finished_attempts(spark, log).items() if b > upto and (before is None or b < before)
-    }
+    listed = finished_attempts(spark, log) if attempts is None else attempts
+    attempts = {b: p for b, p in listed.items() if b > upto and (before is None or b < before)}
     parts = []
     if base is not None:
         parts.append(spark.read.schema(full).parquet(base))
@@ -97,19 +104,22 @@ def read_log(spark: SparkSession, log: str, schema: StructType, before: int | No
     return out
 
 
-def compact(spark: SparkSession, log: str, schema: StructType, resolve) -> int:
+def compact(
+    spark: SparkSession, log: str, schema: StructType, resolve, attempts: dict[int, str] | None = None
+) -> int:
     """Write the resolved live rows as a new base snapshot and return the
     last batch it covers (-1 when the log is empty). ``resolve`` maps log
     rows (with ``_batch``) to the rows to keep, ``_batch`` included. Run it
-    while no micro-batch of the stream is being written."""
-    covered = [b for b in finished_attempts(spark, log)]
-    if not covered:
+    while no batch is being written."""
+    listed = finished_attempts(spark, log) if attempts is None else attempts
+    if not listed:
         return latest_base(spark, log)[0]
-    upto = max(covered)
+    upto = max(listed)
     current_upto, _ = latest_base(spark, log)
     if upto <= current_upto:
         return current_upto
-    resolve(read_log(spark, log, schema)).write.parquet(f"{log}/{BASE_PREFIX}={upto}/attempt={uuid.uuid4().hex}")
+    rows = resolve(read_log(spark, log, schema, attempts=listed))
+    rows.write.parquet(f"{log}/{BASE_PREFIX}={upto}/attempt={uuid.uuid4().hex}")
     return upto
 
 

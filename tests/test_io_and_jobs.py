@@ -114,14 +114,14 @@ def test_report_run_stops_at_first_failure(spark, root, scratch_dir):
 
 def test_daily_upsert_resumes_and_matches_latest_versions(spark, root, scratch_dir):
     units = read_table(spark, f"{root}/odd", "units")
-    partial = current.units_daily_upsert(spark, units, scratch_dir, dates_per_commit=200, max_commits=2)
+    partial = current.units_daily_upsert(spark, units, scratch_dir, dates_per_commit=100, max_commits=3, compact_every=2)
     assert partial.count() > 0
     applied = spark.read.parquet(f"{scratch_dir}/applied").count()
-    final = current.units_daily_upsert(spark, units, scratch_dir, dates_per_commit=200)
+    final = current.units_daily_upsert(spark, units, scratch_dir, dates_per_commit=100, compact_every=2)
     assert spark.read.parquet(f"{scratch_dir}/applied").count() > applied
     expected = current.latest_unit_versions(units)
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
-    again = current.units_daily_upsert(spark, units, scratch_dir, dates_per_commit=200)
+    again = current.units_daily_upsert(spark, units, scratch_dir, dates_per_commit=100, compact_every=2)
     assert again.exceptAll(final).count() == 0 and final.exceptAll(again).count() == 0
     nulls = units.where(F.col("CRASH_ID").isNull() | F.col("UNIT_NBR").isNull()).count()
     assert current.units_upsert_quarantine(spark, scratch_dir).count() == nulls
