@@ -6,6 +6,7 @@ the session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -179,7 +180,12 @@ def units_daily_upsert(
         if max_commits is not None and commits >= max_commits:
             break
         chunk = pending[i : i + dates_per_commit]
-        batch = units.where(_load_date().isin(chunk))
+        # The chunk is a run of consecutive load dates present in the feed, so
+        # a LOAD_TS range selects exactly its rows and reaches the Parquet scan.
+        batch = units.where(
+            (F.col(VERSION_COL) >= _utc_midnight(chunk[0]))
+            & (F.col(VERSION_COL) < _utc_midnight(chunk[-1] + datetime.timedelta(days=1)))
+        )
         ok = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
         quarantine = write_batch(batch.where(~ok), f"{root}/quarantine", commit)
         target = write_batch(latest_versions(batch.where(ok), keys), f"{root}/target", commit)
@@ -197,6 +203,11 @@ def units_daily_upsert(
     return units_upsert_target(spark, root, units.schema)
 
 
+def _utc_midnight(day: datetime.date):
+    epoch = datetime.date(1970, 1, 1)
+    return F.timestamp_micros(F.lit((day - epoch).days * 86_400_000_000))
+
+
 def _applied(spark: SparkSession, root: str) -> list:
     log_path = f"{root}/applied"
     if not path_exists(spark, log_path):
