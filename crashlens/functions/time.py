@@ -41,3 +41,14 @@ def hour_start(c: str | Column) -> Column:
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """(later - earlier) in hours as a double, from microseconds."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(float(_US_PER_HOUR))
+
+
+def utc_years_between(c: str | Column, first: int, last: int) -> Column:
+    """The timestamp falls in UTC years ``first`` .. ``last``, written as a
+    plain timestamp range so it can be pushed down to the Parquet scan."""
+    import datetime
+
+    def start(year: int) -> int:
+        return (datetime.date(year, 1, 1) - datetime.date(1970, 1, 1)).days * _US_PER_DAY
+
+    return (_c(c) >= F.timestamp_micros(F.lit(start(first)))) & (_c(c) < F.timestamp_micros(F.lit(start(last + 1))))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import contains_ci, strip_ws
-from crashlens.functions.time import utc_date, utc_hour, utc_month_start, utc_year
+from crashlens.functions.time import utc_date, utc_hour, utc_month_start, utc_year, utc_years_between
 from crashlens.operators.quantiles import kth_smallest
 from crashlens.operators.versions import current_columns
 from crashlens.schema import INJURY_SEVERITIES, KILLED, PERSON_KEY, UNIT_KEY
@@ -138,9 +138,9 @@ def daily_crashes_moving_average(crashes: DataFrame, days: int = 7) -> DataFrame
 
 
 def county_year_over_year(crashes: DataFrame, base: int = 2023, target: int = 2024) -> DataFrame:
-    c = crashes.where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull()).select(
-        "CNTY_ID", utc_year("CRASH_TS").alias("yr")
-    ).where(F.col("yr").isin(base, target))
+    c = crashes.where(
+        F.col("CNTY_ID").isNotNull() & utc_years_between("CRASH_TS", min(base, target), max(base, target))
+    ).select("CNTY_ID", utc_year("CRASH_TS").alias("yr")).where(F.col("yr").isin(base, target))
     g = c.groupBy("CNTY_ID").agg(
         F.count(F.when(F.col("yr") == base, 1)).alias(f"crashes_{base}"),
         F.count(F.when(F.col("yr") == target, 1)).alias(f"crashes_{target}"),
