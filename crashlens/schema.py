@@ -71,3 +71,21 @@ CONFIG_TABLE_NAMES = {
     "Units": "units",
     "Restrict": "restrictions",
 }
+
+# Types of the known non-text columns, applied by name when raw text (CSV)
+# is loaded; every other column stays text.
+COLUMN_TYPES = {
+    "CRASH_ID": "bigint",
+    "UNIT_NBR": "int",
+    "PRSN_NBR": "int",
+    "PRSN_AGE": "int",
+    "DEATH_CNT": "int",
+    "TOT_INJRY_CNT": "int",
+    "VEH_MOD_YEAR": "int",
+    "CRASH_SPEED_LIMIT": "int",
+    "LATITUDE": "double",
+    "LONGITUDE": "double",
+    "CRASH_TS": "timestamp",
+    "RPT_RECEIVED_TS": "timestamp",
+    "LOAD_TS": "timestamp",
+}

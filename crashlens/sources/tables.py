@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from crashlens.schema import CONFIG_TABLE_NAMES, REQUIRED_COLUMNS
+from crashlens.schema import COLUMN_TYPES, CONFIG_TABLE_NAMES, REQUIRED_COLUMNS
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -38,9 +38,24 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw CSV export as text and type the known columns by name.
+
+    Casting by name (not by position, and not by inference) keeps ZIP codes
+    and labels as text and turns junk in numeric columns into null instead
+    of failing the read."""
+    raw = spark.read.csv(path, header=True, inferSchema=False)
+    return raw.select(
+        *[
+            F.col(c).try_cast(COLUMN_TYPES[c]).alias(c) if c in COLUMN_TYPES else F.col(c)
+            for c in raw.columns
+        ]
+    )
+
+
 def _reader(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     if fmt == "csv":
-        return csv_scan(spark, path)
+        return read_text_table(spark, path)
     if fmt == "parquet":
         return spark.read.parquet(path)
     return spark.read.format(fmt).load(path)
@@ -59,7 +74,8 @@ def load_crash_tables(
 
     ``paths`` maps the configured names (Charges, Damages, Endorse,
     Primary_Person, Units, Restrict) to file paths. Columns are matched by name,
-    values are kept exactly as read, extra columns are kept. Raises ValueError
+    values are kept exactly as read (CSV text is typed by column name, see
+    :func:`read_text_table`), extra columns are kept. Raises ValueError
     naming the table when a name or path is missing, or naming the column when a
     required column is absent.
     """

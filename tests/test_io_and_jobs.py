@@ -144,3 +144,27 @@ def test_command_line_runs_report_and_query(spark, root, scratch_dir):
     assert all(_data_files(f"{scratch_dir}/report/{n}") for n in range(1, 11))
     assert main(["query", "two_wheeler_units", "--data", d, "--out", f"{scratch_dir}/q"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/q").count() == A.two_wheeler_units_job(spark, d).count()
+
+
+def test_report_from_csv_exports_matches_parquet(spark, root, scratch_dir):
+    from crashlens.schema import CONFIG_TABLE_NAMES
+
+    d = f"{root}/odd"
+    csv_paths = {}
+    for config_name, table in CONFIG_TABLE_NAMES.items():
+        path = f"{scratch_dir}/csv/{table}"
+        (read_table(spark, d, table).write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        csv_paths[config_name] = path
+    loaded = load_crash_tables(spark, csv_paths, "csv")
+    assert dict(loaded["units"].dtypes)["DEATH_CNT"] == "int"
+    assert dict(loaded["primary_person"].dtypes)["DRVR_ZIP"] == "string"
+    from_csv = {r[0]: r[1] for r in report.run_report(
+        spark, csv_paths, {str(n): f"{scratch_dir}/a/{n}" for n in range(1, 11)}, "csv", "csv").collect()}
+    from_parquet = {r[0]: r[1] for r in report.run_report(
+        spark, dataset_paths(d), {str(n): f"{scratch_dir}/b/{n}" for n in range(1, 11)}, "csv", "parquet").collect()}
+    assert from_csv == from_parquet
+    for n in range(1, 11):
+        a = open(_data_files(f"{scratch_dir}/a/{n}")[0]).read().splitlines()
+        b = open(_data_files(f"{scratch_dir}/b/{n}")[0]).read().splitlines()
+        assert sorted(a) == sorted(b)
