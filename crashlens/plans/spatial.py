@@ -83,7 +83,9 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
         new = [(stats[i][0], stats[i][1]) for i in range(len(centres))]
         moved = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(new, centres))
         centres = new
-        if moved == 0.0:
+        # Distributed averages may differ in the last bits between rounds
+        # (partial sums merge in any order), so "no move" allows 1e-12.
+        if moved <= 1e-12:
             break
     final = _lloyd_step(pts, centres)
     pts.unpersist()
