@@ -5,5 +5,6 @@ from crashlens.sources.tables import (
     load_crash_tables,
     read_table,
     read_tables,
+    read_text_table,
 )
 from crashlens.sources.sinks import read_result, write_result
