@@ -22,7 +22,6 @@ from crashlens.operators.pairs import expand_counts, pair_counts, side_counts
 from crashlens.operators.ranking import (
     exclude_sentinels,
     keep_values,
-    most_frequent,
     rank_order,
     rank_slice,
     top_k,
@@ -195,19 +194,33 @@ def insured_severe_damage_crashes(damages: DataFrame, units: DataFrame) -> DataF
 TOP_SPEEDING_MAKES_ORDER = ("violation_count", ["VEH_MAKE_ID"])
 
 
-def plate_states_ranked(units: DataFrame, k: int = 25) -> DataFrame:
+def state_colour_counts(units: DataFrame) -> DataFrame:
+    """Unit rows per (plate state, colour). Both top lists of the speeding
+    analysis are read from this one small table, so Spark scans and shuffles
+    the units once for both (the identical exchange is reused)."""
+    return units.groupBy("VEH_LIC_STATE_ID", "VEH_COLOR_ID").agg(F.count(F.lit(1)).alias("__n"))
+
+
+def _ranked_from_counts(counts: DataFrame, col: str, keep, k: int) -> DataFrame:
+    # The condition sits inside the sum (not in a filter that the optimizer
+    # would push below the shared aggregate), so both lists read the same
+    # shuffle; values failing it get a null sum and drop out.
+    per_value = counts.groupBy(col).agg(F.sum(F.when(keep, F.col("__n"))).alias("__n"))
+    return top_k(per_value.where(F.col("__n").isNotNull()), "__n", [col], k).select(col)
+
+
+def plate_states_ranked(units: DataFrame, k: int = 25, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most frequent plate states among values that are not
     integer codes (null competes but never matches later)."""
-    return most_frequent(units.where(~converts_to_int32("VEH_LIC_STATE_ID")), "VEH_LIC_STATE_ID", k)
+    c = counts if counts is not None else state_colour_counts(units)
+    return _ranked_from_counts(c, "VEH_LIC_STATE_ID", ~converts_to_int32("VEH_LIC_STATE_ID"), k)
 
 
-def colours_ranked(units: DataFrame, k: int = 10) -> DataFrame:
+def colours_ranked(units: DataFrame, k: int = 10, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most frequent colours other than null and 'NA'."""
-    return most_frequent(
-        units.where(F.col("VEH_COLOR_ID").isNotNull() & (F.col("VEH_COLOR_ID") != "NA")),
-        "VEH_COLOR_ID",
-        k,
-    )
+    c = counts if counts is not None else state_colour_counts(units)
+    keep = F.col("VEH_COLOR_ID").isNotNull() & (F.col("VEH_COLOR_ID") != "NA")
+    return _ranked_from_counts(c, "VEH_COLOR_ID", keep, k)
 
 
 def top_speeding_makes(
@@ -216,8 +229,9 @@ def top_speeding_makes(
 ) -> DataFrame:
     """Top makes by charge-person-unit triples of a crash with a speed charge,
     a licensed person, a top colour and a top plate state."""
-    states = plate_states_ranked(units, n_states)
-    colours = colours_ranked(units, n_colours)
+    counts = state_colour_counts(units)
+    states = plate_states_ranked(units, n_states, counts)
+    colours = colours_ranked(units, n_colours, counts)
     chosen = keep_values(keep_values(units, colours, "VEH_COLOR_ID"), states, "VEH_LIC_STATE_ID")
     speed = charges.where(F.col("CHARGE").contains("SPEED"))
     people = person.where(licensed())
