@@ -96,3 +96,14 @@ def test_building_a_query_starts_no_job(spark, root, name, opened_tables, monkey
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert list(sc.statusTracker().getJobIdsForGroup(group)) == []
+
+
+def test_speeding_top_lists_share_one_shuffle(spark, root):
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(analyses.top_speeding_makes_job(spark, f"{root}/odd"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert "ReusedExchange" in plan
+    assert plan.count("units.parquet") == 2
