@@ -1,11 +1,16 @@
-"""Connected components of an edge list, by min-label propagation.
+"""Connected components of an edge list, by random contraction.
 
-Each round gives every vertex the smallest label among itself and its
-neighbours, then follows labels one hop (pointer jumping: a vertex takes the
-label of its label), which halves long chains per round. Rounds repeat until
-no label changes. Each round's labels are checkpointed to the shared
-checkpoint folder, so the lineage stays short and a lost executor only costs
-the current round.
+Each round gives every vertex a random rank, joins it to the lowest-ranked
+vertex among itself and its neighbours, and rewrites the links between the
+joined vertices. The number of vertices that still have links shrinks by a
+constant factor per round whatever the shape (chains and stars alike), so the
+loop ends by itself after a logarithmic number of rounds. Each round is a
+table in the shared folder, so lineage stays short and a lost executor only
+costs the current round.
+
+A vertex with very many links is never gathered: its lowest neighbour comes
+from a partially aggregated minimum, and the joins are between many rows and
+one row per vertex, which adaptive execution splits when a key is heavy.
 """
 
 from __future__ import annotations
@@ -13,31 +18,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.sources.storage import shared_dir
+from crashlens.sources.storage import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex of ``edges``; the component id
-    is the smallest vertex id of the component."""
-    spark = edges.sparkSession
-    shared_dir(spark)  # make sure a checkpoint folder is set
-    both = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).unionByName(
-        edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))
-    ).distinct().checkpoint()
-    labels = both.groupBy("v").agg(F.least(F.col("v"), F.min("u")).alias("c")).checkpoint()
-    for _ in range(max_rounds):
-        via_neighbours = both.join(labels.withColumnRenamed("v", "u"), "u").groupBy("v").agg(
-            F.min("c").alias("n")
+    is the smallest vertex id of the component. A link of a vertex to itself
+    keeps the vertex as a component of its own; links with a null end are
+    ignored."""
+    pairs = materialize(
+        edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna().distinct(), "components"
+    )
+    labels = pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct().select("v", F.col("v").alias("c"))
+    links = pairs.where("a <> b")
+    turn = 0
+    while not links.isEmpty():
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("rank"), c.alias("id"))
+        lowest = materialize(
+            ends.groupBy("a").agg(F.min(rank(F.col("b"))).alias("m"))
+            .select(F.col("a").alias("old"), F.least(rank(F.col("a")), F.col("m"))["id"].alias("new")),
+            "components",
+        )
+        labels = materialize(
+            labels.join(lowest, labels.c == lowest.old, "left").select("v", F.coalesce("new", "c").alias("c")),
+            "components",
+        )
+        left = links.join(lowest, links.a == lowest.old).select(F.col("new").alias("a"), "b")
+        links = materialize(
+            left.join(lowest, left.b == lowest.old).select("a", F.col("new").alias("b"))
+            .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+            "components",
         )
-        step = labels.join(via_neighbours, "v").select("v", F.least("c", "n").alias("c"))
-        # Pointer jumping: take the label of the current label.
-        hop = step.alias("a").join(step.alias("b"), F.col("a.c") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.coalesce(F.least(F.col("a.c"), F.col("b.c")), F.col("a.c")).alias("c")
-        ).checkpoint()
-        changed = hop.join(labels.withColumnRenamed("c", "old"), "v").where(F.col("c") != F.col("old")).limit(1).count()
-        labels = hop
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("v").alias("vertex"), F.col("c").alias("component"))
+        turn += 1
+    smallest = labels.groupBy("c").agg(F.min("v").alias("component"))
+    return labels.join(smallest, "c").select(F.col("v").alias("vertex"), "component")
