@@ -2,7 +2,7 @@
 
 Texts are read as UTF-8 bytes straight from the column's buffers. Every word
 gets a 64-bit hash from one prefix sum over the bytes, so no Python object is
-made per word. Work goes through runs of documents of a few megabytes; memory
+made per word. Work goes through runs of documents of half a megabyte; memory
 follows the longest single text, not the batch.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; a longer single text is hashed on its own.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,7 +76,8 @@ def byte_sums(data: np.ndarray, values: np.ndarray = _BYTES) -> tuple[np.ndarray
 
 def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) for runs of rows of a text column; null is empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = column.cast(pa.large_string())
+    column = pc.fill_null(column, "") if column.null_count else column
     n = len(column)
     if not n:
         return
