@@ -85,9 +85,9 @@ def scan_documents(
     if path_exists(spark, ledger):
         seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("rules") == RULES_VERSION)
         blobs = blobs.join(seen, "blob", "left_anti")
-    # Texts that only rows without an id hold have no document to stand for them.
-    nameless = rows.where("id is null").join(blobs.where("id is null"), "blob", "left_semi")
-    unseen = rows_with_keys(rows, blobs.where("id is not null").select("id", "blob")).unionByName(nameless)
+    # One number per document and text keeps the list short; rows that share it by chance are scanned too.
+    pick = F.xxhash64("id", "blob").alias("pick")
+    unseen = rows_with_keys(rows.withColumn("pick", pick), blobs.select(pick))
     unseen.select("blob", "text").mapInArrow(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     known = (
         spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where((F.col("rules") == RULES_VERSION) & (F.size("spans") > 0))

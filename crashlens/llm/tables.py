@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.sources.storage import materialize
 
 #: Most rows of a list that are sent to every executor (some 16 to 100 bytes each).
-FEW = 2_000_000
+FEW = 1_000_000
 
 
 def few_or_all(small: DataFrame) -> DataFrame:
