@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from crashlens.deploy import ship_package
-from crashlens.llm.words import PUNCTUATION, hash_words, shingles, text_runs
+from crashlens.llm.words import PUNCTUATION, hash_words, shingles, small_batches, text_runs
 from crashlens.sources.tables import read_table
 
 #: Words of a shingle.
@@ -135,7 +135,7 @@ def find_leaks(
 
     def scan(index: ItemIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 out = []
                 for row, data, offsets in text_runs(batch["text"]):
                     words, bounds = hash_words(data, offsets, PUNCTUATION)

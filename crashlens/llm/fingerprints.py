@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.deploy import ship_package
-from crashlens.llm.words import byte_sums, mix, text_runs
+from crashlens.llm.words import byte_sums, mix, small_batches, text_runs
 
 #: Bytes that decide on a cut.
 WINDOW = 7
@@ -111,7 +111,7 @@ def add_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     schema = rows.select(*kept, *(F.col(c).cast("string").alias(n) for c, n in texts.items())).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [
                 [x for _, data, offsets in text_runs(batch[c]) for x in fingerprints(data, offsets)] for c in texts
             ]

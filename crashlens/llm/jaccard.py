@@ -36,7 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from crashlens.deploy import ship_package
 from crashlens.llm.tables import rows_with_keys
-from crashlens.llm.words import distinct_sets, hash_words, mix, shingles, text_runs
+from crashlens.llm.words import distinct_sets, hash_words, mix, shingles, small_batches, text_runs
 from crashlens.operators.graph import connected_components
 from crashlens.sources.storage import materialize
 from crashlens.sources.tables import read_table
@@ -93,7 +93,7 @@ def _sketch(words: int, percent: int):
     least = math.ceil(percent / max(1, 100 - percent))  # smaller sets only link with equal ones
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, data, offsets in text_runs(batch["text"]):
                 n = len(offsets) - 1
                 sets, bounds = distinct_sets(*shingles(*hash_words(data, offsets), words), n)
@@ -117,7 +117,7 @@ def _sketch(words: int, percent: int):
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, data, offsets in text_runs(batch["text"]):
                 n = len(offsets) - 1
                 sets, bounds = distinct_sets(*shingles(*hash_words(data, offsets), words), n)
@@ -220,7 +220,7 @@ def _links(percent: int, id_type: pa.DataType):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, group, links = None, [], []
-        for batch in batches:
+        for batch in small_batches(batches):
             keys = zip(*(batch[c].to_pylist() for c in ("key", "low", "high")), strict=True)
             rows = zip(*(batch[c].to_pylist() for c in ("id", "side", "set")), strict=True)
             for key, row in zip(keys, rows, strict=True):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.deploy import ship_package
-from crashlens.llm.words import PUNCTUATION, text_runs
+from crashlens.llm.words import PUNCTUATION, small_batches, text_runs
 from crashlens.sources.tables import read_table
 
 #: Language codes and their family; a code not listed is a family of its own.
@@ -132,7 +132,7 @@ def fit_languages(
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, data, offsets in text_runs(pc.utf8_lower(batch["text"])):
                 x = trigram_features(data, offsets)
                 yield pa.RecordBatch.from_arrays(
@@ -174,7 +174,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_cols: list[str],
     schema = rows.drop("_text").schema.add("lang_pred", "string").add("score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             text = batch["_text"]
             letters = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             for row, data, offsets in text_runs(pc.utf8_lower(text)):

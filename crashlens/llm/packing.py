@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.deploy import ship_package
+from crashlens.llm.words import small_batches
 from crashlens.sources.storage import materialize
 from crashlens.sources.tables import read_table
 
@@ -105,7 +106,7 @@ def pack_documents(
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(vocabulary).encode_ordinary
-        for batch in batches:
+        for batch in small_batches(batches):
             index, out = [], []
             for i, text in enumerate(batch["text"]):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4").tobytes()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crashlens.deploy import ship_package
 from crashlens.llm.tables import rows_with_keys
+from crashlens.llm.words import small_batches
 from crashlens.sources.storage import path_exists, run_dir
 from crashlens.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    for batch in batches:
+    for batch in small_batches(batches):
         spans = [
             [dict(zip(("kind", "start", "end"), x, strict=True)) for x in find_secrets(text.as_py() or "")]
             for text in batch["text"]

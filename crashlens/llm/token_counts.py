@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.deploy import ship_package
-from crashlens.llm.words import byte_sums, find_words, mix, text_runs
+from crashlens.llm.words import byte_sums, find_words, mix, small_batches, text_runs
 from crashlens.sources.tables import read_table
 
 #: Stands for the gap before a word.
@@ -177,7 +177,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = Counter(load_vocabulary(vocabulary))
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, data, offsets in text_runs(batch["_text"]):
                 n = counter.count(data, offsets)
                 yield pa.RecordBatch.from_arrays([batch[id_col][row : row + len(n)], pa.array(n)], [id_col, "n_tokens"])

@@ -74,6 +74,13 @@ def byte_sums(data: np.ndarray, values: np.ndarray = _BYTES) -> tuple[np.ndarray
     return sums, down
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of them stays small too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) for runs of rows of a text column; null is empty."""
     column = column.cast(pa.large_string())
