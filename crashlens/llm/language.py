@@ -105,6 +105,8 @@ class LanguageModel:
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         names = sorted(self.families)
+        if not names:
+            return np.full(len(x), UNKNOWN, object), np.zeros(len(x))
         family, score = self.choose(x, names)
         out = np.full(len(x), UNKNOWN, object)
         for i, name in enumerate(names):
