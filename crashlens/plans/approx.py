@@ -66,8 +66,11 @@ def approx_age_quantiles_by_severity(person: DataFrame, accuracy: int = QUANTILE
 
 def unit_sample(units: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Bernoulli sample: each row kept independently with ``fraction``.
-    The same seed over the same input files gives the same rows."""
-    return units.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+    ``units`` must be read from files: a hash of the seed and the row's file and
+    position decides, so the same files give the same rows on any cluster."""
+    spot = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return units.where(F.pmod(spot, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))
 
 
 def approx_reporting_delay_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

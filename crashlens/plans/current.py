@@ -7,6 +7,7 @@ the session's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,56 +143,59 @@ def units_daily_upsert(
     spark: SparkSession,
     units: DataFrame,
     root: str,
-    dates_per_commit: int = 1,
+    dates_per_commit: int | None = None,
     max_commits: int | None = None,
     compact_every: int = 30,
 ) -> DataFrame:
     """Merge the unit feed into a current-units table one load date at a time.
 
-    Batches are the rows of one UTC load date, applied in ascending date
-    order; a row replaces the current row of its key only with a greater
-    ``LOAD_TS``. The target is merge-on-read: each commit writes only its
-    batch, reduced to the latest row per key, then records the batch folder
-    and its dates in the commit log (``root/applied``); readers resolve the
-    latest row per key over the committed batches. Every ``compact_every``
-    commits the target is folded into a base snapshot, so a commit costs the
-    batch, not the whole table. A stopped run resumes at the first
-    unapplied date; an interrupted commit is redone and its unrecorded
-    folders are ignored (nothing is deleted). Rows with a null key go to a
-    quarantine folder per commit, also recorded in the log.
-
-    ``dates_per_commit`` folds consecutive dates into one commit, which
-    gives the same target as applying them one by one. ``max_commits`` stops
-    early (a later call resumes).
+    Batches are the rows of one UTC load date; a row replaces the current row
+    of its key only with a greater ``LOAD_TS``. The commit log
+    (``root/applied``) records every applied date with its number of rows, so
+    a date that arrives late, or grew since it was applied, is applied on the
+    next run. The target is merge-on-read: a commit writes only its dates, each
+    reduced to the latest row per key, and readers resolve the latest row per
+    key over the committed batches. Every ``compact_every`` commits the target
+    is folded into a base snapshot, so a commit costs its batches, not the whole
+    table. A stopped run resumes at the first unapplied date; an interrupted
+    commit is redone and its unrecorded folders are ignored (nothing is
+    deleted). Rows with a null key go to a quarantine folder per commit, also
+    recorded in the log.
+
+    One job writes all pending dates, or ``dates_per_commit`` of them at a
+    time. ``max_commits`` stops early (a later call resumes).
     """
     from crashlens.streaming.batchlog import compact, write_batch
 
     log_path = f"{root}/applied"
     keys = list(UNIT_KEY)
     applied = _applied(spark, root)
-    done = {r["load_date"] for r in applied}
+    done: dict[datetime.date, int] = {}
+    for r in sorted(applied, key=lambda r: r["commit"]):
+        done[r["load_date"]] = r["rows"]
     commit = max((r["commit"] for r in applied), default=-1) + 1
-    # The load dates are one row per calendar day, bounded by the feed's span.
-    dates = [r[0] for r in units.select(_load_date().alias("d")).distinct().orderBy("d").collect()]
-    last_done = max(done) if done else None
-    pending = [d for d in dates if last_done is None or d > last_done]
+    # One row per calendar day, bounded by the feed's span.
+    counts = {r["d"]: r["count"] for r in units.groupBy(_load_date().alias("d")).count().collect()}
+    pending = sorted(d for d, n in counts.items() if done.get(d) != n)
+    dates_per_commit = dates_per_commit or max(1, len(pending))
     commits = 0
     for i in range(0, len(pending), dates_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
         chunk = pending[i : i + dates_per_commit]
-        # The chunk is a run of consecutive load dates present in the feed, so
-        # a LOAD_TS range selects exactly its rows and reaches the Parquet scan.
+        # The LOAD_TS range reaches the Parquet scan; the dates pick its rows.
         batch = units.where(
             (F.col(VERSION_COL) >= _utc_midnight(chunk[0]))
             & (F.col(VERSION_COL) < _utc_midnight(chunk[-1] + datetime.timedelta(days=1)))
+            & _load_date().isin(chunk)
         )
         ok = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
         quarantine = write_batch(batch.where(~ok), f"{root}/quarantine", commit)
-        target = write_batch(latest_versions(batch.where(ok), keys), f"{root}/target", commit)
+        by_date = latest_versions(batch.where(ok).withColumn("__date", _load_date()), [*keys, "__date"])
+        target = write_batch(by_date.drop("__date"), f"{root}/target", commit)
         spark.createDataFrame(
-            [(d, target, quarantine, commit) for d in chunk],
-            "load_date date, target string, quarantine string, commit int",
+            [(d, target, quarantine, commit, counts[d]) for d in chunk],
+            "load_date date, target string, quarantine string, commit int, rows long",
         ).write.mode("append").parquet(log_path)
         if (commit + 1) % compact_every == 0:
             compact(
@@ -229,17 +233,16 @@ def units_upsert_target(spark: SparkSession, root: str, schema) -> DataFrame:
 
 
 def units_upsert_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rows set aside by committed upserts (null CRASH_ID or UNIT_NBR)."""
-    paths = sorted(set(_committed(spark, root, "quarantine").values()))
-    return spark.read.parquet(*paths)
-
-
-# A backfill folds a quarter of load dates into each commit.
-BACKFILL_DATES_PER_COMMIT = 92
+    """Rows set aside by committed upserts (null CRASH_ID or UNIT_NBR). Of a
+    date that was applied again, the last commit counts."""
+    last = {r["load_date"]: r["quarantine"] for r in sorted(_applied(spark, root), key=lambda r: r["commit"])}
+    folders = sorted(set(last.values()))
+    parts = [
+        spark.read.parquet(f).where(_load_date().isin([d for d, own in last.items() if own == f])) for f in folders
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def units_daily_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or run_dir(spark, "units_daily_upsert")
-    return units_daily_upsert(
-        spark, read_table(spark, data_dir, "units"), root, dates_per_commit=BACKFILL_DATES_PER_COMMIT
-    )
+    return units_daily_upsert(spark, read_table(spark, data_dir, "units"), root)

@@ -17,16 +17,13 @@ from crashlens.sources.tables import read_table
 
 def narrative_term_counts(crashes: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent terms with occurrences and the number of
-    crashes rows using each. Per-row term counts are aggregated first, so a
-    very common term is combined map-side before the shuffle."""
-    rows = crashes.where(F.col("NARRATIVE").isNotNull()).select(
-        F.monotonically_increasing_id().alias("__row"), terms("NARRATIVE").alias("__t")
-    )
-    per_row = rows.select("__row", F.explode("__t").alias("term")).groupBy("__row", "term").agg(
-        F.count(F.lit(1)).alias("__n")
-    )
-    counts = per_row.groupBy("term").agg(
-        F.sum("__n").alias("occurrences"), F.count(F.lit(1)).alias("crashes")
+    crashes rows using each. Both are sums per term that combine before the
+    one shuffle, so no text moves."""
+    found = crashes.where(F.col("NARRATIVE").isNotNull()).select(terms("NARRATIVE").alias("t"))
+    mark = lambda use, row: lambda t: F.struct(t.alias("term"), F.lit(use).alias("use"), F.lit(row).alias("row"))
+    marks = F.concat(F.transform("t", mark(1, 0)), F.transform(F.array_distinct("t"), mark(0, 1)))
+    counts = found.select(F.explode(marks).alias("m")).groupBy("m.term").agg(
+        F.sum("m.use").alias("occurrences"), F.sum("m.row").alias("crashes")
     )
     return top_k(counts, "occurrences", ["term"], k)
 

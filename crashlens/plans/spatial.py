@@ -51,12 +51,13 @@ def _nearest(centres: list[tuple[float, float]]):
 
 def _lloyd_step(points: DataFrame, centres: list[tuple[float, float]]):
     stats = points.groupBy(_nearest(centres).alias("cluster_id")).agg(
-        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n")
+        (F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("lat"),
+        (F.sum(F.col("lon") * F.col("n")) / F.sum("n")).alias("lon"), F.sum("n").alias("n"),
     ).collect()
     return {r["cluster_id"]: (r["lat"], r["lon"], r["n"]) for r in stats}
 
 
-def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7) -> DataFrame:
     """Cluster (lat, lon) points into ``k`` clusters and refine to a Lloyd
     fixed point: every centre is the mean of the points nearest to it.
 
@@ -67,20 +68,23 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    pts = points.select(F.col("lat").cast("double"), F.col("lon").cast("double")).cache()
+    # Points at one place count as one with a weight.
+    places = points.select(F.col("lat").cast("double"), F.col("lon").cast("double")).groupBy("lat", "lon")
+    pts = places.agg(F.count(F.lit(1)).cast("double").alias("n")).cache()
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features", weightCol="n").fit(vec)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         stats = _lloyd_step(pts, centres)
         empty = [i for i in range(len(centres)) if i not in stats]
         if empty:
             # Re-seed an empty cluster with the point farthest from its centre.
-            far = pts.orderBy(F.array_min(_distances(centres)).desc()).limit(1).collect()
-            i = empty[0]
-            centres[i] = (far[0]["lat"], far[0]["lon"]) if far else centres[i]
-            continue
-        new = [(stats[i][0], stats[i][1]) for i in range(len(centres))]
+            far = pts.withColumn("d", F.array_min(_distances(centres))).orderBy(F.desc("d"), "lat", "lon").first()
+            if far and far["d"] > 0:
+                centres[empty[0]] = (far["lat"], far["lon"])
+                continue
+            # Fewer places than clusters: the rest stay empty.
+        new = [stats[i][:2] if i in stats else c for i, c in enumerate(centres)]
         moved = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(new, centres))
         centres = new
         # Distributed averages may differ in the last bits between rounds

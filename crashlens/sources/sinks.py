@@ -50,10 +50,11 @@ def write_result(
 def read_result(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "csv"
 ) -> DataFrame:
-    """Read a result folder back with the result's own column types."""
+    """Read a result folder back with the result's own column types. CSV texts
+    come back as they were, with line breaks, and empty apart from null."""
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.options(**_TEXT_EXACT)
+        reader = reader.options(**(_TEXT_EXACT | {"multiLine": "true", "nullValue": "\u0000"}))
     return reader.load(path)
 
 

@@ -54,18 +54,16 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_
 
 def _start(
     df: DataFrame, checkpoint: str, handler, mode: str = "update", available_now: bool = True,
-    state_partitions: int | None = None,
+    state_partitions: int = 16,
 ) -> StreamingQuery:
     """Start a foreachBatch query. The number of state partitions of a
     stateful query is fixed when it first starts (and kept in its checkpoint);
-    it defaults to the cluster's parallelism rather than the session's
-    shuffle width, so small streams do not run hundreds of state tasks."""
+    choose it for the largest feed and cluster the stream is to grow to."""
     spark = df.sparkSession
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    width = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(width))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         return w.start()
     finally:
@@ -98,10 +96,12 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_hourly_crash_counts(spark, source: str, schema: StructType, out: str, **kw) -> StreamingQuery:
+def start_hourly_crash_counts(
+    spark, source: str, schema: StructType, out: str, files_per_batch: int = 1, **kw
+) -> StreamingQuery:
     """Counts per UTC hour of crash time; no report is dropped, so every hour
     stays updatable and each micro-batch publishes the hours it changed."""
-    return _start(hourly_counts(read_stream(spark, source, schema)), f"{out}/checkpoint",
+    return _start(hourly_counts(read_stream(spark, source, schema, files_per_batch)), f"{out}/checkpoint",
                   _log_writer(f"{out}/log"), **kw)
 
 
@@ -122,10 +122,12 @@ def run_hourly_crash_counts(spark, source: str, schema: StructType, out: str) ->
 
 
 # Hourly counts that drop reports behind a watermark ------------------------
-def start_late_report_drop(spark, source: str, schema: StructType, out: str, delay: str = "2 days", **kw) -> StreamingQuery:
+def start_late_report_drop(
+    spark, source: str, schema: StructType, out: str, delay: str = "2 days", files_per_batch: int = 1, **kw
+) -> StreamingQuery:
     """Hourly counts that stop accepting reports whose crash time is more
     than ``delay`` behind the latest crash time seen; their state is freed."""
-    s = read_stream(spark, source, schema).withWatermark("CRASH_TS", delay)
+    s = read_stream(spark, source, schema, files_per_batch).withWatermark("CRASH_TS", delay)
     return _start(hourly_counts(s), f"{out}/checkpoint", _log_writer(f"{out}/log"), **kw)
 
 
@@ -140,8 +142,10 @@ SLIDING_SCHEMA = _schema(
 )
 
 
-def start_county_sliding_counts(spark, source: str, schema: StructType, out: str, **kw) -> StreamingQuery:
-    s = read_stream(spark, source, schema).where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull())
+def start_county_sliding_counts(
+    spark, source: str, schema: StructType, out: str, files_per_batch: int = 1, **kw
+) -> StreamingQuery:
+    s = read_stream(spark, source, schema, files_per_batch).where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull())
     agg = s.groupBy("CNTY_ID", F.window("CRASH_TS", "24 hours", "6 hours")).agg(F.count(F.lit(1)).alias("crashes"))
     agg = agg.select("CNTY_ID", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "crashes")
     return _start(agg, f"{out}/checkpoint", _log_writer(f"{out}/log"), **kw)
@@ -231,7 +235,7 @@ def _session_update_bounded(key, batches: Iterator[pd.DataFrame], state: GroupSt
 
 
 def start_county_crash_sessions(
-    spark, source: str, schema: StructType, out: str, horizon: str | None = None, **kw
+    spark, source: str, schema: StructType, out: str, horizon: str | None = None, files_per_batch: int = 1, **kw
 ) -> StreamingQuery:
     """Sessions of each county's crashes (gap below 30 minutes).
 
@@ -243,7 +247,7 @@ def start_county_crash_sessions(
     time are dropped and a day's state is freed once it falls behind.
     """
     ship_package(spark)
-    s = read_stream(spark, source, schema).where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull())
+    s = read_stream(spark, source, schema, files_per_batch).where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull())
     if horizon is not None:
         s = s.withWatermark("CRASH_TS", horizon)
     keyed = s.select(
@@ -319,7 +323,9 @@ def first_death_rows(batch: DataFrame) -> DataFrame:
     return first.select("CRASH_ID", "UNIT_NBR", F.col("f.LOAD_TS").alias("LOAD_TS"), (-F.col("f.neg")).cast("int").alias("DEATH_CNT"))
 
 
-def start_fatal_unit_alerts(spark, source: str, schema: StructType, out: str, **kw) -> StreamingQuery:
+def start_fatal_unit_alerts(
+    spark, source: str, schema: StructType, out: str, files_per_batch: int = 1, **kw
+) -> StreamingQuery:
     """One alert per vehicle, the first time a loaded unit row reports a
     death. The alert table itself remembers alerted vehicles: each batch
     drops vehicles alerted by earlier batches (a re-run batch ignores its own
@@ -331,7 +337,7 @@ def start_fatal_unit_alerts(spark, source: str, schema: StructType, out: str, **
         new = first_death_rows(batch).join(earlier, ["CRASH_ID", "UNIT_NBR"], "left_anti")
         write_batch(new, log, batch_id)
 
-    return _start(read_stream(spark, source, schema), f"{out}/checkpoint", handle, mode="append", **kw)
+    return _start(read_stream(spark, source, schema, files_per_batch), f"{out}/checkpoint", handle, mode="append", **kw)
 
 
 def fatal_unit_alerts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -344,7 +350,9 @@ def run_fatal_unit_alerts(spark, source: str, schema: StructType, out: str) -> D
 
 
 # Current units, merged from the stream ---------------------------------------
-def start_units_upsert(spark, source: str, schema: StructType, out: str, **kw) -> StreamingQuery:
+def start_units_upsert(
+    spark, source: str, schema: StructType, out: str, files_per_batch: int = 1, **kw
+) -> StreamingQuery:
     """Merge streamed unit rows into a current-units table by (CRASH_ID,
     UNIT_NBR): a row replaces the current one only with a greater LOAD_TS.
     Each batch is reduced to its latest row per key and appended; rows with a
@@ -357,7 +365,7 @@ def start_units_upsert(spark, source: str, schema: StructType, out: str, **kw) -
         write_batch(batch.where(~ok), quarantine, batch_id)
         write_batch(latest_versions(batch.where(ok), keys), target, batch_id)
 
-    return _start(read_stream(spark, source, schema), f"{out}/checkpoint", handle, mode="append", **kw)
+    return _start(read_stream(spark, source, schema, files_per_batch), f"{out}/checkpoint", handle, mode="append", **kw)
 
 
 def units_upsert_result(spark: SparkSession, out: str, schema: StructType) -> DataFrame:

@@ -127,6 +127,28 @@ def test_daily_upsert_resumes_and_matches_latest_versions(spark, root, scratch_d
     assert current.units_upsert_quarantine(spark, scratch_dir).count() == nulls
 
 
+def test_daily_upsert_applies_earlier_and_grown_dates(spark, root, scratch_dir):
+    units = read_table(spark, f"{root}/odd", "units")
+    day = F.to_date("LOAD_TS")
+    days = [r[0] for r in units.select(day.alias("d")).distinct().orderBy("d").collect()]
+    # First run: one early date is missing and another one has only half its rows.
+    part = units.where((day != days[3]) & ((day != days[5]) | (F.col("CRASH_ID") % 2 == 0) | F.col("CRASH_ID").isNull()))
+    current.units_daily_upsert(spark, part, scratch_dir)
+    final = current.units_daily_upsert(spark, units, scratch_dir)
+    expected = current.latest_unit_versions(units)
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+    nulls = units.where(F.col("CRASH_ID").isNull() | F.col("UNIT_NBR").isNull()).count()
+    assert current.units_upsert_quarantine(spark, scratch_dir).count() == nulls
+
+
+def test_csv_result_reads_back_every_text(spark, scratch_dir):
+    # Made-up values that CSV readers tend to change.
+    values = ["", None, "a\nb", "a\r\nb", ' "quoted" ', "\\", "a,b", "  ", "NULL", '"', "x\\"]
+    df = spark.createDataFrame(list(enumerate(values)), "n int, text string")
+    back = write_and_read_back(df, f"{scratch_dir}/texts")
+    assert {r.n: r.text for r in back.collect()} == dict(enumerate(values))
+
+
 def test_quarantine_splits_input_exactly(spark, root, scratch_dir):
     units = read_table(spark, f"{root}/odd", "units")
     clean, rejected = current.split_by_rules(units, current.UNIT_RULES, f"{scratch_dir}/q")

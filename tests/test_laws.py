@@ -91,7 +91,11 @@ def test_unit_sample_size_and_reproducible(spark, root):
     units = read_table(spark, f"{root}/sf0.01", "units")
     n = units.count()
     a = approx.unit_sample(units, 0.01, 42).collect()
-    b = approx.unit_sample(units, 0.01, 42).collect()
+    splits = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(splits)
+    spark.conf.set(splits, "20000")  # other scan tasks, same rows
+    b = approx.unit_sample(read_table(spark, f"{root}/sf0.01", "units"), 0.01, 42).collect()
+    spark.conf.set(splits, before)
     s = math.sqrt(0.0099 * n)
     assert 0.01 * n - 5 * s <= len(a) <= 0.01 * n + 5 * s
     assert Counter(map(tuple, a)) == Counter(map(tuple, b))
