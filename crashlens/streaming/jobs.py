@@ -54,7 +54,7 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_
 
 def _start(
     df: DataFrame, checkpoint: str, handler, mode: str = "update", available_now: bool = True,
-    state_partitions: int = 16,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Start a foreachBatch query. The number of state partitions of a
     stateful query is fixed when it first starts (and kept in its checkpoint);
