@@ -7,6 +7,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import casualties as K
 from crashlens.plans import current as C
+from crashlens.plans import factors, forecast, history, release
 from crashlens.plans import models as M
 from crashlens.plans import narratives as N
 from crashlens.plans import profiles as P
@@ -89,4 +90,12 @@ QUERIES = {
     "monthly_fatality_trend_by_county": T.monthly_fatality_trend_by_county_job,
     "driver_alcohol_by_age_band": K.driver_alcohol_by_age_band_job,
     "crash_chain_summary_by_county": S.crash_chain_summary_by_county_job,
+    "repeat_offender_charges": K.repeat_offender_charges_job,
+    "unit_version_history": history.unit_version_history_job,
+    "crash_tables_by_month": history.crash_tables_by_month_job,
+    "fatality_reporting_triangle": history.fatality_reporting_triangle_job,
+    "crash_location_repair": S.crash_location_repair_job,
+    "public_person_release": release.public_person_release_job,
+    "crash_factor_combinations": factors.crash_factor_combinations_job,
+    "county_crash_forecast": forecast.county_crash_forecast_job,
 }

@@ -71,5 +71,5 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int | None = None) -> Da
         *keep, F.least(F.lit(chunk).cast("long"), F.col("__n") - F.col("__s") * chunk).alias("__len"),
         "__s",
     )
-    spread = sized.repartition(*[F.col(c) for c in keep[:1]], F.col("__s")) if keep else sized
+    spread = sized.repartition(*keep, "__s")
     return spread.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__len"))).alias("__i")).drop("__i")

@@ -7,7 +7,8 @@ per-crash counts (see :mod:`crashlens.operators.pairs`), which gives the same
 numbers without materialising the pairs.
 
 Each analysis has a DataFrame function and a job function ``*_job(spark,
-data_dir)``. Ranked analyses also expose their rank order (``*_ORDER``, a measure
+data_dir, out)``, which writes the result to the folder ``out`` as one file with a
+header row, replacing old content, and returns what it wrote. Ranked analyses also expose their rank order (``*_ORDER``, a measure
 and tie-break keys for :func:`rank_order`) so the report job can write files
 in rank order.
 """
@@ -37,7 +38,9 @@ from crashlens.schema import (
     KILLED,
     NO_PROPERTY_DAMAGE,
 )
-from crashlens.sources.tables import read_table
+from crashlens.sources.sinks import write_and_read_back
+from crashlens.sources.storage import run_dir
+from crashlens.sources.tables import read_tables
 
 ON = ["CRASH_ID"]
 
@@ -242,55 +245,56 @@ def top_speeding_makes(
 
 
 # Jobs over a dataset folder ------------------------------------------------
-def male_fatality_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return male_fatality_records(read_table(spark, data_dir, "primary_person"))
+def _written(result: DataFrame, name: str, out: str | None, order: tuple | None = None) -> DataFrame:
+    folder = out or run_dir(result.sparkSession, name)
+    return write_and_read_back(result, folder, order_by=rank_order(*order) if order else None)
 
 
-def two_wheeler_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return two_wheeler_units(read_table(spark, data_dir, "units"))
+def male_fatality_records_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = male_fatality_records(*read_tables(spark, data_dir, "primary_person"))
+    return _written(result, "male_fatality_records", out)
 
 
-def top_makes_fatal_no_airbag_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_makes_fatal_no_airbag(
-        read_table(spark, data_dir, "units"), read_table(spark, data_dir, "primary_person")
-    )
+def two_wheeler_units_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = two_wheeler_units(*read_tables(spark, data_dir, "units"))
+    return _written(result, "two_wheeler_units", out)
 
 
-def licensed_hit_and_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return licensed_hit_and_run(
-        read_table(spark, data_dir, "units"), read_table(spark, data_dir, "primary_person")
-    )
+def top_makes_fatal_no_airbag_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = top_makes_fatal_no_airbag(*read_tables(spark, data_dir, "units", "primary_person"))
+    return _written(result, "top_makes_fatal_no_airbag", out, TOP_MAKES_FATAL_NO_AIRBAG_ORDER)
 
 
-def female_involvement_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return female_involvement_by_state(read_table(spark, data_dir, "primary_person"))
+def licensed_hit_and_run_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = licensed_hit_and_run(*read_tables(spark, data_dir, "units", "primary_person"))
+    return _written(result, "licensed_hit_and_run", out)
 
 
-def makes_by_casualty_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return makes_by_casualty_rank(read_table(spark, data_dir, "units"))
+def female_involvement_by_state_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = female_involvement_by_state(*read_tables(spark, data_dir, "primary_person"))
+    return _written(result, "female_involvement_by_state", out, FEMALE_INVOLVEMENT_ORDER)
 
 
-def top_ethnicity_by_body_style_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_ethnicity_by_body_style(
-        read_table(spark, data_dir, "units"), read_table(spark, data_dir, "primary_person")
-    )
+def makes_by_casualty_rank_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = makes_by_casualty_rank(*read_tables(spark, data_dir, "units"))
+    return _written(result, "makes_by_casualty_rank", out, MAKES_BY_CASUALTY_ORDER)
 
 
-def top_alcohol_zips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_alcohol_zips(
-        read_table(spark, data_dir, "units"), read_table(spark, data_dir, "primary_person")
-    )
+def top_ethnicity_by_body_style_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = top_ethnicity_by_body_style(*read_tables(spark, data_dir, "units", "primary_person"))
+    return _written(result, "top_ethnicity_by_body_style", out, TOP_ETHNICITY_ORDER)
 
 
-def insured_severe_damage_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insured_severe_damage_crashes(
-        read_table(spark, data_dir, "damages"), read_table(spark, data_dir, "units")
-    )
+def top_alcohol_zips_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = top_alcohol_zips(*read_tables(spark, data_dir, "units", "primary_person"))
+    return _written(result, "top_alcohol_zips", out, TOP_ALCOHOL_ZIPS_ORDER)
 
 
-def top_speeding_makes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_speeding_makes(
-        read_table(spark, data_dir, "charges"),
-        read_table(spark, data_dir, "primary_person"),
-        read_table(spark, data_dir, "units"),
-    )
+def insured_severe_damage_crashes_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = insured_severe_damage_crashes(*read_tables(spark, data_dir, "damages", "units"))
+    return _written(result, "insured_severe_damage_crashes", out, INSURED_SEVERE_DAMAGE_ORDER)
+
+
+def top_speeding_makes_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    result = top_speeding_makes(*read_tables(spark, data_dir, "charges", "primary_person", "units"))
+    return _written(result, "top_speeding_makes", out, TOP_SPEEDING_MAKES_ORDER)

@@ -110,6 +110,21 @@ def charges_by_category(charges: DataFrame) -> DataFrame:
     )
 
 
+def repeat_offender_charges(charges: DataFrame, citations: DataFrame) -> DataFrame:
+    """Charges per category of people charged in at least two crashes.
+
+    The citation register names the person; numbers repeat by chance, so a
+    citation is met by crash and number together."""
+    people = citations.where(F.col("PERSON_ID").isNotNull()).select("PERSON_ID", "CRASH_ID", "CITATION_NBR").distinct()
+    per_crash = (
+        charges.distinct().join(people, ["CRASH_ID", "CITATION_NBR"])
+        .groupBy("PERSON_ID", "CRASH_ID", charge_category().alias("category")).agg(_count().alias("charges"))
+    )
+    repeated = per_crash.groupBy("PERSON_ID").agg(F.count_distinct("CRASH_ID").alias("person_crashes")).where("person_crashes > 1")
+    per_category = per_crash.groupBy("PERSON_ID", "category").agg(F.sum("charges").alias("charges"))
+    return per_category.join(repeated, "PERSON_ID")
+
+
 # Makes -------------------------------------------------------------------------
 def top3_makes_per_state(units: DataFrame, n: int = 3) -> DataFrame:
     cur = _cur_units(units, "VEH_LIC_STATE_ID", "VEH_MAKE_ID")
@@ -295,6 +310,10 @@ def charges_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges_by_category(*_t(spark, data_dir, "charges"))
 
 
+def repeat_offender_charges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_offender_charges(*_t(spark, data_dir, "charges", "citations"))
+
+
 def top3_makes_per_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top3_makes_per_state(*_t(spark, data_dir, "units"))
 

@@ -116,20 +116,24 @@ def split_counts(clean: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
+def quarantine(df: DataFrame, rules: Sequence[tuple[str, str]], out: str) -> DataFrame:
+    """Write clean and rejected rows below ``out/rows`` and their numbers to
+    ``out/counts``; return the rejected rows."""
+    clean, rejected = split_by_rules(df, rules, f"{out}/rows")
+    write_table(split_counts(clean, rejected), f"{out}/counts")
+    return rejected
+
+
 def units_quarantine_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate unit rows; write clean and quarantined tables; return the
     quarantined rows with the first rule each breaks."""
-    out = out or run_dir(spark, "units_quarantine")
-    _, rejected = split_by_rules(read_table(spark, data_dir, "units"), UNIT_RULES, out)
-    return rejected
+    return quarantine(read_table(spark, data_dir, "units"), UNIT_RULES, out or run_dir(spark, "units_quarantine"))
 
 
 def person_quarantine_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate person rows; write clean and quarantined tables; return the
     quarantined rows with the first rule each breaks."""
-    out = out or run_dir(spark, "person_quarantine")
-    _, rejected = split_by_rules(read_table(spark, data_dir, "primary_person"), PERSON_RULES, out)
-    return rejected
+    return quarantine(read_table(spark, data_dir, "primary_person"), PERSON_RULES, out or run_dir(spark, "person_quarantine"))
 
 
 # Load-date upsert -------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from crashlens.operators.ranking import rank_order, top_k
 from crashlens.plans import analyses as A
 from crashlens.schema import CONFIG_TABLE_NAMES
-from crashlens.sources.sinks import write_result
-from crashlens.sources.storage import run_dir
+from crashlens.sources.sinks import read_result, write_result
+from crashlens.sources.storage import path_exists, run_dir
 from crashlens.sources.tables import dataset_paths, load_crash_tables
 
 
@@ -50,6 +51,8 @@ ANALYSES = (
              A.TOP_SPEEDING_MAKES_ORDER),
 )
 
+# Analyses that list rows; their headline answer is the number of rows.
+ROW_LISTS = (1, 2, 4, 9)
 OUTPUT_KEYS = tuple(str(a.number) for a in ANALYSES)
 
 
@@ -68,7 +71,7 @@ def run_report(
     input_paths: Mapping[str, str],
     output_paths: Mapping[str, str],
     fmt: str = "csv",
-    input_format: str = "csv",
+    input_format: str | None = "csv",
     single_file: bool = True,
 ) -> DataFrame:
     """Run the ten analyses in order, replacing each output folder with one
@@ -83,9 +86,9 @@ def run_report(
     written = []
     for a in ANALYSES:
         obs = Observation(f"analysis_{a.number}")
-        df = a.build(tables).observe(obs, F.count(F.lit(1)).alias("rows"))
         order = rank_order(*a.order) if a.order else None
-        write_result(df, output_paths[str(a.number)], fmt, order_by=order, single_file=single_file or bool(order))
+        write_result(a.build(tables), output_paths[str(a.number)], fmt, order_by=order,
+                     single_file=single_file or bool(order), observation=obs)
         written.append((a.number, int(obs.get["rows"])))
     return spark.createDataFrame(written, "analysis int, rows_written long")
 
@@ -112,18 +115,14 @@ def _ranked_rows(n: int, df: DataFrame, order, value_col: str) -> DataFrame:
     return df.select(*_row(n, F.row_number().over(w), F.col(value_col)))
 
 
-def report_summary(results: Mapping[int, DataFrame]) -> DataFrame:
-    """One table of (analysis, position, value) headline answers."""
-    r = results
+def _ranked_answers(r: Mapping[int, DataFrame]) -> list[DataFrame]:
+    """The headline answers of the analyses that rank makes, states, styles or ZIPs."""
     first_state = top_k(r[5], "FEMALE_CRASH_COUNT", ["DRVR_LIC_STATE_ID"], 1).agg(
         F.first("DRVR_LIC_STATE_ID").alias("s")
     )
     style_w = Window.orderBy(F.col("VEH_BODY_STYL_ID").asc_nulls_last())
-    parts = [
-        _count_row(1, r[1]),
-        _count_row(2, r[2]),
+    return [
         _ranked_rows(3, r[3], A.TOP_MAKES_FATAL_NO_AIRBAG_ORDER, "VEH_MAKE_ID"),
-        _count_row(4, r[4]),
         first_state.select(*_row(5, F.lit(1), F.col("s"))),
         _ranked_rows(6, r[6], A.MAKES_BY_CASUALTY_ORDER, "VEH_MAKE_ID"),
         r[7].select(
@@ -131,15 +130,54 @@ def report_summary(results: Mapping[int, DataFrame]) -> DataFrame:
                   F.concat(F.col("VEH_BODY_STYL_ID"), F.lit(" | "), F.col("PRSN_ETHNICITY_ID")))
         ),
         _ranked_rows(8, r[8], A.TOP_ALCOHOL_ZIPS_ORDER, "DRVR_ZIP"),
-        _count_row(9, r[9]),
         _ranked_rows(10, r[10], A.TOP_SPEEDING_MAKES_ORDER, "VEH_MAKE_ID"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+
+def report_summary(results: Mapping[int, DataFrame]) -> DataFrame:
+    """One table of (analysis, position, value) headline answers."""
+    counts = [_count_row(n, results[n]) for n in ROW_LISTS]
+    return reduce(DataFrame.unionByName, counts + _ranked_answers(results))
 
 
 def report_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_crash_tables(spark, dataset_paths(data_dir), "parquet")
     return report_summary({a.number: a.build(tables) for a in ANALYSES})
+
+
+# Runs described by a configuration file ---------------------------------------
+def read_config(spark: SparkSession, path: str) -> tuple[dict[str, str], dict[str, str], str]:
+    """Input paths, output folders and output format of a YAML configuration file.
+
+    Raises an error that names the file, key or input path that is missing."""
+    import yaml
+
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no configuration file at {path!r}")
+    config = yaml.safe_load(spark.read.text(path, wholetext=True).first()[0]) or {}
+    for section in ("INPUT_FILENAME", "OUTPUT_PATH"):
+        if not isinstance(config.get(section), dict):
+            raise ValueError(f"the configuration lacks {section}")
+    inputs = config["INPUT_FILENAME"]
+    outputs = {str(k): folder for k, folder in config["OUTPUT_PATH"].items()}
+    check_config(inputs, outputs)
+    for table in CONFIG_TABLE_NAMES:
+        if not path_exists(spark, inputs[table]):
+            raise FileNotFoundError(f"no input for {table} at {inputs[table]!r}")
+    return inputs, outputs, (config.get("FILE_FORMAT") or {}).get("Output") or "csv"
+
+
+def report_from_config(spark: SparkSession, config_path: str) -> DataFrame:
+    """Run the report that a configuration file describes and return the
+    headline answers (analysis, position, answer) of the files it wrote."""
+    inputs, outputs, fmt = read_config(spark, config_path)
+    written = run_report(spark, inputs, outputs, fmt, input_format=None)
+    tables = load_crash_tables(spark, inputs, None)
+    ranked = {
+        a.number: read_result(spark, outputs[str(a.number)], a.build(tables).schema, fmt)
+        for a in ANALYSES if a.number not in ROW_LISTS
+    }
+    counts = written.where(F.col("analysis").isin(*ROW_LISTS)).select(
+        "analysis", F.lit(1).alias("position"), F.col("rows_written").cast("string").alias("value")
+    )
+    return reduce(DataFrame.unionByName, [counts, *_ranked_answers(ranked)]).withColumnRenamed("value", "answer")

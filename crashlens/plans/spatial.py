@@ -13,13 +13,45 @@ from crashlens.sources.storage import run_dir
 from crashlens.sources.tables import read_table
 
 
+def _has_location():
+    lat, lon = F.col("LATITUDE"), F.col("LONGITUDE")
+    return lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))
+
+
 def located(crashes: DataFrame) -> DataFrame:
     """Crashes with both coordinates and not the (0, 0) junk point."""
-    return crashes.where(
-        F.col("LATITUDE").isNotNull()
-        & F.col("LONGITUDE").isNotNull()
-        & ~((F.col("LATITUDE") == 0) & (F.col("LONGITUDE") == 0))
+    return crashes.where(_has_location())
+
+
+# Missing locations ---------------------------------------------------------
+def crash_location_repair(crashes: DataFrame) -> DataFrame:
+    """Every crash with a location: its own, or else the mean of the located
+    crashes of its city, or else of its county. Only crashes without a location
+    are joined to the means, one row per city and county."""
+    known = located(crashes)
+
+    def means(keys: list[str], lat: str, lon: str) -> DataFrame:
+        return known.dropna(subset=keys).groupBy(*keys).agg(F.avg("LATITUDE").alias(lat), F.avg("LONGITUDE").alias(lon))
+
+    estimated = (
+        crashes.where(~_has_location()).select("CRASH_ID", "CNTY_ID", "CITY_ID")
+        .join(means(["CNTY_ID", "CITY_ID"], "city_lat", "city_lon"), ["CNTY_ID", "CITY_ID"], "left")
+        .join(means(["CNTY_ID"], "county_lat", "county_lon"), "CNTY_ID", "left")
+    )
+    source = (
+        F.when(F.col("city_lat").isNotNull(), "CITY").when(F.col("county_lat").isNotNull(), "COUNTY").otherwise("NONE")
     )
+    return known.select(
+        "CRASH_ID", F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"),
+        F.lit("REPORTED").alias("location_source"),
+    ).unionByName(estimated.select(
+        "CRASH_ID", F.coalesce("city_lat", "county_lat").alias("latitude"),
+        F.coalesce("city_lon", "county_lon").alias("longitude"), source.alias("location_source"),
+    ))
+
+
+def crash_location_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crash_location_repair(read_table(spark, data_dir, "crashes"))
 
 
 # Grid cells ----------------------------------------------------------------

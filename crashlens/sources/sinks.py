@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Writer options that keep text exactly as it is (the CSV writer trims blanks
@@ -28,17 +29,22 @@ def write_result(
     fmt: str = "csv",
     order_by: Sequence[Column] | None = None,
     single_file: bool = True,
+    observation: Observation | None = None,
 ) -> None:
     """Write ``df`` to folder ``path``, replacing whatever the folder held.
 
     ``single_file`` writes one data file (and a header-only file for an empty
     result, so the columns survive). ``order_by`` sorts rows inside that file.
     With ``single_file=False`` the result is written by all tasks in parallel,
-    which is what very large row lists should use.
+    which is what very large row lists should use. ``observation`` receives the
+    number of written ``rows``.
     """
     out = df
     if single_file:
         out = out.repartition(1)
+    if observation:
+        # Counted in the writing tasks, so repeated earlier tasks don't count twice.
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     writer = out.write.format(fmt).mode("overwrite")

@@ -53,7 +53,9 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _reader(spark: SparkSession, fmt: str, path: str) -> DataFrame:
+def _reader(spark: SparkSession, fmt: str | None, path: str) -> DataFrame:
+    if fmt is None:
+        fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "csv"
     if fmt == "csv":
         return read_text_table(spark, path)
     if fmt == "parquet":
@@ -68,12 +70,13 @@ def check_columns(df: DataFrame, table: str, required) -> None:
 
 
 def load_crash_tables(
-    spark: SparkSession, paths: Mapping[str, str], fmt: str = "csv"
+    spark: SparkSession, paths: Mapping[str, str], fmt: str | None = "csv"
 ) -> dict[str, DataFrame]:
     """Bind the six configured crash tables to their paths.
 
     ``paths`` maps the configured names (Charges, Damages, Endorse,
-    Primary_Person, Units, Restrict) to file paths. Columns are matched by name,
+    Primary_Person, Units, Restrict) to file paths. Without a format, paths that
+    end in ``.parquet`` are Parquet and all others CSV. Columns are matched by name,
     values are kept exactly as read (CSV text is typed by column name, see
     :func:`read_text_table`), extra columns are kept. Raises ValueError
     naming the table when a name or path is missing, or naming the column when a

@@ -8,6 +8,8 @@ import pytest
 
 from crashlens.catalog import QUERIES
 from crashlens.plans import analyses, variants
+from crashlens.plans.report import ANALYSES
+from crashlens.schema import CONFIG_TABLE_NAMES
 from crashlens.sources.tables import read_table
 
 # Jobs that write tables or train models are checked elsewhere.
@@ -15,8 +17,21 @@ SKIP = {
     "crash_report_run", "units_daily_upsert", "unit_fatality_model", "person_severity_model",
     "crash_hotspot_kmeans", "secondary_crash_groups", "latest_unit_versions", "latest_person_versions",
     "units_quarantine", "person_quarantine", "crash_fact_table", "crash_chain_summary_by_county",
+    "unit_version_history", "crash_tables_by_month", "public_person_release", "crash_factor_combinations",
+    "county_crash_forecast",
 }
-BATCH = sorted(n for n in QUERIES if n not in SKIP)
+
+
+def _unwritten(analysis):
+    def build(spark, data_dir):
+        return analysis.build({t: read_table(spark, data_dir, t) for t in CONFIG_TABLE_NAMES.values()})
+
+    return build
+
+
+# The report analyses write their results; their plans are checked before that.
+LAZY = {n: q for n, q in QUERIES.items() if n not in SKIP} | {a.name: _unwritten(a) for a in ANALYSES}
+BATCH = sorted(LAZY)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
 
@@ -26,13 +41,13 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", BATCH)
 def test_plan_has_no_cartesian_or_python(spark, root, name):
-    plan = _plan(QUERIES[name](spark, f"{root}/odd"))
+    plan = _plan(LAZY[name](spark, f"{root}/odd"))
     for bad in FORBIDDEN:
         assert bad not in plan, f"{name}: {bad}"
 
 
 def test_filters_reach_the_scan(spark, root):
-    df = analyses.top_makes_fatal_no_airbag_job(spark, f"{root}/odd")
+    df = LAZY["top_makes_fatal_no_airbag"](spark, f"{root}/odd")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(PRSN_INJRY_SEV_ID), IsNotNull(PRSN_AIRBAG_ID), EqualTo(PRSN_INJRY_SEV_ID,KILLED)" in plan
     assert "ReadSchema: struct<CRASH_ID:bigint,VEH_MAKE_ID:string>" in plan
@@ -62,10 +77,6 @@ def test_results_do_not_depend_on_partitioning(spark, root, build):
     assert out[0] == out[1]
 
 
-# Jobs that run or write while being called, by design.
-EAGER = SKIP
-
-
 @pytest.fixture(scope="module")
 def opened_tables(spark, root):
     """The odd-sample tables, opened once (opening a Parquet file runs a
@@ -73,10 +84,10 @@ def opened_tables(spark, root):
     from crashlens.schema import CRASH_TABLES
 
     d = f"{root}/odd"
-    return {f"{d}/{t}.parquet": spark.read.parquet(f"{d}/{t}.parquet") for t in CRASH_TABLES}
+    return {f"{d}/{t}.parquet": spark.read.parquet(f"{d}/{t}.parquet") for t in (*CRASH_TABLES, "citations")}
 
 
-@pytest.mark.parametrize("name", sorted(n for n in QUERIES if n not in EAGER))
+@pytest.mark.parametrize("name", BATCH)
 def test_building_a_query_starts_no_job(spark, root, name, opened_tables, monkeypatch):
     from pyspark.sql.readwriter import DataFrameReader
 
@@ -92,7 +103,7 @@ def test_building_a_query_starts_no_job(spark, root, name, opened_tables, monkey
     group = f"build-{name}"
     sc.setJobGroup(group, "building only")
     try:
-        QUERIES[name](spark, f"{root}/odd")
+        LAZY[name](spark, f"{root}/odd")
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert list(sc.statusTracker().getJobIdsForGroup(group)) == []
@@ -102,7 +113,7 @@ def test_speeding_top_lists_share_one_shuffle(spark, root):
     old = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(analyses.top_speeding_makes_job(spark, f"{root}/odd"))
+        plan = _plan(LAZY["top_speeding_makes"](spark, f"{root}/odd"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
     assert "ReusedExchange" in plan
