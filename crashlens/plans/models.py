@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.labels import damage_level, normalize_label
 from crashlens.functions.time import utc_hour
 from crashlens.operators.versions import current_persons, current_units
-from crashlens.sources.storage import run_dir
+from crashlens.sources.storage import materialize, run_dir
 from crashlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,8 @@ def train_and_score(
     data = _fill_categorical(rows, categorical).withColumn(
         "is_holdout", F.pmod(F.col("CRASH_ID"), F.lit(HOLDOUT_MODULUS)) == 0
     ).withColumn("__label", F.col(label).cast("double"))
+    # Training, evaluation and scoring each read the features, so they are written once.
+    data = materialize(data, "model_features")
     model = _pipeline(categorical, numeric, "__label").fit(data.where(~F.col("is_holdout")))
     if model_path:
         model.write().save(model_path)
@@ -140,8 +142,10 @@ PERSON_NUMERIC = ["age", "age_invalid", "is_motorcycle", "alcohol", "dmag1", "dm
 
 def person_features(person: DataFrame, units: DataFrame) -> DataFrame:
     cur = current_persons(person).where(F.col("PRSN_INJRY_SEV_ID").isin(*SEVERITY_CLASSES))
-    veh = current_units(units).select(
-        "CRASH_ID", "UNIT_NBR", "UNIT_DESC_ID", *_vehicle_columns()
+    # As a table of its own the vehicles meet the people in a plain join, in which
+    # Spark can split a vehicle that holds a large share of all people.
+    veh = materialize(
+        current_units(units).select("CRASH_ID", "UNIT_NBR", "UNIT_DESC_ID", *_vehicle_columns()), "current_vehicles"
     )
     j = cur.join(veh, ["CRASH_ID", "UNIT_NBR"], "left")
     age = F.col("PRSN_AGE")
