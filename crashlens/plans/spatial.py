@@ -3,13 +3,13 @@ close in place and time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.graph import connected_components
 from crashlens.operators.ranking import top_k
 from crashlens.plans.current import write_table
-from crashlens.sources.storage import run_dir
+from crashlens.sources.storage import materialize, run_dir
 from crashlens.sources.tables import read_table
 
 
@@ -136,68 +136,112 @@ def crash_hotspot_kmeans(crashes: DataFrame, k: int = 25, seed: int = 7) -> Data
 
 
 # Chains of crashes ---------------------------------------------------------
-# Neighbour offsets in (time bucket, latitude cell, longitude cell): the cell
-# itself and the 13 offsets that are lexicographically positive. Every pair of
-# adjacent keys differs by exactly one of these or by its negation.
-_FORWARD_OFFSETS = [(0, 0, 0)] + [
-    (t, a, o) for t in (-1, 0, 1) for a in (-1, 0, 1) for o in (-1, 0, 1) if (t, a, o) > (0, 0, 0)
-]
+# A cell's neighbours in (time bucket, latitude cell, longitude cell), one of
+# each opposite pair, and the cell itself.
+_OFFSETS = [(t, a, o) for t in (-1, 0, 1) for a in (-1, 0, 1) for o in (-1, 0, 1) if (t, a, o) >= (0, 0, 0)]
 
 
 def crash_links(crashes: DataFrame, minutes: int = 30, degrees: float = 0.01) -> DataFrame:
-    """Pairs (src < dst) of crashes in the same county within ``minutes`` and
-    ``degrees`` in both latitude and longitude.
-
-    A band join: each crash is keyed by county, time bucket and coarse map
-    cell (buckets at least as wide as the thresholds), and the other side is
-    copied to the key itself and its 13 forward neighbours. Each candidate
-    pair is therefore met exactly once, and candidates only come from
-    adjacent buckets, so a busy county is never paired with itself as a whole.
+    """Links (src < dst) that connect all crashes of a county that chain
+    together: crashes within ``minutes`` and ``degrees`` in both latitude and
+    longitude. Every link is such a pair, but not every pair is a link, so
+    their number follows the crashes however crowded a place is.
+
+    Cells are as wide as the limits. All crashes of a cell link to the one
+    nearest its middle. Two neighbouring cells then need a single link: sought
+    first between these two crashes, then between those that lie farthest
+    towards each other. Only where they are too far apart as well are crashes
+    of both cells compared.
     """
     window_us = minutes * 60 * 1_000_000
-    cell = 1.0 / (2 * degrees)  # cells twice the threshold wide
-    p = located(crashes).where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull()).select(
-        F.col("CRASH_ID").alias("id"),
-        "CNTY_ID",
-        F.unix_micros("CRASH_TS").alias("t"),
-        F.col("LATITUDE").alias("lat"),
-        F.col("LONGITUDE").alias("lon"),
+    width = degrees * (1 + 1e-6)  # a little wider, so that rounding never puts a pair two cells apart
+
+    def near(p: Column, q: Column) -> Column:
+        return (
+            (F.abs(p["t"] - q["t"]) <= window_us)
+            & (F.abs(p["lat"] - q["lat"]) <= degrees)
+            & (F.abs(p["lon"] - q["lon"]) <= degrees)
+        )
+
+    def touch(low: Column, high: Column, other_low: Column, other_high: Column) -> Column:
+        """Whether two boxes come within the limits of each other."""
+        gap = lambda c: F.greatest(other_low[c] - high[c], low[c] - other_high[c])
+        return (gap("t") <= window_us) & (gap("lat") <= degrees) & (gap("lon") <= degrees)
+
+    point = F.struct(
+        F.col("CRASH_ID").alias("id"), F.unix_micros("CRASH_TS").alias("t"),
+        F.col("LATITUDE").alias("lat"), F.col("LONGITUDE").alias("lon"),
     )
-    keyed = p.select(
-        "*",
-        F.floor(F.col("t") / window_us).alias("kt"),
-        F.floor(F.col("lat") * cell).alias("ka"),
-        F.floor(F.col("lon") * cell).alias("ko"),
+    p = F.col("p")
+    points = located(crashes).where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull()).select(
+        "CNTY_ID", point.alias("p")
+    ).select(
+        F.struct(
+            "CNTY_ID", F.floor(p["t"] / window_us).alias("t"), F.floor(p["lat"] / width).alias("lat"),
+            F.floor(p["lon"] / width).alias("lon"),
+        ).alias("cell"),
+        "p",
     )
-    offsets = F.array(
-        *[F.struct(F.lit(t).alias("t"), F.lit(a).alias("a"), F.lit(o).alias("o")) for t, a, o in _FORWARD_OFFSETS]
+    off_middle = F.greatest(*[F.abs(p[c] / width - F.col("cell")[c] - 0.5) for c in ("lat", "lon")])
+    corner = lambda f: F.struct(*[f(p[c]).alias(c) for c in ("t", "lat", "lon")])
+    cells = points.groupBy("cell").agg(
+        F.min_by("p", off_middle).alias("hub"), corner(F.min).alias("low"), corner(F.max).alias("high")
     )
-    shifted = keyed.select(
-        *[F.col(c).alias(f"r_{c}") for c in ("id", "CNTY_ID", "t", "lat", "lon")],
-        "kt", "ka", "ko",
-        F.explode(offsets).alias("off"),
-    ).select(
-        *[f"r_{c}" for c in ("id", "CNTY_ID", "t", "lat", "lon")],
-        (F.col("kt") - F.col("off.t")).alias("kt"),
-        (F.col("ka") - F.col("off.a")).alias("ka"),
-        (F.col("ko") - F.col("off.o")).alias("ko"),
-        ((F.col("off.t") == 0) & (F.col("off.a") == 0) & (F.col("off.o") == 0)).alias("same_key"),
+    hub = F.col("hub")
+    # Only a cell whose crashes all lie on its very rim can fail to be whole.
+    cells = materialize(cells.withColumn("whole", near(hub, F.col("low")) & near(hub, F.col("high"))), "crash_cells")
+    inside = points.join(cells.select("cell", "hub"), "cell").where((p["id"] != hub["id"]) & near(p, hub)).select(
+        hub["id"].alias("a"), p["id"].alias("b")
+    )
+
+    offsets = F.array(*[F.struct(*[F.lit(x).alias(c) for c, x in zip(("t", "lat", "lon"), o)]) for o in _OFFSETS])
+    cell, off = F.col("cell"), F.col("off")
+    first = cells.select("*", F.explode(offsets).alias("off")).select(
+        cell.alias("first"), "off", *[F.col(c).alias(f"{c}1") for c in ("hub", "low", "high", "whole")],
+        F.struct(cell["CNTY_ID"].alias("CNTY_ID"), *[(cell[c] + off[c]).alias(c) for c in ("t", "lat", "lon")]).alias("second"),
+    )
+    second = cells.select(cell.alias("second"), *[F.col(c).alias(f"{c}2") for c in ("hub", "low", "high", "whole")])
+    pairs = first.join(second, "second").where(
+        ((F.col("first") != F.col("second")) | ~F.col("whole1"))
+        & touch(F.col("low1"), F.col("high1"), F.col("low2"), F.col("high2"))
     )
-    j = keyed.join(
-        shifted,
-        (keyed["CNTY_ID"] == shifted["r_CNTY_ID"])
-        & (keyed["kt"] == shifted["kt"])
-        & (keyed["ka"] == shifted["ka"])
-        & (keyed["ko"] == shifted["ko"]),
+    both_whole = F.col("whole1") & F.col("whole2")
+    single = (F.col("low1") == F.col("high1")) & (F.col("low2") == F.col("high2"))
+    pairs = pairs.withColumn("linked", near(F.col("hub1"), F.col("hub2")))
+    pairs = materialize(pairs.where(F.col("linked") | ~single), "crash_cells")
+    links = inside.unionByName(pairs.where("linked").select(F.col("hub1.id").alias("a"), F.col("hub2.id").alias("b")))
+    pairs = pairs.where(~(F.col("linked") & both_whole)).drop("linked")
+    if not pairs.isEmpty():
+        links = links.unionByName(_links_between(pairs, points, near, touch, window_us, degrees))
+    return links.where("a <> b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+
+
+def _links_between(pairs: DataFrame, points: DataFrame, near, touch, window_us: int, degrees: float) -> DataFrame:
+    """Links (a, b) between the crashes of each pair of cells: one is enough for whole cells."""
+    cell, off, p, q = (F.col(c) for c in ("cell", "off", "p", "q"))
+    both_whole = F.col("whole1") & F.col("whole2")
+    ahead = off["t"] * p["t"] / window_us + off["lat"] * p["lat"] / degrees + off["lon"] * p["lon"] / degrees
+    ends = pairs.select(
+        "first", "second", "off",
+        F.explode(F.array(F.struct(F.col("first").alias("cell"), F.lit(1).alias("way")),
+                          F.struct(F.col("second").alias("cell"), F.lit(-1).alias("way")))).alias("end"),
+    ).select("first", "second", "off", "end.cell", "end.way")
+    farthest = lambda way: F.max_by("p", F.when(F.col("way") == way, ahead * way))
+    closest = ends.join(points, "cell").groupBy("first", "second").agg(farthest(1).alias("x"), farthest(-1).alias("y"))
+    closest = materialize(closest.withColumn("linked", near(F.col("x"), F.col("y"))), "crash_cells")
+    between = closest.where("linked").select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+    open_pairs = pairs.join(closest.select("first", "second", "linked"), ["first", "second"]).where(
+        ~F.col("linked") | ~both_whole
     )
-    linked = j.where(
-        (~F.col("same_key") | (F.col("id") < F.col("r_id")))
-        & (F.col("id") != F.col("r_id"))
-        & (F.abs(F.col("t") - F.col("r_t")) <= window_us)
-        & (F.abs(F.col("lat") - F.col("r_lat")) <= degrees)
-        & (F.abs(F.col("lon") - F.col("r_lon")) <= degrees)
+    compared = (
+        open_pairs.join(points.select(cell.alias("first"), "p"), "first").where(touch(p, p, F.col("low2"), F.col("high2")))
+        .join(points.select(cell.alias("second"), p.alias("q")), "second").where(touch(q, q, F.col("low1"), F.col("high1")))
+        .where(near(p, q))
+        .groupBy("first", "second", F.when(~both_whole, F.struct(p["id"], q["id"])).alias("each"))
+        .agg(F.min(F.struct(p["id"].alias("a"), q["id"].alias("b"))).alias("link")).select("link.a", "link.b")
     )
-    return linked.select(F.least("id", "r_id").alias("src"), F.greatest("id", "r_id").alias("dst"))
+    return between.unionByName(compared)
 
 
 def secondary_crash_groups(crashes: DataFrame) -> DataFrame:
