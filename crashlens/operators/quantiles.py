@@ -15,9 +15,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.sources.storage import materialize
+
 # Bin widths for microsecond durations: hour, second, millisecond, microsecond.
 MICROSECOND_WIDTHS = (3_600_000_000, 1_000_000, 1_000, 1)
 
+#: Most groups whose search state (one short row each) is sent to every executor.
+FEW_GROUPS = 500_000
+
 
 def kth_smallest(
     df: DataFrame,
@@ -31,19 +36,23 @@ def kth_smallest(
     group's number of such values (e.g. ``lambda n: F.ceil(n / 2)`` gives the
     lower median). Returns ``group_cols`` + ``value_col``; a null group value
     is a group of its own.
+
+    Up to ``FEW_GROUPS`` groups, the rows stay where they are and only counts
+    are shuffled, so uneven groups don't matter.
     """
     g = list(group_cols)
     keys = [f"__g{i}" for i in range(len(g))]
     vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("long").alias("__v"))
     state = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"))
-    state = state.select(*g, "__lo", rank(F.col("__n")).cast("long").alias("__k"))
+    state = materialize(state.select(*g, "__lo", rank(F.col("__n")).cast("long").alias("__k")), "order_statistics")
+    few = state.count() <= FEW_GROUPS
     prev = None
     for w in widths:
         s = state.select(*[F.col(c).alias(k) for c, k in zip(g, keys)], "__lo", "__k")
         on = F.lit(True)
         for c, k in zip(g, keys):
             on = on & F.col(c).eqNullSafe(F.col(k))
-        cand = vals.join(s, on).where(F.col("__v") >= F.col("__lo"))
+        cand = vals.join(F.broadcast(s) if few else s, on).where(F.col("__v") >= F.col("__lo"))
         if prev is not None:
             cand = cand.where(F.col("__v") < F.col("__lo") + F.lit(prev))
         bins = cand.groupBy(*g, "__lo", "__k", F.floor((F.col("__v") - F.col("__lo")) / w).alias("__b")).agg(
