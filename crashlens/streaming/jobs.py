@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -40,6 +42,9 @@ from crashlens.streaming.batchlog import (
 
 US_PER_MINUTE = 60_000_000
 
+#: Micro-batches between two snapshots of an output log.
+COMPACT_EVERY = 100
+
 
 def _schema(*fields) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
@@ -76,8 +81,15 @@ def _drain(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def _log_writer(log: str):
+def _compact_in_turn(batch: DataFrame, batch_id: int, log: str, schema: StructType, resolve) -> None:
+    """Before every ``COMPACT_EVERY``-th batch, fold the earlier ones into a snapshot."""
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        compact(batch.sparkSession, log, schema, resolve)
+
+
+def _log_writer(log: str, schema: StructType, resolve):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _compact_in_turn(batch, batch_id, log, schema, resolve)
         write_batch(batch, log, batch_id)
 
     return handle
@@ -87,6 +99,10 @@ def _log_writer(log: str):
 HOURLY_SCHEMA = _schema(("window_start", TimestampType()), ("window_end", TimestampType()), ("crashes", LongType()))
 
 
+def _latest_hours(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows, ["window_start"], BATCH_COL)
+
+
 def hourly_counts(stream: DataFrame) -> DataFrame:
     return (
         stream.where(F.col("CRASH_TS").isNotNull())
@@ -102,7 +118,7 @@ def start_hourly_crash_counts(
     """Counts per UTC hour of crash time; no report is dropped, so every hour
     stays updatable and each micro-batch publishes the hours it changed."""
     return _start(hourly_counts(read_stream(spark, source, schema, files_per_batch)), f"{out}/checkpoint",
-                  _log_writer(f"{out}/log"), **kw)
+                  _log_writer(f"{out}/log", HOURLY_SCHEMA, _latest_hours), **kw)
 
 
 def hourly_crash_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -113,7 +129,7 @@ def hourly_crash_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 def compact_hourly_crash_counts(spark: SparkSession, out: str) -> int:
     """Fold the published updates into a base snapshot (one row per hour)."""
-    return compact(spark, f"{out}/log", HOURLY_SCHEMA, lambda rows: latest_versions(rows, ["window_start"], BATCH_COL))
+    return compact(spark, f"{out}/log", HOURLY_SCHEMA, _latest_hours)
 
 
 def run_hourly_crash_counts(spark, source: str, schema: StructType, out: str) -> DataFrame:
@@ -128,7 +144,7 @@ def start_late_report_drop(
     """Hourly counts that stop accepting reports whose crash time is more
     than ``delay`` behind the latest crash time seen; their state is freed."""
     s = read_stream(spark, source, schema, files_per_batch).withWatermark("CRASH_TS", delay)
-    return _start(hourly_counts(s), f"{out}/checkpoint", _log_writer(f"{out}/log"), **kw)
+    return _start(hourly_counts(s), f"{out}/checkpoint", _log_writer(f"{out}/log", HOURLY_SCHEMA, _latest_hours), **kw)
 
 
 def run_late_report_drop(spark, source: str, schema: StructType, out: str, delay: str = "2 days") -> DataFrame:
@@ -148,7 +164,8 @@ def start_county_sliding_counts(
     s = read_stream(spark, source, schema, files_per_batch).where(F.col("CNTY_ID").isNotNull() & F.col("CRASH_TS").isNotNull())
     agg = s.groupBy("CNTY_ID", F.window("CRASH_TS", "24 hours", "6 hours")).agg(F.count(F.lit(1)).alias("crashes"))
     agg = agg.select("CNTY_ID", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "crashes")
-    return _start(agg, f"{out}/checkpoint", _log_writer(f"{out}/log"), **kw)
+    latest = lambda rows: latest_versions(rows, ["CNTY_ID", "window_start"], BATCH_COL)
+    return _start(agg, f"{out}/checkpoint", _log_writer(f"{out}/log", SLIDING_SCHEMA, latest), **kw)
 
 
 def county_sliding_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -176,17 +193,13 @@ SESSION_ROWS = _schema(
 
 def merge_intervals(starts, lasts, counts, gap: int):
     """Merge (start, last, count) intervals whose gap is below ``gap``."""
-    order = sorted(range(len(starts)), key=lambda i: (starts[i], lasts[i]))
-    out_s, out_l, out_c = [], [], []
-    for i in order:
-        if out_s and starts[i] - out_l[-1] < gap:
-            out_l[-1] = max(out_l[-1], lasts[i])
-            out_c[-1] += counts[i]
-        else:
-            out_s.append(starts[i])
-            out_l.append(lasts[i])
-            out_c.append(counts[i])
-    return out_s, out_l, out_c
+    if not len(starts):
+        return starts, lasts, counts
+    order = np.argsort(starts, kind="stable")
+    starts, lasts, counts = starts[order], lasts[order], counts[order]
+    reach = np.maximum.accumulate(lasts)
+    first = np.flatnonzero(np.concatenate([[True], starts[1:] - reach[:-1] >= gap]))
+    return starts[first], np.maximum.reduceat(lasts, first), np.add.reduceat(counts, first)
 
 
 def _fold_sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> pd.DataFrame:
@@ -194,16 +207,15 @@ def _fold_sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> p
     them, and return the day's full, versioned session list."""
     county, day = key
     if state.exists:
-        starts, lasts, counts, version = state.get
-        starts, lasts, counts = list(starts), list(lasts), list(counts)
+        *known, version = state.get
     else:
-        starts, lasts, counts, version = [], [], [], 0
+        known, version = [[], [], []], 0
+    sessions = [np.array(x, np.int64) for x in known]
     for pdf in batches:
-        t = pdf["t"].astype("int64").tolist()
-        starts += t
-        lasts += t
-        counts += [1] * len(t)
-    starts, lasts, counts = merge_intervals(starts, lasts, counts, SESSION_GAP_US)
+        t = pdf["t"].to_numpy(np.int64)
+        new = (t, t, np.ones(len(t), np.int64))
+        sessions = merge_intervals(*map(np.concatenate, zip(sessions, new)), SESSION_GAP_US)
+    starts, lasts, counts = (x.tolist() for x in sessions)
     version += 1
     state.update((starts, lasts, counts, version))
     return pd.DataFrame(
@@ -263,7 +275,8 @@ def start_county_crash_sessions(
     sessions = keyed.groupBy("CNTY_ID", "day").applyInPandasWithState(
         fn, SESSION_ROWS, SESSION_STATE, "update", timeout
     )
-    return _start(sessions, f"{out}/checkpoint", _log_writer(f"{out}/log"), **kw)
+    latest = lambda rows: rows_of_latest_version(rows, ["CNTY_ID", "day"], "version")
+    return _start(sessions, f"{out}/checkpoint", _log_writer(f"{out}/log", SESSION_ROWS, latest), **kw)
 
 
 def stitch_sessions(rows: DataFrame, gap: int = SESSION_GAP_US) -> DataFrame:
@@ -323,21 +336,36 @@ def first_death_rows(batch: DataFrame) -> DataFrame:
     return first.select("CRASH_ID", "UNIT_NBR", F.col("f.LOAD_TS").alias("LOAD_TS"), (-F.col("f.neg")).cast("int").alias("DEATH_CNT"))
 
 
+ALERT_ROWS = _schema(("CRASH_ID", LongType()), ("UNIT_NBR", IntegerType()), ("t", LongType()), ("DEATH_CNT", IntegerType()))
+ALERTED = _schema(("alerted", BooleanType()))
+#: Stands for a missing load time, which comes before all others.
+NO_TIME = -(1 << 63)
+
+
+def _first_alert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The vehicle's first death row, unless it was alerted before."""
+    first = min((t, -deaths) for pdf in batches for t, deaths in zip(pdf["t"].tolist(), pdf["DEATH_CNT"].tolist()))
+    if not state.exists:
+        state.update((True,))
+        yield pd.DataFrame({"CRASH_ID": [key[0]], "UNIT_NBR": [key[1]], "t": [first[0]], "DEATH_CNT": [-first[1]]})
+
+
 def start_fatal_unit_alerts(
     spark, source: str, schema: StructType, out: str, files_per_batch: int = 1, **kw
 ) -> StreamingQuery:
     """One alert per vehicle, the first time a loaded unit row reports a
-    death. The alert table itself remembers alerted vehicles: each batch
-    drops vehicles alerted by earlier batches (a re-run batch ignores its own
-    earlier output, so it writes the same alerts again, once)."""
-    log = f"{out}/alerts"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_log(spark, log, ALERT_SCHEMA, before=batch_id).select("CRASH_ID", "UNIT_NBR")
-        new = first_death_rows(batch).join(earlier, ["CRASH_ID", "UNIT_NBR"], "left_anti")
-        write_batch(new, log, batch_id)
-
-    return _start(read_stream(spark, source, schema, files_per_batch), f"{out}/checkpoint", handle, mode="append", **kw)
+    death. The stream's state remembers alerted vehicles, so a batch costs
+    its own rows, however many alerts there were before."""
+    ship_package(spark)
+    deaths = read_stream(spark, source, schema, files_per_batch).where(
+        F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull() & (F.col("DEATH_CNT") > 0)
+    ).select("CRASH_ID", "UNIT_NBR", F.coalesce(F.unix_micros("LOAD_TS"), F.lit(NO_TIME)).alias("t"), "DEATH_CNT")
+    first = deaths.groupBy("CRASH_ID", "UNIT_NBR").applyInPandasWithState(
+        _first_alert, ALERT_ROWS, ALERTED, "update", GroupStateTimeout.NoTimeout
+    )
+    load_ts = F.when(F.col("t") != NO_TIME, F.timestamp_micros("t")).alias("LOAD_TS")
+    alerts = first.select("CRASH_ID", "UNIT_NBR", load_ts, "DEATH_CNT")
+    return _start(alerts, f"{out}/checkpoint", _log_writer(f"{out}/alerts", ALERT_SCHEMA, lambda rows: rows), **kw)
 
 
 def fatal_unit_alerts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -362,8 +390,13 @@ def start_units_upsert(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
-        write_batch(batch.where(~ok), quarantine, batch_id)
-        write_batch(latest_versions(batch.where(ok), keys), target, batch_id)
+        _compact_in_turn(batch, batch_id, target, schema, lambda rows: latest_versions(rows, keys))
+        batch.persist()  # two tables come from one read
+        try:
+            write_batch(batch.where(~ok), quarantine, batch_id)
+            write_batch(latest_versions(batch.where(ok), keys), target, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(read_stream(spark, source, schema, files_per_batch), f"{out}/checkpoint", handle, mode="append", **kw)
 
@@ -385,3 +418,56 @@ def compact_units_upsert(spark: SparkSession, out: str, schema: StructType) -> i
 def run_units_upsert(spark, source: str, schema: StructType, out: str) -> DataFrame:
     _drain(start_units_upsert(spark, source, schema, out))
     return units_upsert_result(spark, out, schema)
+
+
+# Charges and their crash reports -------------------------------------------
+MATCH_SCHEMA = _schema(
+    ("CRASH_ID", LongType()), ("UNIT_NBR", IntegerType()), ("PRSN_NBR", IntegerType()), ("CHARGE", StringType()),
+    ("CITATION_NBR", StringType()), ("CRASH_TS", TimestampType()), ("CNTY_ID", StringType()), ("matched_ts", TimestampType()),
+)
+CHARGE_SCHEMA = _schema(*[(f.name, f.dataType) for f in MATCH_SCHEMA[:5]], ("LOAD_TS", TimestampType()))
+
+
+def start_charge_crash_match(
+    spark, charges: str, charge_schema: StructType, crashes: str, crash_schema: StructType, out: str,
+    files_per_batch: int = 1, spread: int = 4, **kw,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Attach each charge to its crash report, whichever arrives first.
+
+    Both sides stay in the stream's state for as long as it runs, so nothing
+    is dropped. The charges of a crash are spread over ``spread`` keys, each
+    with a copy of the report, as one placeholder crash can hold a large share
+    of them. The second query keeps a table of all charges that arrived."""
+    arrived = read_stream(spark, charges, charge_schema, files_per_batch).where(F.col("CRASH_ID").isNotNull())
+    arrived = arrived.select(*CHARGE_SCHEMA.names)
+    reports = read_stream(spark, crashes, crash_schema, files_per_batch).where(F.col("CRASH_ID").isNotNull()).select(
+        "CRASH_ID", "CRASH_TS", "CNTY_ID", "RPT_RECEIVED_TS",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("part"),
+    )
+    part = F.pmod(F.xxhash64(*CHARGE_SCHEMA.names), F.lit(spread)).alias("part")
+    matches = arrived.select("*", part).join(reports, ["CRASH_ID", "part"]).select(
+        *MATCH_SCHEMA.names[:-1], F.greatest("LOAD_TS", "RPT_RECEIVED_TS").alias("matched_ts")
+    )
+    every = lambda rows: rows
+    return (
+        _start(matches, f"{out}/checkpoint", _log_writer(f"{out}/matches", MATCH_SCHEMA, every), mode="append", **kw),
+        _start(arrived, f"{out}/charges_checkpoint", _log_writer(f"{out}/charges", CHARGE_SCHEMA, every), mode="append", **kw),
+    )
+
+
+def charge_crash_match_result(spark: SparkSession, out: str) -> DataFrame:
+    return read_log(spark, f"{out}/matches", MATCH_SCHEMA).drop(BATCH_COL)
+
+
+def waiting_charges(spark: SparkSession, out: str) -> DataFrame:
+    """Charges that arrived before their crash report, which is still to come."""
+    matched = read_log(spark, f"{out}/matches", MATCH_SCHEMA).select("CRASH_ID").distinct()
+    return read_log(spark, f"{out}/charges", CHARGE_SCHEMA).drop(BATCH_COL).join(matched, "CRASH_ID", "left_anti")
+
+
+def run_charge_crash_match(
+    spark, charges: str, charge_schema: StructType, crashes: str, crash_schema: StructType, out: str
+) -> DataFrame:
+    for query in start_charge_crash_match(spark, charges, charge_schema, crashes, crash_schema, out):
+        _drain(query)
+    return charge_crash_match_result(spark, out)

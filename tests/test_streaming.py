@@ -10,6 +10,7 @@ from crashlens.functions.time import hour_start
 from crashlens.operators.versions import latest_versions
 from crashlens.sources.tables import read_table
 from crashlens.streaming import jobs
+from crashlens.streaming.batchlog import latest_base
 
 
 def _arrive(df, order_col, folder, n_files):
@@ -81,6 +82,40 @@ def test_fatal_alerts_once_per_vehicle_across_restart(spark, root, scratch_dir):
     _same(got, jobs.first_death_rows(units))
 
 
+def test_charges_meet_their_reports_across_restart(spark, scratch_dir):
+    # Made-up charges: one before its report, one after, a repeated one, one without report, one without crash.
+    at = lambda hour: dt.datetime(2024, 3, 1, hour)
+    charges = [(1, 1, 1, "SPEEDING", "a", at(1)), (2, 1, 1, None, "b", at(9)), (2, 1, 1, None, "b", at(9)),
+               (3, 1, 1, "RACING", None, at(2)), (None, 1, 1, "RACING", "c", at(3))]
+    reports = [(1, at(0), "X", at(8)), (2, None, "Y", at(3)), (4, at(0), "Z", at(4))]
+    sides = {
+        "charges": (charges, "CRASH_ID long, UNIT_NBR int, PRSN_NBR int, CHARGE string, CITATION_NBR string, LOAD_TS timestamp"),
+        "crashes": (reports, "CRASH_ID long, CRASH_TS timestamp, CNTY_ID string, RPT_RECEIVED_TS timestamp"),
+    }
+    out = f"{scratch_dir}/out"
+    waiting = []
+    for early in (True, False):
+        args = []
+        for name, (rows, schema) in sides.items():
+            own = spark.createDataFrame([r for r in rows if (r[-1] < at(5)) == early], schema)
+            own.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{name}")
+            args += [f"{scratch_dir}/{name}", own.schema]
+        got = jobs.run_charge_crash_match(spark, *args, out).collect()
+        waiting.append(sorted(r.CRASH_ID for r in jobs.waiting_charges(spark, out).collect()))
+    assert waiting == [[1, 3], [3]]
+    assert sorted(map(tuple, got)) == [
+        (1, 1, 1, "SPEEDING", "a", at(0), "X", at(8)), *[(2, 1, 1, None, "b", None, "Y", at(9))] * 2
+    ]
+
+
+def test_logs_are_compacted_in_turn(spark, root, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    units = read_table(spark, f"{root}/odd", "units")
+    out = _two_phase(spark, units, "LOAD_TS", scratch_dir, jobs.start_units_upsert)
+    assert latest_base(spark, f"{out}/target")[0] == 3
+    _same(jobs.units_upsert_result(spark, out, units.schema), latest_versions(units, ["CRASH_ID", "UNIT_NBR"]))
+
+
 def test_sessions_stitch_across_midnight(spark, scratch_dir):
     # Made-up county bursts: one crossing midnight, one short, one isolated.
     base = dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
