@@ -190,6 +190,13 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in got] == [(len(texts) - 2, 1, "mit")]
 
 
+def test_one_notice_of_every_family(spark):
+    notices = {f: n[0] for f, n in licences.NOTICES.items()} | {"proprietary": "All rights reserved."}
+    texts = [*(prose(i, 40) + "\n" + prose(i + 50, 30) for i in range(40)), *(f"{prose(i, 30)}\n{n}" for i, n in enumerate(notices.values()))]
+    got = licences.find_licences(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(40 + i, 1, f) for i, f in enumerate(notices)]
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     changes = spark.createDataFrame(
         [("Example.com", "spam", True, "2024-01-10"), ("example.com", "spam", False, "2024-02-10"),
