@@ -184,7 +184,6 @@ def test_token_counts_match_plain_programming(spark):
 
 
 def test_licence_notices(spark):
-    assert all(any(s in n.lower() for s in licences.SIGNS) or "cc" in f for f, ns in licences.NOTICES.items() for n in ns)
     texts = [*ODD, *(prose(i, 40) + "\n" + prose(i + 50, 30) for i in range(40)), "Intro\nReleased under the MIT License.\nEnd", "He lost his driving licence in the rain"]
     got = licences.find_licences(documents(spark, texts)).collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in got] == [(len(texts) - 2, 1, "mit")]
@@ -197,6 +196,16 @@ def test_one_notice_of_every_family(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(40 + i, 1, f) for i, f in enumerate(notices)]
 
 
+def test_notices_that_lack_some_words(spark):
+    notices = [
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+        ("cc-by", "Released under CC BY 4.0."),
+    ]
+    texts = [*(prose(i, 40) + "\n" + prose(i + 50, 30) for i in range(40)), *(n for _, n in notices)]
+    got = licences.find_licences(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.family) for r in got) == [(40 + i, f) for i, (f, _) in enumerate(notices)]
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     changes = spark.createDataFrame(
         [("Example.com", "spam", True, "2024-01-10"), ("example.com", "spam", False, "2024-02-10"),
