@@ -25,8 +25,12 @@ from crashlens.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: null and blank texts, and texts without letters."""
+    """Drops documents without a language: null and blank texts, and texts without letters.
+
+    Without labelled documents no language can be learnt; then the letters alone decide."""
     model = language.fit_languages(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict_languages(docs, model, ["doc_id"])
     return rows_with_keys(docs, found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), keep=False)
 
