@@ -8,7 +8,7 @@
 
 ``STAGES`` lists the stages in order. Each is a function of the session, the
 documents and the data folder; all but the last return the columns they got.
-Documents without an id are never removed.
+Each row is judged by itself, also where ids are missing or repeated.
 """
 
 from __future__ import annotations
@@ -24,6 +24,15 @@ from crashlens.sources.storage import materialize
 from crashlens.sources.tables import read_table
 
 
+#: Number that tells rows apart within a stage.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own, written once so that it stays the same."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a language: null and blank texts, and texts without letters.
 
@@ -31,27 +40,32 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = language.fit_languages(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict_languages(docs, model, ["doc_id"])
-    return rows_with_keys(docs, found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), keep=False)
+    found = language.predict_languages(docs, model, docs.columns)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = jaccard.similar_components(docs)
-    return rows_with_keys(docs, groups.where("doc_id <> component_id").select("doc_id"), keep=False)
+    """Keeps the document with the smallest id of each group of near copies; a
+    missing id counts as the largest."""
+    rows = numbered(docs)
+    groups = materialize(jaccard.similar_components(rows, ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW}")
+    return rows_with_keys(rows, groups.select(ROW).join(kept, ROW, "left_anti"), keep=False).select(*docs.columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark table."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return rows_with_keys(docs, leaks.select("doc_id"), keep=False)
+    rows = numbered(docs)
+    leaks = decontamination.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), ROW)
+    return rows_with_keys(rows, leaks.select(ROW), keep=False).select(*docs.columns)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets in the texts by their kind; the number of characters follows."""
     found = secrets.scan_documents(docs).where(F.size("spans") > 0)
-    spans = found.groupBy("doc_id").agg(F.first("spans").alias("_secret_spans"))
-    joined = join_few(docs, spans, "doc_id")
+    spans = found.groupBy(F.col("blob").alias("_blob")).agg(F.first("spans").alias("_secret_spans"))
+    joined = join_few(docs.withColumn("_blob", secrets.blob_id(F.col("text"))), spans, "_blob")
     text = F.when(F.col("_secret_spans").isNull(), F.col("text")).otherwise(
         secrets.mask_secrets(F.col("text"), F.col("_secret_spans"))
     )

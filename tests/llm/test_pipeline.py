@@ -7,3 +7,19 @@ def test_unlabelled_documents_stay(spark):
     rows = [(1, "river stone", None), (2, "123 ...", None), (3, None, None), (4, "\u0440\u0435\u043a\u0430", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_rows_are_judged_by_themselves(spark, scratch_dir):
+    # Made-up credentials.
+    first, second = "password = hunter2hunter2 river", "a quiet stone token: abcdefgh"
+    item = "amber cloud north maple signal winter copper harbor meadow lantern orbit velvet"
+    rows = [(1, first), (1, second), (1, "clean river and stone"), (None, first), (None, "a letter from the harbor"), (2, f"so {item}"), (2, "more"), (2, "more"), (None, "1 2 3"), (2, "...")]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in rows], "doc_id long, text string, lang string, n_chars long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch_dir)
+    assert sorted(((r.doc_id, r.text, r.n_chars) for r in docs.collect()), key=str) == sorted(
+        [(i, t, len(t)) for i, t in [
+            (1, "[assign] river"), (1, "a quiet stone [assign]"), (1, "clean river and stone"),
+            (None, "a letter from the harbor"), (2, "more"),
+        ]], key=str)
