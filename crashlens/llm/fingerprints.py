@@ -1,10 +1,11 @@
 """Fuzzy fingerprints of texts: chunks cut by content, compared by edit distance.
 
-A rolling hash over seven bytes decides where a chunk ends, so an edit only
-moves the cuts near it. Each chunk becomes one letter of the signature. The
-chunk size follows the text's length in powers of two; a fingerprint holds the
-signature for that size and for the double, so texts of up to twice the length
-can be compared.
+A chunk ends where a rolling hash over seven bytes is largest between half and
+one and a half times the chunk size, so an edit only moves the cuts near it, and
+repetitive texts are cut as evenly as others. Each chunk becomes one letter of
+the signature. The chunk size follows the text's length in powers of two; a
+fingerprint holds the signature for that size and for the double, so texts of up
+to twice the length can be compared.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from crashlens.llm.words import byte_sums, mix, small_batches, text_runs
 
 #: Bytes that decide on a cut.
 WINDOW = 7
-#: Letters of a signature at most; the last one covers the rest.
-LETTERS = 64
+#: A text is at most so many chunk sizes long; its signature has about as many letters.
+CHUNKS = 48
 #: Signatures are only alike if they share a run of so many letters.
 COMMON = 4
 
@@ -38,29 +39,32 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> list[str]:
     rolling = np.zeros(len(data), np.uint64)  # by the window's last byte
     if len(end):
         rolling[WINDOW - 1 :] = mix((sums[end] - sums[end - WINDOW]) * down[end - WINDOW])
-    # About LETTERS / 2 to LETTERS chunks, of 2 bytes at least.
-    level = np.maximum(1, np.ceil(np.log2(np.maximum(sizes, 1) / (LETTERS * 0.75)))).astype(np.uint64)
-    out = []
-    signatures = []
     owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    inside = np.arange(len(data)) - offsets[:-1][owner] >= WINDOW - 1  # windows of one text only
-    base = (np.uint64(1) << level) - np.uint64(1)
-    for mask in (base, 2 * base + np.uint64(1)):
-        wanted = mask[owner]
-        cuts = np.flatnonzero(((rolling & wanted) == wanted) & inside) + 1
-        signatures.append(_signatures(cuts, offsets, sums, down))
-    for bits, short, long in zip(level.tolist(), *signatures, strict=True):
-        out.append(f"{1 << bits}:{short}:{long}")
-    return out
-
-
-def _signatures(cuts: np.ndarray, offsets: np.ndarray, sums: np.ndarray, down: np.ndarray) -> list[str]:
-    """One letter per chunk between cuts, for each text."""
-    owner = np.searchsorted(offsets, cuts, "left") - 1
-    first = np.searchsorted(owner, np.arange(len(offsets) - 1))
-    cuts = cuts[np.arange(len(cuts)) - first[owner] < LETTERS - 1]
-    # Every text also ends a chunk where it ends; empty texts have none.
-    ends = np.union1d(cuts, offsets[1:][np.diff(offsets) > 0])
+    rolling[np.arange(len(data)) - offsets[:-1][owner] < WINDOW - 1] = 0  # windows of one text only
+    level = np.maximum(1, np.ceil(np.log2(np.maximum(sizes, 1) / CHUNKS))).astype(np.int64)
+    signatures = [_signatures(_chunk_ends(rolling, offsets, more), offsets, sums, down) for more in (level, level + 1)]
+    return [f"{1 << bits}:{short}:{long}" for bits, short, long in zip(level.tolist(), *signatures, strict=True)]
+
+
+def _chunk_ends(rolling: np.ndarray, offsets: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Where the chunks of all texts end; empty texts have none."""
+    ends = [np.zeros(0, np.int64)]
+    filled = np.diff(offsets) > 0
+    for bits in np.unique(level[filled]).tolist():
+        own = filled & (level == bits)
+        at, stop = offsets[:-1][own], offsets[1:][own]
+        least, most = (1 << bits) // 2, 3 * (1 << bits) // 2
+        while len(at):
+            far = stop - at > most
+            ends.append(stop[~far])
+            at, stop = at[far], stop[far]
+            at = at + least + rolling[at[:, None] + np.arange(least - 1, most)].argmax(1)
+            ends.append(at)
+    return np.sort(np.concatenate(ends))
+
+
+def _signatures(ends: np.ndarray, offsets: np.ndarray, sums: np.ndarray, down: np.ndarray) -> list[str]:
+    """One letter per chunk, for each text."""
     starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
     letters = _ALPHABET[(mix((sums[ends] - sums[starts]) * down[starts]) >> np.uint64(58)).astype(int)].tobytes().decode()
     bounds = np.searchsorted(ends, offsets, "right").tolist()

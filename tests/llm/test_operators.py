@@ -5,6 +5,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +143,16 @@ def test_fingerprints(spark):
     assert 0.3 < fingerprints.likeness(got[n], got[n + 2]) < 0.9 and fingerprints.likeness(got[n], got[n + 3]) < 0.1
 
 
+@pytest.mark.parametrize("line", ["All quiet on the river.\n", "x", prose(7, 30) + "\n"])
+def test_repetitive_texts_are_cut_evenly(line):
+    text = (line * 14_000)[:14_000]
+    texts = [t.encode() for t in (text, text[:7000] + prose(3, 2000)[:7000], prose(4, 3000)[:14_000])]
+    offsets = np.cumsum([0, *map(len, texts)])
+    same, half, other = fingerprints.fingerprints(np.frombuffer(b"".join(texts), np.uint8), offsets)
+    assert 16 <= len(same.split(":")[1]) <= 96
+    assert 0.3 < fingerprints.likeness(same, half) < 0.8 and fingerprints.likeness(same, other) < 0.1
+
+
 def test_common_length_matches_plain_programming():
     r = random.Random(5)
     for _ in range(50):
