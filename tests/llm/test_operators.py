@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -217,6 +218,21 @@ def test_notices_that_lack_some_words(spark):
     assert sorted((r.doc_id, r.family) for r in got) == [(40 + i, f) for i, (f, _) in enumerate(notices)]
 
 
+@pytest.mark.parametrize("sign", ["", "# ", " * "])
+def test_wrapped_notices(spark, sign):
+    notices = {
+        "mit": licences.NOTICES["mit"][1] + " The above notice shall be included in all copies.",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "gpl": licences.NOTICES["gpl"][1],
+    }
+    wrap = lambda text, width: "\n".join(sign + line for line in textwrap.wrap(text, width))
+    ordinary = [prose(i, 40) + "\n" + prose(i + 50, 30) for i in range(40)]
+    texts = [f"{sign}{prose(w, 9)}\n{wrap(n, w)}\n{sign}{prose(w + 1, 9)}" for n in notices.values() for w in (30, 70)]
+    apart = notices["gpl"].split(" under ")  # a blank line parts what would be a notice
+    got = licences.find_licences(documents(spark, [*ordinary, *texts, f"{apart[0]}\n\nunder {apart[1]}"])).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(40 + i, 1, f) for i, f in enumerate(f for f in notices for _ in range(2))]
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     changes = spark.createDataFrame(
         [("Example.com", "spam", True, "2024-01-10"), ("example.com", "spam", False, "2024-02-10"),
