@@ -20,11 +20,12 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,13 +45,19 @@ _FIRST, _SECOND, _BOTH = b"ab|"
 
 
 @lru_cache(maxsize=2)
-def piece_model(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
-    """A piece tokenizer and the bytes of each of its ids."""
+def token_lengths(path: str) -> np.ndarray:
+    """Number of bytes of each id of a byte-pair tokenizer."""
+    first = tokenizer(path)
+    return np.array([len(first.decode_single_token_bytes(i)) for i in range(first.n_vocab)])
+
+
+@lru_cache(maxsize=2)
+def piece_model(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes], np.ndarray]:
+    """A piece tokenizer, the bytes of each of its ids, and their numbers."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    return model, [
-        bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
-    ]
+    data = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+    return model, data, np.array([len(d) for d in data])
 
 
 def gallop(cuts: np.ndarray, longer: np.ndarray) -> np.ndarray:
@@ -117,48 +124,69 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, id_col: str = "d
     ])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = tokenizer(vocabulary)
-        model, piece_bytes = piece_model(pieces)
-        block, size = uuid.uuid4().hex, 0
+        first, lengths = tokenizer(vocabulary), token_lengths(vocabulary)
+        model, piece_bytes, piece_lengths = piece_model(pieces)
+        block, size, none = uuid.uuid4().hex, 0, np.zeros(0, np.int32)
         for batch in small_batches(batches):
-            out = []
+            blocks, out = [], []
             for text in batch["text"].to_pylist():
                 if size > BLOCK_CHARS:
                     block, size = uuid.uuid4().hex, 0
                 size += len(text or "")
-                row = (block, [], [], "")
+                blocks.append(block)
+                a = b = none
                 if text:
-                    data = f" {text}".encode()
-                    a, b = first.encode_ordinary(f" {text}"), model.encode(text)
-                    a_parts, b_parts = first.decode_tokens_bytes(a), [piece_bytes[i] for i in b]
-                    if b"".join(a_parts) == data == b"".join(b_parts):
-                        ends = (np.cumsum([len(p) for p in parts]) for parts in (a_parts, b_parts))
-                        row = (block, a, b, link_steps(*ends).decode())
-                out.append(row)
-            columns = zip(*out, strict=True)
-            types = (pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.string())
-            yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, columns, types)], schema.names)
+                    data, found = f" {text}".encode(), model.encode(text)
+                    if b"".join([piece_bytes[i] for i in found]) == data:  # byte pairs never change a text
+                        a, b = first.encode_to_numpy(f" {text}", disallowed_special=()), np.array(found, np.int32)
+                out.append((a, b, link_steps(np.cumsum(lengths[a]), np.cumsum(piece_lengths[b])) if len(a) else b""))
+            a_ids, b_ids, steps = zip(*out, strict=True)
+            columns = [pa.array(blocks), id_lists(a_ids), id_lists(b_ids), pa.array(steps, pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns], schema.names)
 
     return rows.mapInArrow(align, schema)
 
 
-def _codes(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """(codes, ends): the id pairs of all links as 64-bit numbers, and where each row's end."""
-    steps = table["steps"].to_pylist()
-    a, b = linked(np.frombuffer("".join(steps).encode(), np.uint8))
-    a_ids, b_ids = (np.concatenate([*(v.values.to_numpy() for v in table[c] if len(v)), [0]]) for c in ("a_ids", "b_ids"))
-    return (b_ids[b].astype(np.int64) << 32) | a_ids[a].astype(np.int64), np.cumsum([len(s) for s in steps])
+def id_lists(rows: Sequence[np.ndarray]) -> pa.Array:
+    """A column of lists of 32-bit numbers."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).astype(np.int32)))
 
 
-def groups_text(a_ids: list[int], b_ids: list[int], steps: str) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids of both tokenizers, group by group."""
-    groups, i, j = [], 0, 0
-    a, b = list(map(str, a_ids)), list(map(str, b_ids))
-    for rest in steps.split("|")[1:]:
-        m, n = i + 1 + rest.count("a"), j + 1 + rest.count("b")
-        groups.append(f"{','.join(a[i:m])}|{','.join(b[j:n])}")
-        i, j = m, n
-    return ";".join(groups)
+def batch_links(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(a_ids, b_ids, steps, ends): the tokens and steps of all rows, one row after the
+    other, and where each row's steps end."""
+    steps = table["steps"].to_pylist()
+    a_ids, b_ids = (np.asarray(pc.list_flatten(table[c])).astype(np.int64) for c in ("a_ids", "b_ids"))
+    return a_ids, b_ids, np.frombuffer("".join(steps).encode(), np.uint8), np.cumsum([len(s) for s in steps])
+
+
+def pair_codes(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Both ids of each link as one number."""
+    a, b = linked(steps)
+    return (b_ids[b] << 32) | a_ids[a]
+
+
+def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Each row's groups as ``a1,a2|b1;a3|b2,b3``: ids of the first tokenizer, then of the second."""
+    group = np.cumsum(steps == _BOTH) - 1
+    sides = [(a_ids, group[steps != _SECOND]), (b_ids, group[steps != _FIRST])]
+    sizes = [np.bincount(g, minlength=1) for _, g in sides]
+    # A token comes after all earlier ones of its own side and those of the other side's groups before.
+    earlier = [np.cumsum(sizes[1]) - sizes[1], np.cumsum(sizes[0])]
+    width = len(str(max(a_ids.max(initial=0), b_ids.max(initial=0))))
+    letters = np.zeros((len(a_ids) + len(b_ids), width + 1), np.uint8)
+    for (ids, g), before, mark in zip(sides, earlier, b"|;", strict=True):
+        place = np.arange(len(ids)) + before[g]
+        for k in range(width):
+            digit = ids // 10 ** (width - 1 - k)
+            letters[place, k] = np.where((digit > 0) | (k == width - 1), digit % 10 + 48, 0)
+        letters[place, width] = np.where(np.append(g[1:] != g[:-1], True)[: len(g)], mark, ord(","))
+    written = letters != 0
+    tokens = np.concatenate([[0], np.cumsum(steps != _SECOND) + np.cumsum(steps != _FIRST)])[ends]
+    bounds = np.concatenate([[0], np.cumsum(written.sum(1))])[np.concatenate([[0], tokens])]
+    data = letters[written].tobytes()
+    return [data[i : max(i, j - 1)] for i, j in zip(bounds, bounds[1:])]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -167,7 +195,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            codes, ends = _codes(batch)
+            *links, ends = batch_links(batch)
+            codes = pair_codes(*links)
             names = batch["block"].to_pylist()
             turns = [i for i in range(len(names)) if i + 1 == len(names) or names[i] != names[i + 1]]
             begin = 0
@@ -193,18 +222,20 @@ def alignment_digest(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     def digest(docs: pa.Table, counts: pa.Table) -> pa.Table:
         order = np.argsort(counts["code"].to_numpy())
         known, count, best = (counts[c].to_numpy()[order] for c in ("code", "count", "best"))
-        docs = docs.combine_chunks()
-        codes, ends = _codes(docs)
-        place = np.searchsorted(known, codes)
-        sums = [np.concatenate([[0], np.cumsum(v[place] if len(place) else place)]) for v in (count, best)]
-        begin = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        out = []
-        for row in docs.select(["a_ids", "b_ids", "steps"]).to_pylist():
-            text = groups_text(**row)
-            out.append((len(row["a_ids"]), len(row["b_ids"]), row["steps"].count("|"), len(row["steps"]), hashlib.sha256(text.encode()).hexdigest() if text else ""))
-        n_a, n_b, groups, links, sha = map(pa.array, zip(*out, strict=True))
-        columns = [docs[id_col], n_a, n_b, groups, links, *(pa.array(s[ends] - s[begin]) for s in sums[::-1]), sha]
-        return pa.table(dict(zip(schema.names, columns, strict=True)))
+        *links, ends = batch_links(docs)
+        place = np.searchsorted(known, pair_codes(*links))
+        begin = np.concatenate([[0], ends[:-1]])
+
+        def per_row(values: np.ndarray) -> np.ndarray:
+            sums = np.concatenate([[0], np.cumsum(values)])
+            return sums[ends] - sums[begin]
+
+        sha = [hashlib.sha256(text).hexdigest() for text in group_texts(*links, ends)]
+        numbers = [
+            *(pc.list_value_length(docs[c]).cast(pa.int64()) for c in ("a_ids", "b_ids")),
+            *map(pa.array, (per_row(links[2] == _BOTH), ends - begin, per_row(best[place]), per_row(count[place]))),
+        ]
+        return pa.table(dict(zip(schema.names, [docs[id_col], *numbers, pa.array(sha)], strict=True)))
 
     aligned = materialize(aligned, "alignment")
     tokens = aligned.where("steps != ''").groupBy("block").cogroup(link_counts(aligned).groupBy("block")).applyInArrow(digest, schema)
