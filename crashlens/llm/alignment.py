@@ -10,9 +10,9 @@ how it follows the link before: ``a`` goes on to the next token of the first
 tokenizer, ``b`` to the next of the second, and ``|`` to the next of both, which
 is where a new group begins.
 
-How often two ids are linked is counted over the whole corpus. The counts go
-back to blocks of documents, not to single ones: a block of a million characters
-needs every id pair once.
+How often two ids are linked is counted over the whole corpus. Counts are gathered
+from and go back to blocks of documents, not single ones: a block needs every id
+pair once, however often it holds it.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ from crashlens.sources.storage import materialize
 from crashlens.sources.tables import read_table
 
 PIECES = "piece_bpe_32k.model"
-#: Characters after which a new block of documents begins.
-BLOCK_CHARS = 1 << 20
+#: Most documents of a block.
+BLOCK_ROWS = 256
 
 _FIRST, _SECOND, _BOTH = b"ab|"
 
@@ -105,52 +105,57 @@ def linked(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: (``id_col``, block, a_ids, b_ids, steps).
+    """One row per document: (``id_col``, block, a_ids, b_ids, steps, pairs, links).
 
     ``a_ids`` are the byte-pair ids (``vocabulary``: a file of ranks) of a space and
     the text, ``b_ids`` the ids of the piece model ``pieces``, which adds that space
     itself; every executor must be able to read both files. ``steps`` has one letter
     per link, see above. Strings of special tokens are ordinary text. Null and empty
     texts have no tokens, nor have texts that a tokenizer changes. ``block`` names
-    neighbouring documents that can be worked on together. Repeated rows are aligned
-    each on its own, other columns are ignored, an empty table gives no rows. A
-    task needs memory for the tokens of its longest text."""
+    neighbouring documents that can be worked on together; the first of them has the
+    linked ids of the whole block as ``pairs`` (second id * 2 ** 32 + first id) and
+    their numbers of ``links``. Repeated rows are aligned each on its own, other columns
+    are ignored, an empty table gives no rows. A task needs memory for the tokens of
+    a block."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    ids = T.ArrayType(T.IntegerType(), False)
+    ids, numbers = T.ArrayType(T.IntegerType(), False), T.ArrayType(T.LongType(), False)
     schema = T.StructType([
         T.StructField(id_col, rows.schema["id"].dataType), T.StructField("block", T.StringType(), False),
         T.StructField("a_ids", ids, False), T.StructField("b_ids", ids, False), T.StructField("steps", T.StringType(), False),
+        T.StructField("pairs", numbers, False), T.StructField("links", numbers, False),
     ])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, lengths = tokenizer(vocabulary), token_lengths(vocabulary)
         model, piece_bytes, piece_lengths = piece_model(pieces)
-        block, size, none = uuid.uuid4().hex, 0, np.zeros(0, np.int32)
-        for batch in small_batches(batches):
-            blocks, out = [], []
+        none = np.zeros(0, np.int64)
+        for batch in small_batches(batches, BLOCK_ROWS):
+            out = []
             for text in batch["text"].to_pylist():
-                if size > BLOCK_CHARS:
-                    block, size = uuid.uuid4().hex, 0
-                size += len(text or "")
-                blocks.append(block)
                 a = b = none
                 if text:
                     data, found = f" {text}".encode(), model.encode(text)
                     if b"".join([piece_bytes[i] for i in found]) == data:  # byte pairs never change a text
-                        a, b = first.encode_to_numpy(f" {text}", disallowed_special=()), np.array(found, np.int32)
+                        a = first.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
+                        b = np.array(found, np.int64)
                 out.append((a, b, link_steps(np.cumsum(lengths[a]), np.cumsum(piece_lengths[b])) if len(a) else b""))
             a_ids, b_ids, steps = zip(*out, strict=True)
-            columns = [pa.array(blocks), id_lists(a_ids), id_lists(b_ids), pa.array(steps, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays([batch["id"], *columns], schema.names)
+            codes = pair_codes(np.concatenate(a_ids), np.concatenate(b_ids), np.frombuffer(b"".join(steps), np.uint8))
+            pairs = [[v, *[none] * (len(out) - 1)] for v in np.unique(codes, return_counts=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array([uuid.uuid4().hex] * len(out)), number_lists(a_ids, np.int32), number_lists(b_ids, np.int32),
+                 pa.array(steps, pa.binary()).cast(pa.string()), *(number_lists(v, np.int64) for v in pairs)],
+                schema.names,
+            )
 
     return rows.mapInArrow(align, schema)
 
 
-def id_lists(rows: Sequence[np.ndarray]) -> pa.Array:
-    """A column of lists of 32-bit numbers."""
+def number_lists(rows: Sequence[np.ndarray], dtype: type) -> pa.Array:
+    """A column of lists of numbers."""
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).astype(dtype)))
 
 
 def batch_links(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -192,21 +197,7 @@ def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray, ends: n
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(block, code, count, best): for every block the id pairs linked in it, how many
     links hold them in the whole corpus, and whether that is the most for the second id."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            *links, ends = batch_links(batch)
-            codes = pair_codes(*links)
-            names = batch["block"].to_pylist()
-            turns = [i for i in range(len(names)) if i + 1 == len(names) or names[i] != names[i + 1]]
-            begin = 0
-            for i in turns:
-                code, links = np.unique(codes[begin : ends[i]], return_counts=True)
-                begin = ends[i]
-                yield pa.RecordBatch.from_arrays([pa.array([names[i]] * len(code), pa.string()), pa.array(code), pa.array(links)], ["block", "code", "links"])
-
-    found = aligned.where("steps != ''").mapInArrow(pairs, "block string, code long, links long")
-    own = materialize(found.groupBy("block", "code").agg(F.sum("links").alias("links")), "alignment")
+    own = aligned.where(F.size("pairs") > 0).select("block", F.inline(F.arrays_zip("pairs", "links"))).withColumnRenamed("pairs", "code")
     counts = own.groupBy("code").agg(F.sum("links").alias("count"))
     second = Window.partitionBy(F.shiftright("code", 32))
     best = F.col("count") == F.max("count").over(second)
@@ -238,7 +229,8 @@ def alignment_digest(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
         return pa.table(dict(zip(schema.names, [docs[id_col], *numbers, pa.array(sha)], strict=True)))
 
     aligned = materialize(aligned, "alignment")
-    tokens = aligned.where("steps != ''").groupBy("block").cogroup(link_counts(aligned).groupBy("block")).applyInArrow(digest, schema)
+    texts = aligned.where("steps != ''").select(id_col, "block", "a_ids", "b_ids", "steps")
+    tokens = texts.groupBy("block").cogroup(link_counts(aligned).groupBy("block")).applyInArrow(digest, schema)
     zeros = [F.lit(0).cast("long").alias(f.name) for f in fields[1:]]
     return tokens.unionByName(aligned.where("steps = ''").select(id_col, *zeros, F.lit("").alias("groups_sha256")))
 

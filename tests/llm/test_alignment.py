@@ -66,7 +66,7 @@ def plain_alignment(texts):
 
 
 def test_alignment_matches_all_overlaps(spark, monkeypatch):
-    monkeypatch.setattr(alignment, "BLOCK_CHARS", 300)
+    monkeypatch.setattr(alignment, "BLOCK_ROWS", 5)
     r = random.Random(5)
     alphabet = ["é", "ﬁ", "漢字", "🙂", "\n", "  ", "\x00", "the ", "ing", "<s>", "</s>", "<0x0A>", "<|endoftext|>", "Zürich", "x1", "..."]
     # The mark that stands for a space in pieces can't be told from one, so that text has no tokens.
