@@ -197,7 +197,8 @@ def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray, ends: n
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(block, code, count, best): for every block the id pairs linked in it, how many
     links hold them in the whole corpus, and whether that is the most for the second id."""
-    own = aligned.where(F.size("pairs") > 0).select("block", F.inline(F.arrays_zip("pairs", "links"))).withColumnRenamed("pairs", "code")
+    pairs = F.inline(F.arrays_zip("pairs", "links")).alias("code", "links")
+    own = aligned.where(F.size("pairs") > 0).select(F.concat("block").alias("block"), pairs)  # a column of its own, to group by
     counts = own.groupBy("code").agg(F.sum("links").alias("count"))
     second = Window.partitionBy(F.shiftright("code", 32))
     best = F.col("count") == F.max("count").over(second)
