@@ -29,7 +29,6 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens.deploy import ship_package
 from crashlens.llm.packing import VOCABULARY, tokenizer
@@ -104,74 +103,48 @@ def linked(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps != _SECOND) - 1, np.cumsum(steps != _FIRST) - 1
 
 
+def aligned_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, pieces: str) -> Iterator[pa.RecordBatch]:
+    """(id, a_ids, b_ids, steps) for batches of (id, text); see ``align_tokens``."""
+    first, lengths = tokenizer(vocabulary), token_lengths(vocabulary)
+    model, piece_bytes, piece_lengths = piece_model(pieces)
+    none = np.zeros(0, np.int64)
+    for batch in small_batches(batches, BLOCK_ROWS):
+        out = []
+        for text in batch["text"].to_pylist():
+            a = b = none
+            if text:
+                data, found = f" {text}".encode(), model.encode(text)
+                if b"".join([piece_bytes[i] for i in found]) == data:  # byte pairs never change a text
+                    a = first.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
+                    b = np.array(found, np.int64)
+            out.append((a, b, link_steps(np.cumsum(lengths[a]), np.cumsum(piece_lengths[b])) if len(a) else b""))
+        a_ids, b_ids, steps = zip(*out, strict=True)
+        columns = [number_lists(a_ids), number_lists(b_ids), pa.array(steps, pa.binary()).cast(pa.string())]
+        yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "a_ids", "b_ids", "steps"])
+
+
 def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: (``id_col``, block, a_ids, b_ids, steps, pairs, links).
+    """One row per document: (``id_col``, a_ids, b_ids, steps).
 
     ``a_ids`` are the byte-pair ids (``vocabulary``: a file of ranks) of a space and
     the text, ``b_ids`` the ids of the piece model ``pieces``, which adds that space
     itself; every executor must be able to read both files. ``steps`` has one letter
     per link, see above. Strings of special tokens are ordinary text. Null and empty
-    texts have no tokens, nor have texts that a tokenizer changes. ``block`` names
-    neighbouring documents that can be worked on together; the first of them has the
-    linked ids of the whole block as ``pairs`` (second id * 2 ** 32 + first id) and
-    their numbers of ``links``. Repeated rows are aligned each on its own, other columns
-    are ignored, an empty table gives no rows. A task needs memory for the tokens of
-    a block."""
+    texts have no tokens, nor have texts that a tokenizer changes. Repeated rows are
+    aligned each on its own, other columns are ignored, an empty table gives no rows. A
+    task needs memory for the tokens of ``BLOCK_ROWS`` documents."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    ids, numbers = T.ArrayType(T.IntegerType(), False), T.ArrayType(T.LongType(), False)
-    schema = T.StructType([
-        T.StructField(id_col, rows.schema["id"].dataType), T.StructField("block", T.StringType(), False),
-        T.StructField("a_ids", ids, False), T.StructField("b_ids", ids, False), T.StructField("steps", T.StringType(), False),
-        T.StructField("pairs", numbers, False), T.StructField("links", numbers, False),
-    ])
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, lengths = tokenizer(vocabulary), token_lengths(vocabulary)
-        model, piece_bytes, piece_lengths = piece_model(pieces)
-        none = np.zeros(0, np.int64)
-        for batch in small_batches(batches, BLOCK_ROWS):
-            out = []
-            for text in batch["text"].to_pylist():
-                a = b = none
-                if text:
-                    data, found = f" {text}".encode(), model.encode(text)
-                    if b"".join([piece_bytes[i] for i in found]) == data:  # byte pairs never change a text
-                        a = first.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
-                        b = np.array(found, np.int64)
-                out.append((a, b, link_steps(np.cumsum(lengths[a]), np.cumsum(piece_lengths[b])) if len(a) else b""))
-            a_ids, b_ids, steps = zip(*out, strict=True)
-            codes = pair_codes(np.concatenate(a_ids), np.concatenate(b_ids), np.frombuffer(b"".join(steps), np.uint8))
-            pairs = [[v, *[none] * (len(out) - 1)] for v in np.unique(codes, return_counts=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([uuid.uuid4().hex] * len(out)), number_lists(a_ids, np.int32), number_lists(b_ids, np.int32),
-                 pa.array(steps, pa.binary()).cast(pa.string()), *(number_lists(v, np.int64) for v in pairs)],
-                schema.names,
-            )
-
-    return rows.mapInArrow(align, schema)
-
-
-def number_lists(rows: Sequence[np.ndarray], dtype: type) -> pa.Array:
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, a_ids array<int>, b_ids array<int>, steps string"
+    return rows.mapInArrow(lambda b: aligned_batches(b, vocabulary, pieces), schema).withColumnRenamed("id", id_col)
+
+
+def number_lists(rows: Sequence[np.ndarray], dtype: type = np.int32) -> pa.Array:
     """A column of lists of numbers."""
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).astype(dtype)))
 
 
-def batch_links(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(a_ids, b_ids, steps, ends): the tokens and steps of all rows, one row after the
-    other, and where each row's steps end."""
-    steps = table["steps"].to_pylist()
-    a_ids, b_ids = (np.asarray(pc.list_flatten(table[c])).astype(np.int64) for c in ("a_ids", "b_ids"))
-    return a_ids, b_ids, np.frombuffer("".join(steps).encode(), np.uint8), np.cumsum([len(s) for s in steps])
-
-
-def pair_codes(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Both ids of each link as one number."""
-    a, b = linked(steps)
-    return (b_ids[b] << 32) | a_ids[a]
-
-
 def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray, ends: np.ndarray) -> list[bytes]:
     """Each row's groups as ``a1,a2|b1;a3|b2,b3``: ids of the first tokenizer, then of the second."""
     group = np.cumsum(steps == _BOTH) - 1
@@ -194,46 +167,77 @@ def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray, ends: n
     return [data[i : max(i, j - 1)] for i, j in zip(bounds, bounds[1:])]
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
+def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per aligned document, in blocks: its numbers of tokens, groups and links, a
+    hash of its groups, and which of the block's id pairs it links how many ``times``.
+
+    The first row of a block has the ids of all its ``pairs`` (second id * 2 ** 32 +
+    first id, ascending) and how many ``links`` hold them."""
+    for batch in batches:
+        steps = batch["steps"].to_pylist()
+        a_ids, b_ids = (batch[c].flatten().to_numpy().astype(np.int64) for c in ("a_ids", "b_ids"))
+        n_links = np.array([len(s) for s in steps])
+        ends, path = np.cumsum(n_links), np.frombuffer("".join(steps).encode(), np.uint8)
+        a, b = linked(path)
+        pairs, which, links = np.unique((b_ids[b] << 32) | a_ids[a], return_inverse=True, return_counts=True)
+        own, times = np.unique(np.repeat(np.arange(len(steps)), n_links) * len(pairs) + which, return_counts=True)
+        cuts = np.searchsorted(own, np.arange(1, len(steps)) * len(pairs)) if len(pairs) else np.zeros(len(steps) - 1, int)
+        sha = [hashlib.sha256(t).hexdigest() if t else "" for t in group_texts(a_ids, b_ids, path, ends)]
+        rest = [np.zeros(0, np.int64)] * (len(steps) - 1)
+        yield pa.RecordBatch.from_pydict({
+            "id": batch["id"], "block": [uuid.uuid4().hex] * len(steps),
+            "n_a": pc.list_value_length(batch["a_ids"]).cast(pa.int64()), "n_b": pc.list_value_length(batch["b_ids"]).cast(pa.int64()),
+            "n_groups": [s.count("|") for s in steps], "n_links": n_links, "groups_sha256": sha,
+            "place": number_lists(np.split(own % max(len(pairs), 1), cuts)), "times": number_lists(np.split(times, cuts)),
+            "pairs": number_lists([pairs, *rest], np.int64), "links": number_lists([links, *rest], np.int64),
+        })
+
+
+def link_counts(blocks: DataFrame) -> DataFrame:
     """(block, code, count, best): for every block the id pairs linked in it, how many
     links hold them in the whole corpus, and whether that is the most for the second id."""
     pairs = F.inline(F.arrays_zip("pairs", "links")).alias("code", "links")
-    own = aligned.where(F.size("pairs") > 0).select(F.concat("block").alias("block"), pairs)  # a column of its own, to group by
+    own = blocks.where(F.size("pairs") > 0).select(F.concat("block").alias("block"), pairs)  # a column of its own, to group by
     counts = own.groupBy("code").agg(F.sum("links").alias("count"))
     second = Window.partitionBy(F.shiftright("code", 32))
     best = F.col("count") == F.max("count").over(second)
     return own.select("block", "code").join(counts.withColumn("best", best), "code")
 
 
-def alignment_digest(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Numbers of tokens, groups and links per aligned document, how common its links
-    are in the corpus, and a hash of its groups (empty without tokens)."""
-    fields = [aligned.schema[id_col], *(T.StructField(c, T.LongType()) for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))]
-    schema = T.StructType([*fields, T.StructField("groups_sha256", T.StringType())])
-
-    def digest(docs: pa.Table, counts: pa.Table) -> pa.Table:
+def alignment_digest(docs: DataFrame, vocabulary: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Numbers of tokens, groups and links of every document as ``align_tokens`` aligns
+    it, a hash of its groups (empty without tokens), and how common its links are: the
+    sum of their ids' corpus-wide counts, and how many have the highest count of their
+    second id."""
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    facts = ["n_a", "n_b", "n_groups", "n_links"]
+    blocks = materialize(
+        rows.mapInArrow(
+            lambda b: summaries(aligned_batches(b, vocabulary, pieces)),
+            f"id {kind}, block string, {' long, '.join(facts)} long, groups_sha256 string, "
+            "place array<int>, times array<int>, pairs array<long>, links array<long>",
+        ),
+        "alignment",
+    )
+
+    def score(docs: pa.Table, counts: pa.Table) -> pa.Table:
         order = np.argsort(counts["code"].to_numpy())
-        known, count, best = (counts[c].to_numpy()[order] for c in ("code", "count", "best"))
-        *links, ends = batch_links(docs)
-        place = np.searchsorted(known, pair_codes(*links))
-        begin = np.concatenate([[0], ends[:-1]])
-
-        def per_row(values: np.ndarray) -> np.ndarray:
-            sums = np.concatenate([[0], np.cumsum(values)])
-            return sums[ends] - sums[begin]
-
-        sha = [hashlib.sha256(text).hexdigest() for text in group_texts(*links, ends)]
-        numbers = [
-            *(pc.list_value_length(docs[c]).cast(pa.int64()) for c in ("a_ids", "b_ids")),
-            *map(pa.array, (per_row(links[2] == _BOTH), ends - begin, per_row(best[place]), per_row(count[place]))),
-        ]
-        return pa.table(dict(zip(schema.names, [docs[id_col], *numbers, pa.array(sha)], strict=True)))
-
-    aligned = materialize(aligned, "alignment")
-    texts = aligned.where("steps != ''").select(id_col, "block", "a_ids", "b_ids", "steps")
-    tokens = texts.groupBy("block").cogroup(link_counts(aligned).groupBy("block")).applyInArrow(digest, schema)
-    zeros = [F.lit(0).cast("long").alias(f.name) for f in fields[1:]]
-    return tokens.unionByName(aligned.where("steps = ''").select(id_col, *zeros, F.lit("").alias("groups_sha256")))
+        place, times = (np.asarray(pc.list_flatten(docs[c])) for c in ("place", "times"))
+        ends = np.cumsum(pc.list_value_length(docs["place"]).to_numpy())
+        for name in ("best", "count"):
+            sums = np.concatenate([[0], np.cumsum(counts[name].to_numpy()[order][place] * times.astype(np.int64))])
+            docs = docs.append_column(name, pa.array(np.diff(sums[ends], prepend=0)))
+        return docs.select(["id", *facts, "best", "count", "groups_sha256"]).rename_columns(names)
+
+    names = ["id", *facts, "n_best", "count_sum", "groups_sha256"]
+    texts = blocks.where("n_links > 0").select("id", "block", *facts, "groups_sha256", "place", "times")
+    scored = texts.groupBy("block").cogroup(link_counts(blocks).groupBy("block")).applyInArrow(
+        score, f"id {kind}, {' long, '.join(names[1:-1])} long, groups_sha256 string"
+    )
+    without = blocks.where("n_links = 0").select("id", *facts, F.lit(0).alias("n_best"), F.lit(0).alias("count_sum"), "groups_sha256")
+    return scored.union(without).withColumnRenamed("id", id_col)
 
 
 def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,4 +245,4 @@ def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder of tokenizer files comes from the environment variable TOKENIZER_DIR."""
     folder = os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, data_dir, "documents")
-    return alignment_digest(align_tokens(docs, os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES)))
+    return alignment_digest(docs, os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES))

@@ -72,12 +72,15 @@ def test_alignment_matches_all_overlaps(spark, monkeypatch):
     # The mark that stands for a space in pieces can't be told from one, so that text has no tokens.
     texts = [None, "", " ", "a", "▁ marked", "same words", "same words", "x" * 3000]
     texts += ["".join(r.choice(alphabet) for _ in range(r.randrange(1, 40))) for _ in range(60)]
-    path = (f"{FOLDER}/{f}" for f in (alignment.VOCABULARY, alignment.PIECES))
-    aligned = alignment.align_tokens(documents(spark, texts).repartition(3), *path)
-    got = alignment.alignment_digest(aligned).collect()
-    assert {x.doc_id: tuple(x)[1:] for x in got} == plain_alignment(texts)
+    files = [f"{FOLDER}/{f}" for f in (alignment.VOCABULARY, alignment.PIECES)]
+    docs, expected = documents(spark, texts).repartition(3), plain_alignment(texts)
+    got = alignment.alignment_digest(docs, *files).collect()
+    assert {x.doc_id: tuple(x)[1:] for x in got} == expected
     assert len(got) == len(texts)
-    assert alignment.alignment_digest(aligned.where(F.lit(False))).count() == 0
+    aligned = alignment.align_tokens(docs, *files).collect()
+    assert {x.doc_id: (len(x.a_ids), len(x.b_ids), x.steps.count("|"), len(x.steps)) for x in aligned} == {i: e[:4] for i, e in expected.items()}
+    nothing = docs.where(F.lit(False))
+    assert alignment.alignment_digest(nothing, *files).count() == alignment.align_tokens(nothing, *files).count() == 0
 
 
 def test_galloping_finds_the_same_places_as_a_scan():
