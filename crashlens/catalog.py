@@ -7,7 +7,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import casualties as K
 from crashlens.plans import current as C
-from crashlens.plans import factors, forecast, history, release
+from crashlens.plans import duplicates, factors, forecast, history, offenders, release, roads, search_index, vehicles
 from crashlens.plans import models as M
 from crashlens.plans import narratives as N
 from crashlens.plans import profiles as P
@@ -98,4 +98,11 @@ QUERIES = {
     "public_person_release": release.public_person_release_job,
     "crash_factor_combinations": factors.crash_factor_combinations_job,
     "county_crash_forecast": forecast.county_crash_forecast_job,
+    "duplicate_crash_reports": duplicates.duplicate_crash_reports_job,
+    "expected_final_deaths": forecast.expected_final_deaths_job,
+    "dangerous_road_segments": roads.dangerous_road_segments_job,
+    "ranked_narrative_search": search_index.ranked_narrative_search_job,
+    "time_to_next_charge": offenders.time_to_next_charge_job,
+    "vehicle_crash_histories": vehicles.vehicle_crash_histories_job,
+    "staged_crash_rings": vehicles.staged_crash_rings_job,
 }

@@ -14,7 +14,7 @@ from crashlens.schema import CRASH_TABLES
 def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in (*CRASH_TABLES, "citations"):
+    for t in (*CRASH_TABLES, "citations", "vehicle_ids"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
