@@ -34,14 +34,16 @@ from crashlens.sources.tables import read_table
 #: Splits a text before byte pairs merge: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Where a text holds this string, it is one token.
+END_OF_TEXT = "<|endoftext|>"
 
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> tiktoken.Encoding:
-    """Byte-pair tokenizer from a file of ranks. Strings of special tokens are ordinary text."""
+    """Byte-pair tokenizer from a file of ranks, with the id after them for the end of a text."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def cut(tokens: int, size: int) -> list[tuple[int, int]]:
@@ -105,11 +107,11 @@ def pack_documents(
     fields += [T.StructField("ids", T.BinaryType())] * keep_ids
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(vocabulary).encode_ordinary
+        encode = tokenizer(vocabulary).encode
         for batch in small_batches(batches):
             index, out = [], []
             for i, text in enumerate(batch["text"]):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4").tobytes()
+                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], "<u4").tobytes()
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, size)):
                     own = ids[4 * start : 4 * (start + length)]
                     index.append(i)

@@ -48,17 +48,17 @@ def filter_captures(
     """One row per capture: (``id_col``, blocked, entries), with the active
     ``category:entry`` pairs that cover it, in order.
 
-    Null and malformed addresses, and captures without a time, are not blocked.
-    Repeated rows each get a row; rows with one id share their entries. Other
-    columns are ignored."""
+    Every capture is judged at its own time, also where pages were fetched several
+    times. Null and malformed addresses, and captures without a time, are not blocked.
+    Repeated rows each get a row; an empty table gives none. Other columns are ignored."""
     rows = captures.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(time_col).alias("at"))
-    keys = rows.select("id", "at", F.explode(covering_entries(F.col("url"))).alias("entry"))
+    keys = rows.select("url", "at", F.explode(covering_entries(F.col("url"))).alias("entry")).distinct()
     found = (
         keys.join(active_intervals(changes), "entry")
         .where((F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
-        .groupBy("id").agg(F.array_sort(F.collect_set(F.concat_ws(":", "category", "entry"))).alias("entries"))
+        .groupBy("url", "at").agg(F.array_sort(F.collect_set(F.concat_ws(":", "category", "entry"))).alias("entries"))
     )
-    return rows.select("id").join(found, "id", "left").select(
+    return rows.join(found, ["url", "at"], "left").select(
         F.col("id").alias(id_col), F.col("entries").isNotNull().alias("blocked"),
         F.coalesce("entries", F.array().cast("array<string>")).alias("entries"),
     )

@@ -171,7 +171,7 @@ def test_packing_places_every_token(spark):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    texts = [*ODD, *(prose(i, 20 * i) for i in range(1, 60))]
+    texts = [*ODD, "a <|endoftext|>  b<|endoftext|>", "<|endoftext|", *(prose(i, 20 * i) for i in range(1, 60))]
     got = packing.pack_documents(documents(spark, texts), f"{folder}/{packing.VOCABULARY}", size=128, keep_ids=True).collect()
     tokens, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(got, key=lambda r: (r.doc_id, r.piece)):
@@ -246,3 +246,27 @@ def test_lists_apply_as_of_the_fetch(spark):
         "page_id", "url", F.to_timestamp("day").alias("fetched_at"))
     got = {r.page_id: r.entries for r in url_filters.filter_captures(captures, changes).collect()}
     assert {k: v for k, v in got.items() if v} == {0: ["spam:example.com"], 4: ["adult:other.org/bad"]} and len(got) == len(pages)
+
+
+def test_captures_of_one_page_are_judged_at_their_own_time(spark):
+    changes = spark.sql("SELECT 'bad.org' AS entry, 'spam' AS category, true AS added, timestamp'2024-01-10' AS changed_at")
+    captures = spark.sql(
+        "SELECT CAST(id AS long) AS page_id, 'http://bad.org/a' AS url, CAST(at AS timestamp) AS fetched_at, 'x' AS entries"
+        " FROM VALUES (1, '2024-01-01'), (1, '2024-02-01'), (1, '2024-02-01'), (null, '2024-02-01') AS t(id, at)"
+    )
+    got = url_filters.filter_captures(captures, changes).collect()
+    assert sorted((str(r.page_id), r.blocked) for r in got) == [("1", False), ("1", True), ("1", True), ("None", True)]
+    assert url_filters.filter_captures(captures.limit(0), changes).count() == 0
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["one plain line", "two words", "Released under the MIT License."]])
+def test_tables_of_few_rows(spark, texts):
+    docs = documents(spark, texts)
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/{packing.VOCABULARY}"
+    assert [r.family for r in licences.find_licences(docs).collect()] == ["mit"] * (len(texts) == 3)
+    assert packing.pack_documents(docs, vocabulary).count() == len(texts)
+    assert secrets.scan_documents(docs).count() == len(texts)
+    assert fingerprints.add_fingerprints(docs, {"text": "mark"}).count() == len(texts)
+    assert jaccard.similar_components(docs).count() == len(texts)
+    assert language.predict_languages(docs, language.fit_languages(docs.withColumn("lang", F.lit("en"))), ["doc_id"]).count() == len(texts)
+    assert decontamination.find_leaks(docs, spark.createDataFrame([(1, "a b")], "item_id long, text string"), "doc_id").count() == 0

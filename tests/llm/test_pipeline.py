@@ -23,3 +23,20 @@ def test_rows_are_judged_by_themselves(spark, scratch_dir):
             (1, "[assign] river"), (1, "a quiet stone [assign]"), (1, "clean river and stone"),
             (None, "a letter from the harbor"), (2, "more"),
         ]], key=str)
+
+
+def test_all_stages_run_over_empty_tables_and_clashing_columns(spark, scratch_dir):
+    names = ["lang_pred", "score", "component_id", "blob", "spans", "id", "_blob", "key"]
+    rows = [(i, f"river stone {w} quiet", "en", 1) for i, w in enumerate(["amber", "amber", "cloud 7", "north maple orbit"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    docs = docs.selectExpr("*", *[f"'x' AS {n}" for n in names])
+    spark.createDataFrame([(1, "an item of some other words")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for name, table in (("full", docs), ("empty", docs.limit(0))):
+        kept = table
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, kept, scratch_dir)
+            assert kept.columns == docs.columns
+        packed = corpus_pipeline.STAGES[-1][1](spark, kept, scratch_dir)
+        assert {r.doc_id for r in packed.collect()} == ({0, 2, 3} if name == "full" else set())
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == {0, 2, 3}
