@@ -40,8 +40,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = language.fit_languages(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict_languages(docs, model, docs.columns)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    rows = numbered(docs)
+    unknown = language.predict_languages(rows, model, [ROW]).where(F.col("lang_pred") == language.UNKNOWN)
+    return rows_with_keys(rows, unknown.select(ROW), keep=False).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
