@@ -270,3 +270,16 @@ def test_tables_of_few_rows(spark, texts):
     assert jaccard.similar_components(docs).count() == len(texts)
     assert language.predict_languages(docs, language.fit_languages(docs.withColumn("lang", F.lit("en"))), ["doc_id"]).count() == len(texts)
     assert decontamination.find_leaks(docs, spark.createDataFrame([(1, "a b")], "item_id long, text string"), "doc_id").count() == 0
+
+
+@pytest.mark.parametrize("before", [0, 60, 600])
+def test_notices_get_their_own_family_also_in_long_lines(spark, before):
+    named = {
+        "Released under the ISC License.": "isc", "Released under the MIT License.": "mit", "Released under the Foo License.": None,
+        "This program is licensed under the GNU Affero General Public License, version 3.": "agpl",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd", "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa", "Licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd",
+        "Licensed under the Apache Software License, Version 1.1.": "apache-1.1", "All rights reserved.": "proprietary",
+    }
+    texts = [f"{prose(i, before)} {n} {prose(i + 50, before // 2)}" for i, n in enumerate(named)]
+    got = licences.find_licences(documents(spark, [*texts, *(prose(i, 90) for i in range(60))])).collect()
+    assert {(r.doc_id, r.family) for r in got} == {(i, f) for i, f in enumerate(named.values()) if f}
