@@ -7,7 +7,8 @@ from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import casualties as K
 from crashlens.plans import current as C
-from crashlens.plans import duplicates, factors, forecast, history, offenders, release, roads, search_index, vehicles
+from crashlens.plans import duplicates, factors, forecast, history, offenders, private_counts, rates
+from crashlens.plans import release, roads, search_index, vehicles
 from crashlens.plans import models as M
 from crashlens.plans import narratives as N
 from crashlens.plans import profiles as P
@@ -105,4 +106,6 @@ QUERIES = {
     "time_to_next_charge": offenders.time_to_next_charge_job,
     "vehicle_crash_histories": vehicles.vehicle_crash_histories_job,
     "staged_crash_rings": vehicles.staged_crash_rings_job,
+    "county_rate_changes": rates.county_rate_changes_job,
+    "private_crash_counts": private_counts.private_crash_counts_job,
 }
