@@ -25,12 +25,14 @@ def kth_smallest(
     value_col: str,
     rank: Callable[[Column], Column],
     widths: Sequence[int] = MICROSECOND_WIDTHS,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group, the value at 1-based position ``rank(n)`` of the ascending
     non-null values of integer column ``value_col``, where ``n`` is the
     group's number of such values (e.g. ``lambda n: F.ceil(n / 2)`` gives the
     lower median). Returns ``group_cols`` + ``value_col``; a null group value
-    is a group of its own.
+    is a group of its own. ``few_groups`` says that there are never more groups
+    than any executor can hold, such as counties: then no row is shuffled.
     """
     g = list(group_cols)
     keys = [f"__g{i}" for i in range(len(g))]
@@ -43,7 +45,7 @@ def kth_smallest(
         on = F.lit(True)
         for c, k in zip(g, keys):
             on = on & F.col(c).eqNullSafe(F.col(k))
-        cand = vals.join(s, on).where(F.col("__v") >= F.col("__lo"))
+        cand = vals.join(F.broadcast(s) if few_groups else s, on).where(F.col("__v") >= F.col("__lo"))
         if prev is not None:
             cand = cand.where(F.col("__v") < F.col("__lo") + F.lit(prev))
         bins = cand.groupBy(*g, "__lo", "__k", F.floor((F.col("__v") - F.col("__lo")) / w).alias("__b")).agg(

@@ -139,9 +139,17 @@ def orphan_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 # Exact repeats ---------------------------------------------------------------
+#: Length of a hash that stands for a longer text.
+HASH_DIGITS = 64
+
+
 def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows and distinct rows (nulls equal, text exact) of one table."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    """Rows and distinct rows (nulls equal, text exact) of one table.
+
+    Long texts are compared by a cryptographic hash, so that they stay where they are."""
+    short = lambda c: F.when(F.length(c) > HASH_DIGITS, F.sha2(c, 4 * HASH_DIGITS)).otherwise(F.col(c))
+    keys = [short(c).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes]
+    per_row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.agg(
         F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     ).select(

@@ -165,7 +165,7 @@ def reporting_delay_profile(crashes: DataFrame, late_hours: float = 720.0) -> Da
         F.max(hours).alias("max_delay_hours"),
         F.count(F.when(hours > late_hours, 1)).alias("late_reports"),
     )
-    median = kth_smallest(d, ["CNTY_ID"], "delay_us", lambda n: F.ceil(n / 2)).select(
+    median = kth_smallest(d, ["CNTY_ID"], "delay_us", lambda n: F.ceil(n / 2), few_groups=True).select(
         F.col("CNTY_ID").alias("__c"), (F.col("delay_us") / F.lit(3_600_000_000.0)).alias("median_delay_hours")
     )
     j = stats.join(median, stats["CNTY_ID"].eqNullSafe(median["__c"]), "left")

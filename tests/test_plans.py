@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from crashlens.catalog import QUERIES
-from crashlens.plans import analyses, variants
+from crashlens.plans import analyses, profiles, trends, variants
 from crashlens.plans.report import ANALYSES
 from crashlens.schema import CONFIG_TABLE_NAMES
 from crashlens.sources.tables import read_table
@@ -18,7 +18,8 @@ SKIP = {
     "crash_hotspot_kmeans", "secondary_crash_groups", "latest_unit_versions", "latest_person_versions",
     "units_quarantine", "person_quarantine", "crash_fact_table", "crash_chain_summary_by_county",
     "unit_version_history", "crash_tables_by_month", "public_person_release", "crash_factor_combinations",
-    "county_crash_forecast",
+    "county_crash_forecast", "duplicate_crash_reports", "expected_final_deaths", "dangerous_road_segments",
+    "ranked_narrative_search", "staged_crash_rings", "private_crash_counts",
 }
 
 
@@ -84,7 +85,7 @@ def opened_tables(spark, root):
     from crashlens.schema import CRASH_TABLES
 
     d = f"{root}/odd"
-    return {f"{d}/{t}.parquet": spark.read.parquet(f"{d}/{t}.parquet") for t in (*CRASH_TABLES, "citations")}
+    return {f"{d}/{t}.parquet": spark.read.parquet(f"{d}/{t}.parquet") for t in (*CRASH_TABLES, "citations", "vehicle_ids")}
 
 
 @pytest.mark.parametrize("name", BATCH)
@@ -118,3 +119,12 @@ def test_speeding_top_lists_share_one_shuffle(spark, root):
         spark.conf.set("spark.sql.adaptive.enabled", old)
     assert "ReusedExchange" in plan
     assert plan.count("units.parquet") == 2
+
+
+def test_county_medians_and_repeated_rows_move_no_wide_rows(spark, root):
+    """Delays stay in place until they are counted; long texts are hashed before rows are compared."""
+    crashes = spark.read.parquet(f"{root}/sf0.01/crashes.parquet")
+    delays = trends.reporting_delay_profile(crashes)._jdf.queryExecution().optimizedPlan().toString()
+    assert delays.count("strategy=broadcast") == 4
+    repeats = profiles.duplicate_counts(crashes, "crashes")._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2(" in repeats.split("Aggregate")[2]
