@@ -122,16 +122,18 @@ def fit_languages(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS
 ) -> LanguageModel:
     """Learn from about ``rows`` labelled texts, the same number for each
-    language where there are enough. Which texts depends on a hash of the text."""
+    language where there are enough. Which texts depends on a hash of the text; copies
+    of a text count once."""
     ship_package(labelled.sparkSession)
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = {r["lang"]: max(r["texts"], 1) for r in texts.collect()}
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, rows / len(counts) / n)).otherwise(share)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -283,3 +283,13 @@ def test_notices_get_their_own_family_also_in_long_lines(spark, before):
     texts = [f"{prose(i, before)} {n} {prose(i + 50, before // 2)}" for i, n in enumerate(named)]
     got = licences.find_licences(documents(spark, [*texts, *(prose(i, 90) for i in range(60))])).collect()
     assert {(r.doc_id, r.family) for r in got} == {(i, f) for i, f in enumerate(named.values()) if f}
+
+
+def test_copies_of_a_text_are_learnt_from_once(spark, monkeypatch):
+    """A text that fills nine tenths of the table; the driver gets it once."""
+    rows = [("river stone amber", "en")] * 900 + [(f"el {w} tranquilo", "es") for w in WORDS * 6] + [(f"the {w} is {i}", "en") for i, w in enumerate(WORDS)]
+    learnt = []
+    fit = language.fit_machine
+    monkeypatch.setattr(language, "fit_machine", lambda x, y: learnt.append(len(x)) or fit(x, y))
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert max(learnt) <= 2 * len(WORDS) + 1 and len(model.families) == 2
