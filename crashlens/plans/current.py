@@ -155,13 +155,12 @@ def units_daily_upsert(
 
     Batches are the rows of one UTC load date; a row replaces the current row
     of its key only with a greater ``LOAD_TS``. The commit log
-    (``root/applied``) records every applied date with its number of rows, so
-    a date that arrives late, or grew since it was applied, is applied on the
-    next run. The target is merge-on-read: a commit writes only its dates, each
+    (``root/applied``) records every applied date with its number of rows and
+    their checksum, so a date that arrives late, or changed since it was applied,
+    is applied on the next run. The target is merge-on-read: a commit writes only its dates, each
     reduced to the latest row per key, and readers resolve the latest row per
-    key over the committed batches. Every ``compact_every`` commits the target
-    is folded into a base snapshot, so a commit costs its batches, not the whole
-    table. A stopped run resumes at the first unapplied date; an interrupted
+    key over the committed batches. Every ``compact_every`` commits the
+    new batches are merged, so a commit costs its batches, not the whole table. A stopped run resumes at the first unapplied date; an interrupted
     commit is redone and its unrecorded folders are ignored (nothing is
     deleted). Rows with a null key go to a quarantine folder per commit, also
     recorded in the log.
@@ -174,13 +173,12 @@ def units_daily_upsert(
     log_path = f"{root}/applied"
     keys = list(UNIT_KEY)
     applied = _applied(spark, root)
-    done: dict[datetime.date, int] = {}
-    for r in sorted(applied, key=lambda r: r["commit"]):
-        done[r["load_date"]] = r["rows"]
+    done = {r["load_date"]: (r["rows"], r["checksum"]) for r in sorted(applied, key=lambda r: r["commit"])}
     commit = max((r["commit"] for r in applied), default=-1) + 1
     # One row per calendar day, bounded by the feed's span.
-    counts = {r["d"]: r["count"] for r in units.groupBy(_load_date().alias("d")).count().collect()}
-    pending = sorted(d for d, n in counts.items() if done.get(d) != n)
+    dates = units.groupBy(_load_date().alias("d")).agg(F.count("*"), F.sum(F.hash(*units.columns).cast("long"))).collect()
+    found = {d: (rows, checksum) for d, rows, checksum in dates}
+    pending = sorted(d for d, content in found.items() if done.get(d) != content)
     dates_per_commit = dates_per_commit or max(1, len(pending))
     commits = 0
     for i in range(0, len(pending), dates_per_commit):
@@ -198,8 +196,8 @@ def units_daily_upsert(
         by_date = latest_versions(batch.where(ok).withColumn("__date", _load_date()), [*keys, "__date"])
         target = write_batch(by_date.drop("__date"), f"{root}/target", commit)
         spark.createDataFrame(
-            [(d, target, quarantine, commit, counts[d]) for d in chunk],
-            "load_date date, target string, quarantine string, commit int, rows long",
+            [(d, target, quarantine, commit, *found[d]) for d in chunk],
+            "load_date date, target string, quarantine string, commit int, rows long, checksum long",
         ).write.mode("append").parquet(log_path)
         if (commit + 1) % compact_every == 0:
             compact(

@@ -31,6 +31,7 @@ from pyspark.sql import Window
 
 from crashlens.deploy import ship_package
 from crashlens.operators.versions import latest_versions
+from crashlens.sources.storage import path_exists
 from crashlens.streaming.batchlog import (
     BATCH_COL,
     compact,
@@ -42,7 +43,7 @@ from crashlens.streaming.batchlog import (
 
 US_PER_MINUTE = 60_000_000
 
-#: Micro-batches between two snapshots of an output log.
+#: Micro-batches between two merges of an output log.
 COMPACT_EVERY = 100
 
 
@@ -61,11 +62,13 @@ def _start(
     df: DataFrame, checkpoint: str, handler, mode: str = "update", available_now: bool = True,
     state_partitions: int = 8,
 ) -> StreamingQuery:
-    """Start a foreachBatch query. The number of state partitions of a
+    """Start a query that hands its batches to ``handler`` or, if that is a
+    folder, appends them there as files. The number of state partitions of a
     stateful query is fixed when it first starts (and kept in its checkpoint);
     choose it for the largest feed and cluster the stream is to grow to."""
     spark = df.sparkSession
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    w = w.format("parquet").option("path", handler) if isinstance(handler, str) else w.foreachBatch(handler)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
@@ -81,8 +84,15 @@ def _drain(q: StreamingQuery) -> None:
         raise q.exception()
 
 
+def _appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that a stream has appended to ``folder`` so far."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def _compact_in_turn(batch: DataFrame, batch_id: int, log: str, schema: StructType, resolve) -> None:
-    """Before every ``COMPACT_EVERY``-th batch, fold the earlier ones into a snapshot."""
+    """Before every ``COMPACT_EVERY``-th batch, merge those since the last time."""
     if batch_id and batch_id % COMPACT_EVERY == 0:
         compact(batch.sparkSession, log, schema, resolve)
 
@@ -128,7 +138,7 @@ def hourly_crash_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def compact_hourly_crash_counts(spark: SparkSession, out: str) -> int:
-    """Fold the published updates into a base snapshot (one row per hour)."""
+    """Merge the updates published since the last merge (one row per hour)."""
     return compact(spark, f"{out}/log", HOURLY_SCHEMA, _latest_hours)
 
 
@@ -361,15 +371,15 @@ def start_fatal_unit_alerts(
         F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull() & (F.col("DEATH_CNT") > 0)
     ).select("CRASH_ID", "UNIT_NBR", F.coalesce(F.unix_micros("LOAD_TS"), F.lit(NO_TIME)).alias("t"), "DEATH_CNT")
     first = deaths.groupBy("CRASH_ID", "UNIT_NBR").applyInPandasWithState(
-        _first_alert, ALERT_ROWS, ALERTED, "update", GroupStateTimeout.NoTimeout
+        _first_alert, ALERT_ROWS, ALERTED, "append", GroupStateTimeout.NoTimeout
     )
     load_ts = F.when(F.col("t") != NO_TIME, F.timestamp_micros("t")).alias("LOAD_TS")
     alerts = first.select("CRASH_ID", "UNIT_NBR", load_ts, "DEATH_CNT")
-    return _start(alerts, f"{out}/checkpoint", _log_writer(f"{out}/alerts", ALERT_SCHEMA, lambda rows: rows), **kw)
+    return _start(alerts, f"{out}/checkpoint", f"{out}/alerts", mode="append", **kw)
 
 
 def fatal_unit_alerts_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_log(spark, f"{out}/alerts", ALERT_SCHEMA).drop(BATCH_COL)
+    return _appended(spark, f"{out}/alerts", ALERT_SCHEMA)
 
 
 def run_fatal_unit_alerts(spark, source: str, schema: StructType, out: str) -> DataFrame:
@@ -391,6 +401,7 @@ def start_units_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
         _compact_in_turn(batch, batch_id, target, schema, lambda rows: latest_versions(rows, keys))
+        _compact_in_turn(batch, batch_id, quarantine, schema, lambda rows: rows)
         batch.persist()  # two tables come from one read
         try:
             write_batch(batch.where(~ok), quarantine, batch_id)
@@ -411,7 +422,7 @@ def units_upsert_quarantine(spark: SparkSession, out: str, schema: StructType) -
 
 
 def compact_units_upsert(spark: SparkSession, out: str, schema: StructType) -> int:
-    """Fold the merged batches into a base snapshot (one row per vehicle)."""
+    """Merge the batches written since the last merge (one row per vehicle)."""
     return compact(spark, f"{out}/target", schema, lambda rows: latest_versions(rows, ["CRASH_ID", "UNIT_NBR"]))
 
 
@@ -448,21 +459,20 @@ def start_charge_crash_match(
     matches = arrived.select("*", part).join(reports, ["CRASH_ID", "part"]).select(
         *MATCH_SCHEMA.names[:-1], F.greatest("LOAD_TS", "RPT_RECEIVED_TS").alias("matched_ts")
     )
-    every = lambda rows: rows
     return (
-        _start(matches, f"{out}/checkpoint", _log_writer(f"{out}/matches", MATCH_SCHEMA, every), mode="append", **kw),
-        _start(arrived, f"{out}/charges_checkpoint", _log_writer(f"{out}/charges", CHARGE_SCHEMA, every), mode="append", **kw),
+        _start(matches, f"{out}/checkpoint", f"{out}/matches", mode="append", **kw),
+        _start(arrived, f"{out}/charges_checkpoint", f"{out}/charges", mode="append", **kw),
     )
 
 
 def charge_crash_match_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_log(spark, f"{out}/matches", MATCH_SCHEMA).drop(BATCH_COL)
+    return _appended(spark, f"{out}/matches", MATCH_SCHEMA)
 
 
 def waiting_charges(spark: SparkSession, out: str) -> DataFrame:
     """Charges that arrived before their crash report, which is still to come."""
-    matched = read_log(spark, f"{out}/matches", MATCH_SCHEMA).select("CRASH_ID").distinct()
-    return read_log(spark, f"{out}/charges", CHARGE_SCHEMA).drop(BATCH_COL).join(matched, "CRASH_ID", "left_anti")
+    matched = _appended(spark, f"{out}/matches", MATCH_SCHEMA).select("CRASH_ID").distinct()
+    return _appended(spark, f"{out}/charges", CHARGE_SCHEMA).join(matched, "CRASH_ID", "left_anti")
 
 
 def run_charge_crash_match(

@@ -141,6 +141,14 @@ def test_daily_upsert_applies_earlier_and_grown_dates(spark, root, scratch_dir):
     assert current.units_upsert_quarantine(spark, scratch_dir).count() == nulls
 
 
+def test_daily_upsert_applies_dates_whose_rows_were_replaced(spark, root, scratch_dir):
+    units = read_table(spark, f"{root}/odd", "units")
+    current.units_daily_upsert(spark, units.withColumn("LOAD_TS", F.date_trunc("day", "LOAD_TS")), scratch_dir)
+    final = current.units_daily_upsert(spark, units, scratch_dir)
+    expected = current.latest_unit_versions(units)
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
+
 def test_csv_result_reads_back_every_text(spark, scratch_dir):
     # Made-up values that CSV readers tend to change.
     values = ["", None, "a\nb", "a\r\nb", ' "quoted" ', "\\", "a,b", "  ", "NULL", '"', "x\\"]

@@ -10,7 +10,7 @@ from crashlens.functions.time import hour_start
 from crashlens.operators.versions import latest_versions
 from crashlens.sources.tables import read_table
 from crashlens.streaming import jobs
-from crashlens.streaming.batchlog import latest_base
+from crashlens.streaming.batchlog import compact, latest_per_key, live_runs, new_batches, read_log, write_batch
 
 
 def _arrive(df, order_col, folder, n_files):
@@ -112,10 +112,36 @@ def test_logs_are_compacted_in_turn(spark, root, scratch_dir, monkeypatch):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     units = read_table(spark, f"{root}/odd", "units")
     out = _two_phase(spark, units, "LOAD_TS", scratch_dir, jobs.start_units_upsert)
-    assert latest_base(spark, f"{out}/target")[0] == 3
+    assert live_runs(spark, f"{out}/target")[0].upto == 3
     _same(jobs.units_upsert_result(spark, out, units.schema), latest_versions(units, ["CRASH_ID", "UNIT_NBR"]))
 
 
+def test_a_long_log_rewrites_and_lists_little(spark, scratch_dir):
+    log, seen, written = f"{scratch_dir}/log", 34, 0
+    for n in range(seen):
+        if n and n % 2 == 0:
+            compact(spark, log, spark.range(1).schema, lambda rows: rows)
+            written += spark.read.parquet(live_runs(spark, log)[0].path).count()
+        write_batch(spark.range(n, n + 1), log, n)
+    write_batch(spark.range(n, n + 1), log, n)  # the last batch is done again
+    runs = live_runs(spark, log)
+    assert [(r.number, r.after, r.upto) for r in runs] == [(16, 0, 31)]
+    assert list(new_batches(spark, log, runs)) == [32, 33]
+    assert written <= seen * 4  # a copy at every merge would write 272 rows
+    assert sorted(map(tuple, read_log(spark, log, spark.range(1).schema).collect())) == [(n, n) for n in range(seen)]
+
+
+def test_runs_keep_the_latest_row_of_a_key(spark, scratch_dir):
+    log, schema = f"{scratch_dir}/log", "k long, v long"
+    rows = lambda n: spark.createDataFrame([(n % 3, n), (9, n)], schema)
+    for n in range(7):
+        write_batch(rows(n), log, n)
+        compact(spark, log, rows(0).schema, lambda found: latest_versions(found, ["k"], "_batch"))
+    assert len(live_runs(spark, log)) == 3
+    got = latest_per_key(read_log(spark, log, rows(0).schema), ["k"]).collect()
+    assert sorted(map(tuple, got)) == [(0, 6), (1, 4), (2, 5), (9, 6)]
+
+
 def test_sessions_stitch_across_midnight(spark, scratch_dir):
     # Made-up county bursts: one crossing midnight, one short, one isolated.
     base = dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
