@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 _MARKS = r"\\*(?:<turn |</turn>|<next>)"
 _END = "\n</turn>\n"
 _NEXT = "\n<next>\n"
+#: Long arrays and texts are worked on in pieces of so many elements, as each step copies or
+#: rereads its piece: time then grows with the number of turns, not with its square.
+STRIDE = 256
 
 
 def escape(text: Column) -> Column:
@@ -34,6 +37,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?<!\\)\\({_MARKS})", "$1")
 
 
+def _strides(values: Column) -> Column:
+    """``values`` in arrays of at most ``STRIDE``; the last one may be empty."""
+    starts = F.sequence(F.lit(0), (F.size(values) / STRIDE).cast("int"))
+    return F.transform(starts, lambda k: F.slice(values, k * STRIDE + 1, F.lit(STRIDE)))
+
+
+def _sums_before(numbers: Column, first: Column) -> Column:
+    """For each number, ``first`` and all numbers before it added up."""
+    start = F.struct(first.alias("at"), F.array().cast("array<int>").alias("sums"))
+    step = lambda acc, n: F.struct((acc.at + n).alias("at"), F.concat(acc.sums, F.array(acc.at)).alias("sums"))
+    return F.aggregate(numbers, start, step, lambda acc: acc.sums)
+
+
 def format_chats(
     turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
     trained_role: str = "assistant",
@@ -82,17 +98,16 @@ def format_chats(
         return F.concat(F.array(plain(head)), texts, F.array(plain(F.lit(_END))))
 
     joined = blocks.select("id", F.flatten(F.transform("blocks", parts)).alias("parts"))
-    none = F.array().cast("array<struct<start:int,length:int>>")
-
-    def advance(acc: Column, p: Column) -> Column:
-        size = F.length(p.text)
-        span = F.array(F.struct(acc.at.alias("start"), size.alias("length")))
-        return F.struct((acc.at + size).alias("at"), F.when(p.learn, F.concat(acc.spans, span)).otherwise(acc.spans).alias("spans"))
-
-    spans = F.aggregate("parts", F.struct(F.lit(0).alias("at"), none.alias("spans")), advance, lambda acc: acc.spans)
+    length = lambda p: F.length(p.text)
+    pieces = _strides(F.col("parts"))
+    sizes = F.transform(pieces, lambda own: F.aggregate(own, F.lit(0), lambda total, p: total + length(p)))
+    places = F.zip_with(pieces, _sums_before(sizes, F.lit(0)), lambda own, first: _sums_before(F.transform(own, length), first))
+    spans = F.zip_with(
+        "parts", F.flatten(places), lambda p, at: F.when(p.learn, F.struct(at.alias("start"), length(p).alias("length")))
+    )
     return joined.select(
         F.col("id").alias(id_col), F.array_join(F.transform("parts", lambda p: p.text), "").alias("formatted"),
-        spans.alias("loss_spans"),
+        F.filter(spans, lambda s: s.isNotNull()).alias("loss_spans"),
     )
 
 
@@ -112,9 +127,17 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, as it was before formatting."""
-    return F.array_join(
-        F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s.start + 1, s.length))), ""
+    first = lambda own: F.get(own, F.lit(0)).start
+    end = lambda own: F.element_at(own, -1).start + F.element_at(own, -1).length
+    near = F.transform(
+        F.filter(_strides(loss_spans), lambda own: F.size(own) > 0),
+        lambda own: F.struct(
+            own.alias("spans"), first(own).alias("first"),
+            F.substring(formatted, first(own) + 1, end(own) - first(own)).alias("text"),
+        ),
     )
+    texts = lambda x: F.transform(x.spans, lambda s: unescape(F.substring(x.text, s.start - x.first + 1, s.length)))
+    return F.array_join(F.transform(near, lambda x: F.array_join(texts(x), "")), "")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
