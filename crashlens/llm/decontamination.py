@@ -32,6 +32,8 @@ RADIUS = 24
 BLOCKS = 8
 #: Characters of benchmark items that one pass over the documents looks for.
 PASS_CHARS = 4_000_000
+#: Windows that are fingerprinted at once, or as many as the item has words if that is more.
+STEP = 16_384
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(1)
 
@@ -45,10 +47,28 @@ def simhashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(sums[starts + size] - sums[starts] > 0, axis=1)
 
 
-def likeness(a: Counter, b: Counter) -> float:
-    """Cosine of two weighted sets of shingles."""
-    shared = sum(n * b[x] for x, n in a.items())
-    return shared / (sum(n * n for n in a.values()) * sum(n * n for n in b.values())) ** 0.5
+def squares(hashes: np.ndarray, size: int) -> np.ndarray:
+    """For each window of ``size`` shingles, the sum of their squared numbers."""
+    counts = Counter(hashes[:size].tolist())
+    total = sum(n * n for n in counts.values())
+    sums = [total]
+    for old, new in zip(hashes.tolist(), hashes[size:].tolist()):
+        total -= 2 * counts[old] - 1
+        counts[old] -= 1
+        total += 2 * counts[new] + 1
+        counts[new] += 1
+        sums.append(total)
+    return np.array(sums, np.float64)
+
+
+def window_ranges(places: np.ndarray, size: int, last: int) -> Iterator[tuple[int, int]]:
+    """(first, last) start of the windows of ``size`` that hold one of the sorted
+    ``places``, in ranges of at most ``max(size, STEP)`` windows."""
+    low, high = np.clip(places - size + 1, 0, last), np.minimum(places, last)
+    cuts = np.flatnonzero(low[1:] > high[:-1] + 1) + 1
+    for a, b in zip(low[np.r_[0, cuts]].tolist(), high[np.r_[cuts - 1, -1]].tolist(), strict=True):
+        for start in range(a, b + 1, max(size, STEP)):
+            yield start, min(b, start + max(size, STEP) - 1)
 
 
 class ItemIndex:
@@ -63,7 +83,7 @@ class ItemIndex:
                     own = words[bounds[i] : bounds[i + 1]]
                     found[row + i] = shingles(own, np.array([0, len(own)]), WORDS)[0]
         self.ids = [ids[i] for i in found]
-        self.weights = [Counter(s.tolist()) for s in found.values()]
+        self.weights = [np.unique(s, return_counts=True) for s in found.values()]
         self.sizes = np.array([len(s) for s in found.values()], np.int64)
         prints = [simhashes(s, np.array([0]), len(s))[0] for s in found.values()]
         self.prints = np.array(prints, np.uint8).reshape(-1, BLOCKS)
@@ -90,22 +110,28 @@ class ItemIndex:
         for size, places in around.items():
             # A text shorter than the item is a window of its own.
             size_here, last = min(size, len(hashes)), max(0, len(hashes) - size)
-            at = np.array(sorted(places))
-            reach = np.unique(np.clip(at[:, None] - np.arange(size), 0, last))
-            prints = np.concatenate([simhashes(hashes[a : b + size_here], np.arange(b - a + 1)[own - a], size_here)
-                                     for own in np.split(reach, np.flatnonzero(np.diff(reach) > size) + 1)
-                                     for a, b in [(own[0], own[-1])]])
             items = np.flatnonzero(self.sizes == size)
-            close = np.zeros((len(reach), len(items)), bool)
-            for b in range(BLOCKS):
-                close |= self.near[b][:, items][prints[:, b]]
-            window, item = np.nonzero(close)
-            apart = _BITS[prints[window] ^ self.prints[items[item]]].sum(1)
-            for w, i in zip(window[apart <= RADIUS].tolist(), items[item[apart <= RADIUS]].tolist(), strict=True):
-                start = int(reach[w])
-                score = likeness(self.weights[i], Counter(hashes[start : start + size_here].tolist()))
-                if score >= similarity and (score, -start) > (best.get(i, (0.0, 0))[0], -best.get(i, (0.0, 0))[1]):
-                    best[i] = score, start
+            for first, end in window_ranges(np.array(sorted(places)), size, last):
+                own = hashes[first : end + size_here]
+                prints = simhashes(own, np.arange(end - first + 1), size_here)
+                close = np.zeros((len(prints), len(items)), bool)
+                for b in range(BLOCKS):
+                    close |= self.near[b][:, items][prints[:, b]]
+                window, item = np.nonzero(close)
+                near = _BITS[prints[window] ^ self.prints[items[item]]].sum(1) <= RADIUS
+                window, item = window[near], items[item[near]]
+                lengths = squares(own, size_here) if len(window) else None
+                for i in np.unique(item).tolist():
+                    starts = window[item == i]
+                    # Shared weight: each shingle of the window adds its number in the item.
+                    known, numbers = self.weights[i]
+                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    shared = np.r_[0, np.cumsum(np.where(known[at] == own, numbers[at], 0))]
+                    scores = (shared[starts + size_here] - shared[starts]) / np.sqrt(lengths[starts] * (numbers**2).sum())
+                    k = int(np.argmax(scores))
+                    found = float(scores[k]), -(first + int(starts[k]))
+                    if found[0] >= similarity and (i not in best or found > (best[i][0], -best[i][1])):
+                        best[i] = found[0], -found[1]
         return best
 
 
