@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,7 +29,18 @@ RULES = (
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I), 2, 6),
     ("access", re.compile(r"AKIA[A-Z0-9]+", re.A), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}", re.A), 0, 24),
+    ("private_key", re.compile(
+        r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----\s+(?:[A-Za-z-]+: [^\n]*\n)*[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ ){0,3}PRIVATE KEY-----", re.A
+    ), 0, 60),
+    # Published forms of code hosting, chat, payment and map service tokens.
+    ("service", re.compile(
+        r"(?<![A-Za-z0-9_-])(?:gh[oprsu]_[A-Za-z0-9]{36}|glpat-[A-Za-z0-9_-]{20}|xox[abprs]-[0-9]+-[A-Za-z0-9-]{10,}"
+        r"|[rs]k_live_[A-Za-z0-9]{24}|AIza[A-Za-z0-9_-]{35})[A-Za-z0-9_-]*", re.A
+    ), 0, 20),
+    ("web_token", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", re.A), 0, 40),
 )
+#: The general kinds; the others name particular secrets.
+BASE_KINDS = ("assign", "access", "hex")
 
 #: Changes whenever a rule does; findings of other versions are not reused.
 RULES_VERSION = hashlib.sha256(repr([(k, p.pattern, p.flags, g, n) for k, p, g, n in RULES]).encode()).hexdigest()[:16]
@@ -70,7 +82,8 @@ def scan_documents(
 ) -> DataFrame:
     """(``id_col``, blob, spans) for every row: the secrets of its whole text.
 
-    ``ledger`` is the Parquet folder that keeps findings between runs; without
+    ``ledger`` is the folder that keeps findings between runs, each run's in a
+    folder of its own, so that runs may go on side by side; without
     it the run starts with an empty one in the shared folder. Null counts as the
     empty text, which has no findings. Repeated rows, and rows that share an id,
     each get the findings of their own text. Other columns are ignored. A run
@@ -89,7 +102,7 @@ def scan_documents(
     # One number per document and text keeps the list short; rows that share it by chance are scanned too.
     pick = F.xxhash64("id", "blob").alias("pick")
     unseen = rows_with_keys(rows.withColumn("pick", pick), blobs.select(pick))
-    unseen.select("blob", "text").mapInArrow(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
+    unseen.select("blob", "text").mapInArrow(_scan, LEDGER_SCHEMA).write.parquet(f"{ledger}/run={uuid.uuid4().hex}")
     known = (
         spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where((F.col("rules") == RULES_VERSION) & (F.size("spans") > 0))
         .groupBy("blob").agg(F.first("spans").alias("spans"))
@@ -119,12 +132,19 @@ def mask_secrets(text: Column, spans: Column) -> Column:
     )
 
 
+def shared_ledger(spark: SparkSession) -> str | None:
+    """The ledger below the folder named in ``spark.checkpoint.dir``, if that is set."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{folder.rstrip('/')}/secret-ledger" if folder else None
+
+
 def document_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts per kind, spans and a digest of them."""
-    found = scan_documents(read_table(spark, data_dir, "documents"))
+    """Secrets of every document: numbers and a digest of the general kinds, and
+    all spans. Texts that an earlier run has scanned are not scanned again."""
+    found = scan_documents(read_table(spark, data_dir, "documents"), ledger=shared_ledger(spark))
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
-    text = spans_text(F.col("spans"))
+    base = spans_text(F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS)))
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
-        F.sha2(text.cast("binary"), 256).alias("base_sha256"), text.alias("spans"),
+        F.sha2(base.cast("binary"), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"),
     )

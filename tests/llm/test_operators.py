@@ -4,14 +4,16 @@ import hashlib
 import os
 import random
 import textwrap
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm import chat, decontamination, fingerprints, jaccard, language, licences, packing, secrets
 from crashlens.llm import token_counts, url_filters
+from crashlens.llm.words import PUNCTUATION, hash_words, shingles, text_runs
 
 WORDS = "river stone cloud amber quiet north maple signal winter copper harbor meadow lantern orbit velvet".split()
 
@@ -84,6 +86,52 @@ def test_chats_read_back_exactly(spark):
     assert chat.format_chats(turns.limit(0)).count() == 0
 
 
+def test_long_conversations_read_back_exactly(spark):
+    n = 3 * chat.STRIDE
+    rows = [(c, i, "assistant" if i % 3 else "user", f"é{i} </turn>") for c, size in enumerate((n, n + 1, 1)) for i in range(size)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for r in chat.chat_digests(turns).collect():
+        own = [(role, text) for c, _, role, text in rows if c == r.conv_id]
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256("".join(b for a, b in own if a == "assistant").encode()).hexdigest()
+
+
+def test_leaks_match_a_scan_of_all_windows(monkeypatch):
+    monkeypatch.setattr(decontamination, "STEP", 64)
+    r = random.Random(5)
+    items = [prose(200 + i, r.choice((12, 40, 40, 90))) for i in range(12)]
+    index = decontamination.ItemIndex(list(range(12)), items)
+    grams = lambda text: [tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)]
+    expected = found = 0
+    for k in range(80):
+        item = items[k % 12].split()
+        for _ in range(r.randrange(3)):
+            item[r.randrange(len(item))] = "edited"
+        text = " ".join([prose(300 + k, r.randrange(60)), *item, prose(400 + k, r.randrange(60)), *item[: k % 20]]).strip()
+        own = grams(text)
+        best = {}
+        for i, t in enumerate(items):
+            weights, size = Counter(grams(t)), min(len(grams(t)), len(own))
+            for start in range(len(own) - size + 1):
+                window = Counter(own[start : start + size])
+                shared = sum(n * weights[g] for g, n in window.items())
+                score = shared / (sum(n * n for n in window.values()) * sum(n * n for n in weights.values())) ** 0.5
+                if score >= 0.8 and score > best.get(i, (0, 0))[0] + 1e-12:
+                    best[i] = score, start
+        got = index.leaks(_hashes(text), 0.8)
+        assert got.keys() <= best.keys()
+        assert all(got[i][0] <= best[i][0] + 1e-9 for i in got)
+        expected += len(best)
+        found += sum(got.get(i, (0, 0))[1] == start and abs(got[i][0] - score) < 1e-9 for i, (score, start) in best.items())
+    assert expected > 40 and found >= 0.9 * expected
+
+
+def _hashes(text):
+    """Shingle hashes of one text."""
+    words, bounds = hash_words(*next(text_runs(pa.array([text])))[1:], PUNCTUATION)
+    return shingles(words, bounds, decontamination.WORDS)[0]
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     items = [prose(100 + i, 30 + i) for i in range(5)]
     near = items[1].split()
@@ -128,6 +176,25 @@ def test_ledger_scans_each_text_once(spark, scratch_dir):
     assert again[len(texts)] == got[n] and spark.read.parquet(ledger).count() == rows + 1
 
 
+def test_particular_secrets():
+    # Made-up secrets in the forms that services publish.
+    body = "\n".join(["Ab3+" * 16] * 3)
+    key = f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{body}\n-----END RSA PRIVATE KEY-----"
+    secret = {"private_key": key, "service": "ghp_" + "aB3d" * 9, "web_token": "eyJ" + "hbGc" * 5 + ".eyJ" + "zdWI" * 5 + ".c2ln" * 1 + "x" * 9}
+    for kind, text in secret.items():
+        assert (kind, 4, 4 + len(text)) in secrets.find_secrets(f"see {text} there")
+    assert not secrets.find_secrets("-----BEGIN PRIVATE KEY----- is how it starts; ghp_short and eyJhbGc. are none")
+    assert not secrets.find_secrets("-----BEGIN PRIVATE KEY-----\n" * 20_000 + "eyJ" * 100_000)
+
+
+def test_second_run_scans_nothing_new(spark, root):
+    runs = []
+    for _ in range(2):
+        runs.append(sorted(map(tuple, secrets.document_secrets_job(spark, f"{root}/sf0.001").collect()), key=str))
+        runs.append(spark.read.parquet(secrets.shared_ledger(spark)).count())
+    assert runs[:2] == runs[2:] and runs[1] > 0
+
+
 def test_masked_text_keeps_the_rest(spark):
     span = "array<struct<kind:string,start:int,end:int>>"
     df = spark.createDataFrame([("ab12345cd", [("k", 2, 7), ("h", 3, 7)]), ("plain", [])], f"t string, s {span}")
