@@ -7,7 +7,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import casualties as K
 from crashlens.plans import current as C
-from crashlens.plans import duplicates, factors, forecast, history, offenders, private_counts, rates
+from crashlens.plans import duplicates, factors, forecast, history, nearest, offenders, private_counts, rates
 from crashlens.plans import release, roads, search_index, vehicles
 from crashlens.plans import models as M
 from crashlens.plans import narratives as N
@@ -102,6 +102,7 @@ QUERIES = {
     "duplicate_crash_reports": duplicates.duplicate_crash_reports_job,
     "expected_final_deaths": forecast.expected_final_deaths_job,
     "dangerous_road_segments": roads.dangerous_road_segments_job,
+    "nearest_earlier_crashes": nearest.nearest_earlier_crashes_job,
     "ranked_narrative_search": search_index.ranked_narrative_search_job,
     "time_to_next_charge": offenders.time_to_next_charge_job,
     "vehicle_crash_histories": vehicles.vehicle_crash_histories_job,
