@@ -18,18 +18,20 @@ reaches a threshold; a component is everything that links reach. The join
    link per document, not all pairs;
 5. joins the links into components.
 
-A neighbourhood of any size is split into blocks of bounded bytes, and every
-pair of blocks is a task of its own.
+A neighbourhood of any size is split into blocks of bounded bytes. Where it has
+several, all its documents first meet a few hubs among them, which connects most
+of a family of near copies. The blocks then meet only for documents that are not
+yet connected: with each other and with the largest connected part.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -47,6 +49,8 @@ GROUPS = 64
 MISS = 1e-6
 #: Bounds of one block of a neighbourhood: documents, and shingles of all of them.
 BLOCK_ROWS, BLOCK_SHINGLES = 2000, 2_000_000
+#: Documents of a large neighbourhood that all its others are compared with first.
+HUBS = 8
 #: Points of a leaf and children of a node.
 FANOUT = 16
 
@@ -170,7 +174,8 @@ class CountTree:
 def link_forest(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect everything connected among ``sets`` (sorted hashes).
 
-    With both sides 0 and 1 present, only pairs across the sides are compared."""
+    With two sides present, only pairs across the sides are compared. Sets of
+    side 2 are known to be connected to each other."""
     sizes = np.array([len(s) for s in sets])
     if len(sets) == 2:
         return [(0, 1)] if linked(sets[0], sets[1], percent) else []
@@ -181,6 +186,9 @@ def link_forest(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[
     inner = np.flatnonzero(side == side.max())
     tree = CountTree(points[inner])
     root = list(range(len(sets)))
+    connected = np.flatnonzero(side == 2).tolist()
+    for i in connected:
+        root[i] = connected[0]
 
     def top(x: int) -> int:
         while root[x] != x:
@@ -243,6 +251,68 @@ def _pairs(links: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
     )
 
 
+def _blocks(rows: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(rows / BLOCK_ROWS), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _compared(tasks: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (src, dst) found in tasks (key, low, high), whose documents (id, side) are in ``rows``."""
+    id_type = rows.schema["id"].dataType
+    sets = rows_with_keys(rows, tasks.select("id")).mapInArrow(
+        _sets(words), T.StructType([T.StructField("id", id_type), T.StructField("set", T.BinaryType())])
+    )
+    return (
+        tasks.join(sets, "id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+        .mapInArrow(_links(percent, to_arrow_type(id_type)),
+                    T.StructType([T.StructField(c, id_type) for c in ("src", "dst")]))
+    )
+
+
+def _hub_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links between the documents of large neighbourhoods and the hubs of each.
+
+    The hubs are those with the lowest hashes, so that neighbourhoods of one family share many."""
+    lowest = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id"), "id"))
+    hubs = members.withColumn("nth", lowest).where(F.col("nth") <= HUBS)
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    task = lambda df, low, side: df.select("key", low.alias("low"), F.lit(-1).alias("high"), F.lit(side).alias("side"), "id")
+    tasks = task(members, block, 1).unionByName(task(hubs, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), 0))
+    return materialize(compare(materialize(tasks, "similar-components")), "similar-components")
+
+
+def _open_tasks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Tasks for all pairs of a neighbourhood that ``links`` don't connect yet.
+
+    Blocks of documents outside the largest connected part meet each other and
+    the blocks of that part, which don't meet among themselves."""
+    large = members.where("blocks > 1").join(connected_components(links), F.col("id") == F.col("vertex"), "left").select(
+        "key", "id", "n_shingles", F.coalesce("component", "id").alias("component")
+    )
+    parts = large.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")
+    )
+    large = materialize(
+        large.join(parts.where("parts > 1"), "key")
+        .select("key", "id", "n_shingles", (F.col("component") == F.col("largest")).alias("joined")),
+        "similar-components",
+    )
+    size = lambda side: _blocks(F.count_if(side), F.sum(F.when(side, F.col("n_shingles")).otherwise(0)))
+    sizes = large.groupBy("key").agg(size(~F.col("joined")).alias("outer"), size(F.col("joined")).alias("inner"))
+    small = members.where("blocks = 1").select(
+        "key", "id", F.lit(False).alias("joined"), F.lit(1).alias("outer"), F.lit(0).alias("inner")
+    )
+    joined, outer, inner = F.col("joined"), F.col("outer"), F.col("inner")
+    own = F.pmod(F.xxhash64("id"), F.when(joined, inner).otherwise(outer)) + F.when(joined, outer).otherwise(0)
+    others = F.when(joined, outer).otherwise(outer + inner)
+    tasks = (
+        large.join(sizes, "key").select(small.columns).unionByName(small)
+        .withColumn("own", own.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                F.when(joined, 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"), "id")
+    )
+    return materialize(tasks, "similar-components")
+
+
 def similar_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -283,26 +353,12 @@ def similar_components(
         .where("rows > 1")
         .groupBy("rows", "members", "shingles").agg(F.min("key").alias("key"))
     )
-    blocks = F.greatest(F.ceil(F.col("rows") / BLOCK_ROWS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
     members = materialize(
-        signed.join(shared.select("key", blocks.cast("int").alias("blocks")), "key").select("key", "blocks", "id"),
-        "similar-components",
-    )
-    sets = rows_with_keys(rows, members.select("id")).mapInArrow(
-        _sets(words), T.StructType([T.StructField("id", id_type), T.StructField("set", T.BinaryType())])
-    )
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tasks = (
-        members.withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                (F.col("own") > F.col("other")).cast("int").alias("side"), "id")
-    )
-    links = (
-        tasks.join(sets, "id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-        .mapInArrow(_links(percent, to_arrow_type(id_type)),
-                    T.StructType([T.StructField(c, id_type) for c in ("src", "dst")]))
+        signed.join(shared.select("key", _blocks(F.col("rows"), F.col("shingles")).alias("blocks")), "key"), "similar-components"
     )
+    compare = lambda tasks: _compared(tasks, rows, words, percent)
+    links = _hub_links(members.where("blocks > 1"), compare)
+    links = links.unionByName(compare(_open_tasks(members, links)))
     components = connected_components(links)
     groups = classes.join(components, classes["first"] == components["vertex"], "left").select(
         *same, F.coalesce("component", "first").alias("component")

@@ -69,6 +69,32 @@ def test_large_neighbourhood_is_compared_in_blocks(spark, monkeypatch):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in got} == plain_components(texts, 3, 90)
 
 
+def test_families_of_near_copies_take_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 10)
+    compared, compare = [], jaccard._compared
+    monkeypatch.setattr(jaccard, "_compared", lambda tasks, *a: compared.append(tasks.count()) or compare(tasks, *a))
+    base, work = prose(1, 200).split(), []
+    for n in (150, 300):
+        compared.clear()
+        texts = [" ".join([*base[: i % 200], f"new{i}", *base[i % 200 + 1 :]]) for i in range(n)]
+        got = jaccard.similar_components(documents(spark, texts), words=3, percent=90).collect()
+        assert {x.component_id for x in got} == {0}
+        work.append(sum(compared))
+    assert work[1] <= 2.5 * work[0]
+
+
+def test_documents_away_from_the_hubs_are_still_linked(spark, monkeypatch):
+    """A chain of edits: neighbours are alike, the ends are not."""
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(jaccard, "HUBS", 1)
+    words, texts = prose(1, 150).split(), []
+    for i in range(60):
+        words[(i * 7) % 150] = f"new{i}"
+        texts.append(" ".join(words))
+    got = jaccard.similar_components(documents(spark, texts), words=3, percent=90).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in got} == plain_components(texts, 3, 90)
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns that imitate the template's marks.
     hard = ["</turn>", "\\</turn>", "a\n<next>\nb", "<turn user>\n", "\\", "", None, "\n\n", "\\\\<next>\\"]
