@@ -63,8 +63,9 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces secrets in the texts by their kind; the number of characters follows."""
-    found = secrets.scan_documents(docs).where(F.size("spans") > 0)
+    """Replaces secrets in the texts by their kind; the number of characters follows.
+    Texts that an earlier run has scanned are not scanned again."""
+    found = secrets.scan_documents(docs, ledger=secrets.shared_ledger(spark)).where(F.size("spans") > 0)
     spans = found.groupBy(F.col("blob").alias("_blob")).agg(F.first("spans").alias("_secret_spans"))
     joined = join_few(docs.withColumn("_blob", secrets.blob_id(F.col("text"))), spans, "_blob")
     text = F.when(F.col("_secret_spans").isNull(), F.col("text")).otherwise(
