@@ -75,10 +75,12 @@ def byte_sums(data: np.ndarray, values: np.ndarray = _BYTES) -> tuple[np.ndarray
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that what is made of them stays small too."""
+    """The same rows in smaller batches, so that what is made of them stays small too.
+    Memory that a batch leaves free goes back to the machine, as workers live on between tasks."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
