@@ -46,6 +46,17 @@ US_PER_MINUTE = 60_000_000
 #: Micro-batches between two merges of an output log.
 COMPACT_EVERY = 100
 
+#: State that grows with the stream lies on the executors' disks, with only its
+#: changes saved per batch, instead of in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def _schema(*fields) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
@@ -60,7 +71,7 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_
 
 def _start(
     df: DataFrame, checkpoint: str, handler, mode: str = "update", available_now: bool = True,
-    state_partitions: int = 8,
+    state_partitions: int = 8, state_on_disk: bool = False,
 ) -> StreamingQuery:
     """Start a query that hands its batches to ``handler`` or, if that is a
     folder, appends them there as files. The number of state partitions of a
@@ -70,12 +81,15 @@ def _start(
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.format("parquet").option("path", handler) if isinstance(handler, str) else w.foreachBatch(handler)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions), **(STATE_ON_DISK if state_on_disk else {})}
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         return w.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _drain(q: StreamingQuery) -> None:
@@ -441,14 +455,14 @@ CHARGE_SCHEMA = _schema(*[(f.name, f.dataType) for f in MATCH_SCHEMA[:5]], ("LOA
 
 def start_charge_crash_match(
     spark, charges: str, charge_schema: StructType, crashes: str, crash_schema: StructType, out: str,
-    files_per_batch: int = 1, spread: int = 4, **kw,
+    files_per_batch: int = 1, spread: int = 1, **kw,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Attach each charge to its crash report, whichever arrives first.
 
-    Both sides stay in the stream's state for as long as it runs, so nothing
-    is dropped. The charges of a crash are spread over ``spread`` keys, each
-    with a copy of the report, as one placeholder crash can hold a large share
-    of them. The second query keeps a table of all charges that arrived."""
+    Both sides stay in the stream's state, on disk, for as long as it runs, so
+    nothing is dropped. Where one placeholder crash holds a large share of the
+    charges, ``spread`` deals them out over so many keys; each takes a copy of
+    every report, so the state grows with it. The second query keeps a table of all charges that arrived."""
     arrived = read_stream(spark, charges, charge_schema, files_per_batch).where(F.col("CRASH_ID").isNotNull())
     arrived = arrived.select(*CHARGE_SCHEMA.names)
     reports = read_stream(spark, crashes, crash_schema, files_per_batch).where(F.col("CRASH_ID").isNotNull()).select(
@@ -460,7 +474,7 @@ def start_charge_crash_match(
         *MATCH_SCHEMA.names[:-1], F.greatest("LOAD_TS", "RPT_RECEIVED_TS").alias("matched_ts")
     )
     return (
-        _start(matches, f"{out}/checkpoint", f"{out}/matches", mode="append", **kw),
+        _start(matches, f"{out}/checkpoint", f"{out}/matches", mode="append", state_on_disk=True, **kw),
         _start(arrived, f"{out}/charges_checkpoint", f"{out}/charges", mode="append", **kw),
     )
 

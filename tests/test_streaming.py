@@ -2,6 +2,7 @@
 checkpoint gives the same final result as the table at rest."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,7 @@ def test_charges_meet_their_reports_across_restart(spark, scratch_dir):
     assert sorted(map(tuple, got)) == [
         (1, 1, 1, "SPEEDING", "a", at(0), "X", at(8)), *[(2, 1, 1, None, "b", None, "Y", at(9))] * 2
     ]
+    assert glob.glob(f"{out}/checkpoint/state/**/*.changelog", recursive=True)  # both sides lie on disk
 
 
 def test_logs_are_compacted_in_turn(spark, root, scratch_dir, monkeypatch):
