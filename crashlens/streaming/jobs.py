@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -360,40 +359,29 @@ def first_death_rows(batch: DataFrame) -> DataFrame:
     return first.select("CRASH_ID", "UNIT_NBR", F.col("f.LOAD_TS").alias("LOAD_TS"), (-F.col("f.neg")).cast("int").alias("DEATH_CNT"))
 
 
-ALERT_ROWS = _schema(("CRASH_ID", LongType()), ("UNIT_NBR", IntegerType()), ("t", LongType()), ("DEATH_CNT", IntegerType()))
-ALERTED = _schema(("alerted", BooleanType()))
-#: Stands for a missing load time, which comes before all others.
-NO_TIME = -(1 << 63)
-
-
-def _first_alert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The vehicle's first death row, unless it was alerted before."""
-    first = min((t, -deaths) for pdf in batches for t, deaths in zip(pdf["t"].tolist(), pdf["DEATH_CNT"].tolist()))
-    if not state.exists:
-        state.update((True,))
-        yield pd.DataFrame({"CRASH_ID": [key[0]], "UNIT_NBR": [key[1]], "t": [first[0]], "DEATH_CNT": [-first[1]]})
-
-
 def start_fatal_unit_alerts(
     spark, source: str, schema: StructType, out: str, files_per_batch: int = 1, **kw
 ) -> StreamingQuery:
     """One alert per vehicle, the first time a loaded unit row reports a
     death. The stream's state remembers alerted vehicles, so a batch costs
     its own rows, however many alerts there were before."""
-    ship_package(spark)
     deaths = read_stream(spark, source, schema, files_per_batch).where(
         F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull() & (F.col("DEATH_CNT") > 0)
-    ).select("CRASH_ID", "UNIT_NBR", F.coalesce(F.unix_micros("LOAD_TS"), F.lit(NO_TIME)).alias("t"), "DEATH_CNT")
-    first = deaths.groupBy("CRASH_ID", "UNIT_NBR").applyInPandasWithState(
-        _first_alert, ALERT_ROWS, ALERTED, "append", GroupStateTimeout.NoTimeout
     )
-    load_ts = F.when(F.col("t") != NO_TIME, F.timestamp_micros("t")).alias("LOAD_TS")
-    alerts = first.select("CRASH_ID", "UNIT_NBR", load_ts, "DEATH_CNT")
-    return _start(alerts, f"{out}/checkpoint", f"{out}/alerts", mode="append", **kw)
+    # The time is the same for all rows of a batch, also when the batch runs again.
+    seen = deaths.select(
+        "CRASH_ID", "UNIT_NBR", F.struct("LOAD_TS", (-F.col("DEATH_CNT")).alias("neg")).alias("death"),
+        F.current_timestamp().alias("batch_ts"),
+    )
+    first = seen.groupBy("CRASH_ID", "UNIT_NBR").agg(
+        F.min("death").alias("f"), F.min("batch_ts").alias("first_batch"), F.max("batch_ts").alias("this_batch")
+    ).where(F.col("first_batch") == F.col("this_batch"))
+    alerts = first.select("CRASH_ID", "UNIT_NBR", F.col("f.LOAD_TS").alias("LOAD_TS"), (-F.col("f.neg")).cast("int").alias("DEATH_CNT"))
+    return _start(alerts, f"{out}/checkpoint", _log_writer(f"{out}/log", ALERT_SCHEMA, lambda rows: rows), state_on_disk=True, **kw)
 
 
 def fatal_unit_alerts_result(spark: SparkSession, out: str) -> DataFrame:
-    return _appended(spark, f"{out}/alerts", ALERT_SCHEMA)
+    return read_log(spark, f"{out}/log", ALERT_SCHEMA).drop(BATCH_COL)
 
 
 def run_fatal_unit_alerts(spark, source: str, schema: StructType, out: str) -> DataFrame:

@@ -81,6 +81,7 @@ def test_fatal_alerts_once_per_vehicle_across_restart(spark, root, scratch_dir):
     got = jobs.fatal_unit_alerts_result(spark, out)
     assert got.count() == got.select("CRASH_ID", "UNIT_NBR").distinct().count()
     _same(got, jobs.first_death_rows(units))
+    assert glob.glob(f"{out}/checkpoint/state/**/*.changelog", recursive=True)  # alerted vehicles lie on disk
 
 
 def test_charges_meet_their_reports_across_restart(spark, scratch_dir):
