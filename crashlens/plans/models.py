@@ -33,6 +33,9 @@ HOLDOUT_MODULUS = 5
 TREE_DEPTH = 3
 TREE_ROUNDS = 30
 SEED = 7
+#: Most rows that one training task holds. Repeated labels make small files, but
+#: every row takes some hundred bytes per round once its features are encoded.
+TASK_ROWS = 250_000
 
 
 @dataclass
@@ -61,6 +64,12 @@ def _fill_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit("<null>")).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
+def in_even_tasks(rows: DataFrame, most: int = TASK_ROWS) -> DataFrame:
+    """``rows`` dealt out to tasks of at most about ``most`` rows; so few that one task may hold all stay as they are."""
+    tasks = -(-rows.count() // most)
+    return rows if tasks <= 1 else rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def train_and_score(
     rows: DataFrame, keys: list[str], categorical: list[str], numeric: list[str], label: str,
     prob_col: str, model_path: str | None,
@@ -70,7 +79,7 @@ def train_and_score(
     ).withColumn("__label", F.col(label).cast("double"))
     # Training, evaluation and scoring each read the features, so they are written once.
     data = materialize(data, "model_features")
-    model = _pipeline(categorical, numeric, "__label").fit(data.where(~F.col("is_holdout")))
+    model = _pipeline(categorical, numeric, "__label").fit(in_even_tasks(data.where(~F.col("is_holdout"))))
     if model_path:
         model.write().save(model_path)
     scored = model.transform(data).select(

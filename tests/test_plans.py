@@ -5,6 +5,7 @@ rows whatever the number of shuffle partitions."""
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.catalog import QUERIES
 from crashlens.plans import analyses, profiles, trends, variants
@@ -128,3 +129,13 @@ def test_county_medians_and_repeated_rows_move_no_wide_rows(spark, root):
     assert delays.count("strategy=broadcast") == 4
     repeats = profiles.duplicate_counts(crashes, "crashes")._jdf.queryExecution().optimizedPlan().toString()
     assert "sha2(" in repeats.split("Aggregate")[2]
+
+
+def test_training_rows_are_dealt_out_by_number(spark):
+    """Rows that are alike make one small file, however many they are."""
+    from crashlens.plans.models import in_even_tasks
+
+    rows = spark.range(0, 10_000, 1, 1)
+    held = in_even_tasks(rows, 500).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) >= 20 and max(r["count"] for r in held) <= 600
+    assert in_even_tasks(rows, 10_000) is rows
