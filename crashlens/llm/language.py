@@ -32,7 +32,7 @@ FAMILIES = {
 UNKNOWN = "und"
 #: Hashed trigram features.
 FEATURES = 4096
-#: Labelled rows that the machines learn from, over all languages (about 16 kB each on the driver).
+#: Labelled rows that the machines learn from, over all languages (about 64 kB each on the driver at most).
 TRAINING_ROWS = 2000
 
 _PLAIN = np.arange(256, dtype=np.uint32)
@@ -64,14 +64,21 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip((x @ self.weights + self.bias) * self.odds, -30, 30)))
 
 
+def with_bias(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The rows and a column of ones, as doubles: made once, not anew in each product."""
+    out = np.ones((len(rows), x.shape[1] + 1))
+    for i, row in enumerate(rows):
+        out[i, :-1] = x[row]
+    return out
+
+
 def fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 200) -> Machine:
     """Squared-hinge machine for labels -1 and 1, by accelerated gradient descent.
     Every fifth row is left out and sets the odds."""
     kept = np.arange(len(y)) % 5 != 0 if len(y) >= 20 else np.ones(len(y), bool)
-    data = np.hstack([x, np.ones((len(x), 1), np.float32)])
     weight = np.where(y > 0, 0.5 / max(1, (y[kept] > 0).sum()), 0.5 / max(1, (y[kept] < 0).sum()))[kept]
-    a, b = data[kept], y[kept]
-    w = np.zeros(data.shape[1])
+    a, b = with_bias(x, np.flatnonzero(kept)), y[kept]
+    w = np.zeros(a.shape[1])
     ahead, before = w, w
     rate = 1 / (2 * 2 + penalty)  # rows have length sqrt(2), the weights sum to one
     for k in range(steps):
@@ -79,7 +86,7 @@ def fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
         w = ahead - rate * (penalty * ahead - 2 * ((weight * gap * b) @ a))
         ahead, before = w + k / (k + 3) * (w - before), w
     left = ~kept if (~kept).any() else kept
-    margin = y[left] * (data[left] @ w)
+    margin = y[left] * ((with_bias(x, np.flatnonzero(left)) if (~kept).any() else a) @ w)
     odds = min((1.0, 2.0, 4.0, 8.0), key=lambda s: np.logaddexp(0, -s * margin).mean())
     return Machine(w[:-1].astype(np.float32), float(w[-1]), odds)
 
@@ -139,15 +146,19 @@ def fit_languages(
         for batch in small_batches(batches):
             for row, data, offsets in text_runs(pc.utf8_lower(batch["text"])):
                 x = trigram_features(data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r.tobytes() for r in x], pa.binary()), batch["lang"][row : row + len(x)]], ["x", "lang"]
-                )
-
-    found = sorted((r["lang"], bytes(r["x"])) for r in sample.mapInArrow(features, "x binary, lang string").collect())
-    x = np.frombuffer(b"".join(v for _, v in found), np.float32).reshape(-1, FEATURES)
-    lang = np.array([k for k, _ in found], object)
+                used = [np.flatnonzero(r) for r in x]
+                slots = pa.array([u.astype(np.uint16).tobytes() for u in used], pa.binary())
+                shares = pa.array([r[u].tobytes() for r, u in zip(x, used)], pa.binary())
+                yield pa.RecordBatch.from_arrays([slots, shares, batch["lang"][row : row + len(x)]], ["slots", "shares", "lang"])
+
+    found = sample.mapInArrow(features, "slots binary, shares binary, lang string").toArrow()
+    lang = np.array(found["lang"].to_pylist(), object)
+    x = np.zeros((len(lang), FEATURES), np.float32)
+    for row, slots, shares in zip(x, found["slots"], found["shares"]):
+        row[np.frombuffer(slots.as_py(), np.uint16)] = np.frombuffer(shares.as_py(), np.float32)
+    del found
     # Rows of all languages in turn, so that every fifth is a fair share.
-    order = np.argsort([hash_order(v) for _, v in found], kind="stable") if found else []
+    order = np.lexsort((lang.astype(str), hash_order(x)))
     x, lang = x[order], lang[order]
     families: dict[str, list[str]] = {}
     for name in sorted(set(lang)):
@@ -162,9 +173,9 @@ def fit_languages(
     return LanguageModel(families, machines)
 
 
-def hash_order(value: bytes) -> int:
-    """A fixed shuffled position for a row's features."""
-    return int(np.frombuffer(value, np.uint64).sum(dtype=np.uint64)) * 0x9E3779B97F4A7C15 % (1 << 64)
+def hash_order(x: np.ndarray) -> np.ndarray:
+    """A fixed shuffled position for each row's features."""
+    return x.view(np.uint64).sum(1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_cols: list[str], text_col: str = "text") -> DataFrame:

@@ -386,3 +386,18 @@ def test_copies_of_a_text_are_learnt_from_once(spark, monkeypatch):
     monkeypatch.setattr(language, "fit_machine", lambda x, y: learnt.append(len(x)) or fit(x, y))
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
     assert max(learnt) <= 2 * len(WORDS) + 1 and len(model.families) == 2
+
+
+def test_fitting_a_machine_keeps_one_copy_of_its_rows():
+    import tracemalloc
+
+    import numpy as np
+
+    x = np.random.default_rng(1).random((400, language.FEATURES), np.float32)
+    tracemalloc.start()
+    try:
+        language.fit_machine(x, np.where(np.arange(400) % 2, 1.0, -1.0), steps=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * x.nbytes  # the same rows as doubles take twice the bytes
