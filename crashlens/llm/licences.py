@@ -1,17 +1,19 @@
 """Licence notices in documents, with DataFrame functions and Spark ML only.
 
-A logistic regression over hashed words and word pairs names the licence family
-of a paragraph, or none. Its threshold is calibrated on ordinary paragraphs kept
-out of the training. Only the stretch of a line that comes closest to a known notice
-is classified, and that notice must be of the predicted family.
+Two logistic regressions over the words that notices have classify a paragraph: one
+tells notices from the ordinary paragraphs of all documents, the other also knows the
+words' pairs and names the licence family. Three quarters of the ordinary paragraphs are learnt from, the others
+calibrate the threshold. Only the stretch of a line that comes closest to a known
+notice is classified, and that notice must be of the predicted family.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +59,6 @@ NOTICES = {
     "cc0": ("Dedicated to the public domain under CC0 1.0.",),
     "proprietary": ("All rights reserved.", "Copyright. All rights reserved.", "Unauthorized copying of this file is strictly prohibited. All rights reserved."),
 }
-NONE = "none"
-#: Documents whose paragraphs show the classifier ordinary language.
-ORDINARY_DOCS = 200
 #: Share of ordinary paragraphs that may pass the threshold.
 FALSE_SHARE = 0.01
 #: Share of a notice's words that a paragraph must have.
@@ -67,8 +66,6 @@ CONFIRMED = 0.8
 #: The same share where a word counts less the more families use it: "Released under
 #: the ... License" says nothing without the name.
 TELLING = 0.5
-#: Hashed words and word pairs.
-FEATURES = 1 << 12
 #: Words that are poor signs of a notice, as ordinary texts are full of them.
 COMMON = {"a", "all", "and", "any", "by", "is", "of", "or", "that", "the", "this", "to", "under", "with", "without", "work", "you"}
 
@@ -99,11 +96,22 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _counted(rows: DataFrame, known: list[str], source: str, to: str) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(known, inputCol=source, outputCol=to, binary=True).transform(rows)
+
+
+def _worded(rows: DataFrame) -> DataFrame:
+    """Adds ``own_words``: which of the notices' words the column ``words`` has, first the ``SIGNS``."""
+    own = {w for texts in NOTICES.values() for n in texts for w in re.findall(r"[^\W_]+", n.lower())}
+    return _counted(rows, [*SIGNS, *sorted(own - {*SIGNS})], "words", "own_words")
+
+
 def _featured(rows: DataFrame) -> DataFrame:
-    """Adds the features of the column ``words``: single words and pairs."""
+    """Adds ``own_words`` and ``own_grams``: which of the notices' words and pairs of words the column ``words`` has."""
+    texts = [re.findall(r"[^\W_]+", n.lower()) for ns in NOTICES.values() for n in ns]
+    known = sorted({g for t in texts for g in (*t, *map(" ".join, zip(t, t[1:])))})
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
-    hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashed.transform(rows.withColumn("grams", F.concat("words", pairs)))
+    return _counted(_worded(rows).withColumn("grams", F.concat("words", pairs)), known, "grams", "own_grams")
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -208,31 +216,63 @@ def known_stretches(some: Column) -> Column:
 
 
 def has_sign(text: Column) -> Column:
-    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(SIGNS)})(?![\p{{L}}\p{{N}}])")
+    # Looking for a first letter before anything else saves a third of the time.
+    first = "".join(sorted({w[0] for w in SIGNS}))
+    return F.lower(text).rlike(rf"(?=[{first}])(?<![\p{{L}}\p{{N}}])(?:{'|'.join(SIGNS)})(?![\p{{L}}\p{{N}}])")
+
+
+@dataclass
+class NoticeModel:
+    """Tells notices from ordinary paragraphs, and names their family."""
+
+    notice: LogisticRegressionModel
+    family: LogisticRegressionModel
+    threshold: float
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Adds to featured rows ``chance`` (of being a notice), ``predicted`` (family) and ``probability`` (of a notice of that family)."""
+        families = F.element_at(F.array(*map(F.lit, NOTICES)), F.col("prediction").cast("int") + 1)
+        judged = self.notice.transform(rows).withColumn("chance", vector_to_array("probability")[1])
+        named = self.family.transform(judged.drop("rawPrediction", "probability", "prediction"))
+        return named.withColumn("predicted", families).withColumn(
+            "probability", F.col("chance") * F.array_max(vector_to_array("probability"))
+        ).drop("rawPrediction", "prediction")
+
+
+def ordinary_paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(own_words, left_out, n): how many paragraphs without a sign of a notice have
+    which of the notices' words. A quarter is left out of the training."""
+    split = paragraphs(docs, id_col, text_col).select(
+        F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"), (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("left_out")
+    )
+    # Written first: Spark would look for signs in every paragraph instead of every different row.
+    alike = materialize(_worded(split).groupBy("own_words", "left_out").agg(F.count("*").alias("n")), "licences")
+    signs = F.slice(vector_to_array("own_words"), 1, len(SIGNS))
+    return alike.where(~F.array_contains(signs, 1.0))
 
 
-def fit_families(docs: DataFrame, id_col: str, text_col: str) -> tuple[LogisticRegressionModel, list[str], float]:
-    """(model, families by label, threshold). The model learns notices with up to
-    one word left out, and paragraphs of about ``ORDINARY_DOCS`` documents."""
+def fit_families(docs: DataFrame, id_col: str, text_col: str) -> NoticeModel:
+    """Learns from notices with up to one word left out and from the ordinary paragraphs of all documents."""
     spark = docs.sparkSession
-    families = [NONE, *NOTICES]
     notices = spark.createDataFrame(
-        [(float(families.index(f)), n) for f, texts in NOTICES.items() for n in texts], "label double, text string"
-    ).select("label", words(F.col("text")).alias("words"))
-    gaps = notices.withColumn("gap", F.explode(F.sequence(F.lit(0), F.size("words")))).select(
-        "label", F.filter("words", lambda w, i: i + 1 != F.col("gap")).alias("words"), F.lit(False).alias("left_out")
-    )
-    share = min(1.0, ORDINARY_DOCS / max(1, docs.count()))
-    some = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < share * (1 << 30))
-    ordinary = paragraphs(some, id_col, text_col).where(~has_sign(F.col("text"))).select(
-        F.lit(0.0).alias("label"), words(F.col("text")).alias("words"), (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("left_out")
-    )
-    rows = materialize(_featured(gaps.unionByName(ordinary)).select("label", "features", "left_out").coalesce(2), "licences")
-    learner = LogisticRegression(regParam=1e-3, maxIter=40, family="multinomial")
-    model = learner.fit(rows.where("not left_out"))
-    chance = 1 - vector_to_array("probability")[0]
-    passed = model.transform(rows.where("left_out")).select(chance.alias("chance")).approxQuantile("chance", [1 - FALSE_SHARE], 0.001)
-    return model, families, max([0.5, *passed])
+        [(float(i), n) for i, texts in enumerate(NOTICES.values()) for n in texts], "family double, text string"
+    ).select("family", words(F.col("text")).alias("words"))
+    gaps = _featured(notices.withColumn("gap", F.explode(F.sequence(F.lit(0), F.size("words")))).select(
+        "family", F.filter("words", lambda w, i: i + 1 != F.col("gap")).alias("words")
+    )).select("family", "own_words", "own_grams").coalesce(1)
+    learner = LogisticRegression(regParam=1e-3, maxIter=40)
+    family = learner.copy().setParams(featuresCol="own_grams", labelCol="family", family="multinomial").fit(gaps)
+
+    ordinary = ordinary_paragraphs(docs, id_col, text_col)
+    learnt = ordinary.where("not left_out").select("own_words", F.lit(0.0).alias("label"), F.col("n").cast("double").alias("weight"))
+    # Notices are few: together they weigh as much as all ordinary paragraphs.
+    weight = (learnt.agg(F.sum("weight")).first()[0] or 1.0) / gaps.count()
+    rows = learnt.unionByName(gaps.select("own_words", F.lit(1.0).alias("label"), F.lit(weight).alias("weight")))
+    notice = learner.copy().setParams(featuresCol="own_words", weightCol="weight", family="binomial").fit(rows)
+    # Rounded up, so that few different chances are counted however many paragraphs there are.
+    chance = F.ceil(vector_to_array("probability")[1] * 10_000) / 10_000
+    passed = notice.transform(ordinary.where("left_out")).agg(F.percentile(chance, 1 - FALSE_SHARE, F.col("n"))).first()[0]
+    return NoticeModel(notice, family, max(0.5, passed or 0.0))
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -243,7 +283,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Null, empty and blank texts have no notices. Repeated rows give repeated
     notices. Other columns are ignored."""
-    model, families, threshold = fit_families(docs, id_col, text_col)
+    model = fit_families(docs, id_col, text_col)
     signed = docs.where(has_sign(F.col(text_col)))
     single = paragraphs(signed, id_col, text_col).where(has_sign(F.col("text"))).select(
         "id", "paragraph", words(F.col("text")).alias("words"), F.array().cast("array<string>").alias("line")
@@ -255,12 +295,9 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     stretches = own.select("id", "paragraph", "own", F.explode("found").alias("found")).where(
         ~F.array_contains("own", F.col("found.family"))
     ).select("id", "paragraph", "found.family", "found.share", "found.words")
-    scored = model.transform(_featured(materialize(stretches, "licences")))
-    chances = vector_to_array("probability")
-    predicted = F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1)
-    return scored.where((predicted == F.col("family")) & (1 - chances[0] >= threshold)).select(
-        F.col("id").alias(id_col), "paragraph", "family",
-        F.array_max(chances).alias("probability"), F.col("share").alias("overlap"),
+    scored = model.score(_featured(materialize(stretches, "licences")))
+    return scored.where((F.col("predicted") == F.col("family")) & (F.col("chance") >= model.threshold)).select(
+        F.col("id").alias(id_col), "paragraph", "family", "probability", F.col("share").alias("overlap")
     )
 
 

@@ -326,6 +326,16 @@ def test_wrapped_notices(spark, sign):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(40 + i, 1, f) for i, f in enumerate(f for f in notices for _ in range(2))]
 
 
+def test_ordinary_language_is_learnt_from_every_document(spark, monkeypatch):
+    """Each paragraph without signs of a notice is learnt from or calibrates the threshold."""
+    kept = []
+    find = licences.ordinary_paragraphs
+    monkeypatch.setattr(licences, "ordinary_paragraphs", lambda *a: kept.append(find(*a)) or kept[-1])
+    texts = [f"{prose(i, 5)}\n{prose(i + 1000, 5)} of the" for i in range(700)] + ["Released under the MIT License."]
+    licences.fit_families(documents(spark, texts), "doc_id", "text")
+    assert kept[0].agg(F.sum("n")).first()[0] == 1400
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     changes = spark.createDataFrame(
         [("Example.com", "spam", True, "2024-01-10"), ("example.com", "spam", False, "2024-02-10"),
