@@ -11,7 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,6 +55,15 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once, when its rows are first needed, and kept on the
+    executors' disks until the session ends.
+
+    The mark makes each call's plan its own: Spark would otherwise return the
+    rows of an earlier call, even if files of its tables have changed since."""
+    return df.where(F.lit(uuid.uuid4().hex).isNotNull()).persist(StorageLevel.DISK_ONLY)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

@@ -72,3 +72,19 @@ def test_unusable_crashes_and_empty_tables_give_no_rows(spark):
     assert nearest.nearest_earlier_crashes(spark.createDataFrame([], SCHEMA)).count() == 0
     pair = nearest.nearest_earlier_crashes(_table(spark, odd + [(7, 9, 2.0, 2.0), (8, 9, 2.0, 2.0)])).collect()
     assert sorted(tuple(r) for r in pair) == [(7, 1, 6, 0.0), (8, 1, 6, 0.0)]
+
+
+def test_small_leaves_and_places_split_in_blocks_equal_a_scan_of_all_pairs(spark, monkeypatch):
+    # Made-up crashes: many at one place, many within some metres and a few far away.
+    monkeypatch.setattr(nearest, "LEAF", 8)
+    rnd = random.Random(7)
+    rows = [(i, rnd.randrange(400), 31.0, -98.0) for i in range(300)]
+    rows += [(1000 + i, rnd.randrange(400), 32 + rnd.randrange(9) / 1e5, -98.0) for i in range(300)]
+    rows += [(2000 + i, rnd.randrange(400), rnd.uniform(25, 36), rnd.uniform(-106, -93)) for i in range(300)]
+    _check(spark, rows, ties=False)
+
+
+def test_thinning_out_a_place_moves_each_crash_twice(spark):
+    points = spark.range(9).selectExpr("id", "id AS t", "0D AS x", "0D AS y", "1D AS z", "id AS code")
+    plan = nearest._candidates(points, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
