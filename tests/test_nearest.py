@@ -85,6 +85,6 @@ def test_small_leaves_and_places_split_in_blocks_equal_a_scan_of_all_pairs(spark
 
 
 def test_thinning_out_a_place_moves_each_crash_twice(spark):
-    points = spark.range(9).selectExpr("id", "id AS t", "0D AS x", "0D AS y", "1D AS z", "id AS code")
+    points = spark.range(9).selectExpr("id", "id AS t", "id % 2D AS x", "id % 3D AS y", "id % 5D AS z", "id AS code")
     plan = nearest._candidates(points, 5)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
