@@ -30,6 +30,8 @@ EARTH_KM = 6371.0
 BITS, STEP = 20, 1
 #: Most crashes of a leaf; only the finest cubes may hold more, and are then stored in several blocks.
 LEAF = 64
+#: Earliest crashes kept of each cube, as a multiple of those asked for: the more, the closer the first bound.
+FIRST = 3
 #: Parts in which the crashes of one place are thinned out first.
 PARTS = 64
 
@@ -116,16 +118,16 @@ def _nearest_in_block(k: int, within: str) -> Column:
 
 
 def _first_in_cubes(leaves: DataFrame, k: int) -> DataFrame:
-    """(level, key, around): for each leaf the ``k`` earliest crashes of every cube around it that has so many."""
+    """(level, key, around): for each leaf the earliest crashes, ``FIRST * k`` at most, of every cube around it that has ``k``."""
     def outwards(rows: DataFrame) -> DataFrame:
         """Every row once for each cube around its leaf."""
         wider = rows.withColumn("up", F.explode(F.expr(f"sequence(0, level - {STEP}, {STEP})")))
         return wider.withColumn("cube", F.expr("shiftright(key, 3 * (level - up))")).drop("crashes")
 
     first = F.row_number().over(Window.partitionBy("up", "cube").orderBy("p.t", "p.id"))
-    earliest = outwards(leaves.withColumn("p", F.explode(F.expr(f"slice(array_sort(crashes), 1, {k})"))))
-    earliest = earliest.select("up", "cube", "p").withColumn("nth", first).where(F.col("nth") <= k)
-    cubes = earliest.groupBy("up", "cube").agg(F.collect_list("p").alias("first")).where(F.size("first") == k)
+    earliest = outwards(leaves.withColumn("p", F.explode(F.expr(f"slice(array_sort(crashes), 1, {FIRST * k})"))))
+    earliest = earliest.select("up", "cube", "p").withColumn("nth", first).where(F.col("nth") <= FIRST * k)
+    cubes = earliest.groupBy("up", "cube").agg(F.collect_list("p").alias("first")).where(F.size("first") >= k)
     return outwards(leaves).join(cubes, ["up", "cube"]).groupBy("level", "key").agg(F.collect_list("first").alias("around"))
 
 
@@ -194,9 +196,9 @@ def nearest_earlier_crashes(crashes: DataFrame, k: int = 5) -> DataFrame:
 
     leaves = blocks.where("part = 0").select("level", "key", "crashes")
     leaves = leaves.join(_first_in_cubes(leaves, k), ["level", "key"], "left")
-    # The k earliest crashes of a cube reach so far; without such a cube, all crashes are in reach.
-    before = "filter(around, c -> forall(c, p -> p.t < t))"
-    wide = F.expr(f"coalesce(array_min(transform({before}, c -> array_max(transform(c, p -> {_d2('p')})))), 4.1D)")
+    # As near are k earlier crashes of a cube around the leaf; if none has so many, all crashes are in reach.
+    reach = f"try_element_at(array_sort(transform(filter(c, p -> p.t < t), p -> {_d2('p')})), {k})"
+    wide = F.expr(f"coalesce(array_min(transform(around, c -> {reach})), 4.1D)")
     own = _in_leaves(points, crowded).join(leaves, ["level", "key"]).withColumn("best", _nearest_in_block(k, "4.1"))
     own = own.withColumn("radius2", F.when(F.size("best") == k, F.expr(f"try_element_at(best, {k}).d2")).otherwise(wide))
     own = kept(own.drop("crashes", "around"))
